@@ -63,18 +63,18 @@ class BronzeView:
             .select("experiment_id", "table_name", F.col("c")["max_values"].cast("long").alias("rows"))
 
 
-def load_all(spark: SparkSession, folder: str, label: str) -> Store:
+def load_all(spark: SparkSession, folder: str, label: str, only_tables: list[str] | None = None) -> Store:
     """Load every normalised worklist entry, forced, into a fresh store; returns the store."""
     spec = tables.spec(spark, folder)
     store = Store(spark, new_store_root(spark, label))
     entries = all_forced(wl.normalise(tables.worklist(spark, folder)))
     files = tables.read(spark, folder, tables.ENTRY_FILES).select("path", "content")
-    run_load(store, spec, entries, files)
+    run_load(store, spec, entries, files, only_tables=only_tables)
     return store
 
 
 def _written(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return load_all(spark, folder, table).read(table)
+    return load_all(spark, folder, table, [table]).read(table)
 
 
 def bronze_entity(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def bronze_exptl(spark: SparkSession, folder: str) -> DataFrame:
 
 def chem_comp_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The component table in id order (NULL ids first, ties by seq_id), numbered from 1."""
-    table = load_all(spark, folder, "chem_comp_by_id").read(CHEM_COMP)
+    table = load_all(spark, folder, "chem_comp_by_id", [CHEM_COMP]).read(CHEM_COMP)
     ordered = with_position(table, [F.col("id").asc_nulls_first(), F.col("seq_id").asc()])
     return ordered.select("position", *table.columns)
 

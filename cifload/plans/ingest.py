@@ -100,20 +100,21 @@ def _publish(store: Store, spec: Spec, run_dir: str) -> None:
     by_table: dict[str, list[int]] = {}
     for r in touched:
         by_table.setdefault(r["table_name"], []).append(r["bucket"])
-    for table in spec.table_names + [REGISTER]:
+    for table in [t for t in by_table if t != REGISTER] + [REGISTER]:
         store.publish(table, f"{run_dir}/{table}", sorted(by_table.get(table, [])))
     store.spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{run_dir}/_published")
 
 
 def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run_ts: datetime | None = None,
              archive_root: str = DEFAULT_ARCHIVE_ROOT, quarantine_broken: bool = False,
-             key: str | None = None) -> RunResult:
+             key: str | None = None, only_tables: list[str] | None = None) -> RunResult:
     """Load `entries` (experiment_id, is_forced; one row per id) from `files` (path, content).
 
     Raises LoadError naming every entry without a file and, unless `quarantine_broken`, every
     entry whose file is broken; in that case nothing is written except the emptied staging table.
     `key` names the run's staging folder (default: from the run time); a run started again with
     the same key finishes the publication of an earlier attempt that had prepared its results.
+    `only_tables` limits the bronze tables written (all spec tables by default).
     """
     spark = store.spark
     run_ts = run_ts or now_utc()
@@ -121,6 +122,8 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     run_dir = f"{store.root}/_runs/{key}"
     clock = _Clock()
 
+    if only_tables is not None:
+        spec = Spec(tuple(t for t in spec.tables if t.name in only_tables))
     evolve_tables(store, spec)
     store.write_plain(STAGING, spark.createDataFrame([], REGISTER_SCHEMA))
     clock.lap("evolve_schema")
@@ -165,10 +168,16 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     loaded_ids = parsed.select("experiment_id")
     touched_rows = []
     marks = {}
+    touched_by_count: dict[int, list[int]] = {}
+    for table in spec.table_names + [REGISTER]:
+        n = store.buckets(table)
+        if n not in touched_by_count:
+            touched_by_count[n] = store.touched_buckets(table, loaded_ids)
     for table in spec.table_names:
         h = store.high_water_mark(table)
         rows = extract.keyed_rows(parsed, offsets, spec, table, h).drop("row_idx")
-        touched = store.stage_replacement(table, loaded_ids, rows, f"{run_dir}/{table}")
+        touched = store.stage_replacement(table, loaded_ids, rows, f"{run_dir}/{table}",
+                                          touched_by_count[store.buckets(table)])
         touched_rows += [(table, b) for b in touched]
         marks[table] = h + int(totals[table])
     clock.lap("adding_rows")
@@ -176,12 +185,12 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     loaded = parsed.select("experiment_id", "is_forced", "hash_sum", "reason")
     staged = changes.staged_rows(loaded, run_ts)
     staged = store.write_plain(STAGING, staged)
-    touched_rows += [(REGISTER, b) for b in store.stage_replacement(REGISTER, staged, staged, f"{run_dir}/{REGISTER}")]
+    touched_rows += [(REGISTER, b) for b in store.stage_replacement(
+        REGISTER, staged, staged, f"{run_dir}/{REGISTER}", touched_by_count[store.buckets(REGISTER)])]
     loaded.write.mode("overwrite").parquet(f"{run_dir}/loaded")
     clock.lap("insert_updated")
 
-    for table, mark in marks.items():
-        store.set_high_water_mark(table, mark)
+    store.set_high_water_marks(marks)
     spark.createDataFrame(touched_rows, "table_name string, bucket int").coalesce(1) \
         .write.mode("overwrite").parquet(f"{run_dir}/_prepared")
     _publish(store, spec, run_dir)

@@ -3,7 +3,7 @@
 Layout of a root:
 
     <root>/<table>/bucket=<k>/part-*.parquet   rows, hash-bucketed by experiment_id
-    <root>/_meta/<table>/                      one row: schema (JSON), high-water mark, bucket count
+    <root>/_meta/tables.json                    per table: schema, high-water mark, bucket count
     <root>/_runs/<run key>/...                 staged results of a load run until it is published
 
 Entries are replaced by rewriting only the buckets that hold them (dynamic partition overwrite),
@@ -19,13 +19,14 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyarrow import fs as pafs
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "bucket"
-META_SCHEMA = "name string, schema_json string, high_water_mark bigint, buckets int"
 
 
 class SchemaConflict(ValueError):
@@ -62,24 +63,62 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.default_buckets = default_buckets
+        self._meta: dict | None = None
 
     # ---- metadata -------------------------------------------------------------------------
+    # Table metadata is one small JSON document, read once per Store and rewritten on change
+    # (at most a few times per run) through the Arrow file-system layer: no Spark job needed.
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _meta_path(self, name: str) -> str:
-        return f"{self.root}/_meta/{name}"
+    def _fs(self):
+        filesystem, base = pafs.FileSystem.from_uri(self.root)
+        return filesystem, base.rstrip("/")
+
+    def _load_meta(self) -> dict:
+        if self._meta is None:
+            filesystem, base = self._fs()
+            try:
+                with filesystem.open_input_stream(f"{base}/_meta/tables.json") as f:
+                    self._meta = json.loads(f.read().decode("utf-8"))
+            except FileNotFoundError:
+                self._meta = {}
+        return self._meta
+
+    def _save_meta(self) -> None:
+        filesystem, base = self._fs()
+        filesystem.create_dir(f"{base}/_meta", recursive=True)
+        tmp = f"{base}/_meta/tables.json.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(tmp) as f:
+            f.write(json.dumps(self._meta, sort_keys=True).encode("utf-8"))
+        filesystem.move(tmp, f"{base}/_meta/tables.json")
 
     def meta(self, name: str) -> dict | None:
-        try:
-            row = self.spark.read.parquet(self._meta_path(name)).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row.asDict()
+        return self._load_meta().get(name)
 
     def _write_meta(self, name: str, schema: T.StructType, mark: int, buckets: int) -> None:
-        row = [(name, schema.json(), int(mark), int(buckets))]
-        self.spark.createDataFrame(row, META_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._meta_path(name))
+        self._load_meta()[name] = {"schema_json": schema.json(), "high_water_mark": int(mark), "buckets": int(buckets)}
+        self._save_meta()
+
+    def set_high_water_marks(self, marks: dict[str, int]) -> None:
+        """Advance several tables' marks in one metadata write; a mark never goes down."""
+        meta = self._load_meta()
+        for name, mark in marks.items():
+            if int(meta[name]["high_water_mark"]) > mark:
+                raise ValueError(f"{name}: the high-water mark never goes down")
+            meta[name]["high_water_mark"] = int(mark)
+        self._save_meta()
+
+    def bucket_dirs(self, path: str) -> set[int]:
+        """Bucket numbers that have a directory under a bucketed folder (a listing, not a job)."""
+        filesystem, base = pafs.FileSystem.from_uri(path)
+        try:
+            infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        except FileNotFoundError:
+            return set()
+        prefix = f"{BUCKET}="
+        return {int(i.base_name[len(prefix):]) for i in infos
+                if i.type == pafs.FileType.Directory and i.base_name.startswith(prefix)}
 
     def has_table(self, name: str) -> bool:
         return self.meta(name) is not None
@@ -95,10 +134,7 @@ class Store:
         return 0 if m is None else int(m["high_water_mark"])
 
     def set_high_water_mark(self, name: str, mark: int) -> None:
-        m = self.meta(name)
-        if int(m["high_water_mark"]) > mark:
-            raise ValueError(f"{name}: the high-water mark never goes down")
-        self._write_meta(name, self.schema(name), mark, m["buckets"])
+        self.set_high_water_marks({name: mark})
 
     def create(self, name: str, schema: T.StructType, buckets: int | None = None, mark: int = 0) -> None:
         """Create an empty bucketed table (no-op if it exists)."""
@@ -139,15 +175,23 @@ class Store:
     def buckets(self, name: str) -> int:
         return int(self.meta(name)["buckets"])
 
-    def stage_replacement(self, name: str, replaced_ids: DataFrame, new_rows: DataFrame, staging: str) -> list[int]:
+    def touched_buckets(self, name: str, replaced_ids: DataFrame) -> list[int]:
+        """Bucket numbers holding the given ids (at most the table's bucket count)."""
+        n = self.buckets(name)
+        b = replaced_ids.select(bucket_of(F.col("experiment_id"), n).alias(BUCKET)).distinct()
+        return sorted(r[0] for r in b.collect())
+
+    def stage_replacement(self, name: str, replaced_ids: DataFrame, new_rows: DataFrame, staging: str,
+                          touched: list[int] | None = None) -> list[int]:
         """Write the new content of every bucket touched by `replaced_ids` to `staging`.
 
         New content = the bucket's rows of other entries, unchanged, plus `new_rows`. Returns the
         touched bucket numbers (at most the table's bucket count) for `publish`.
         """
         n = self.buckets(name)
-        ids = replaced_ids.select("experiment_id").distinct().withColumn(BUCKET, bucket_of(F.col("experiment_id"), n))
-        touched = sorted(r[0] for r in ids.select(BUCKET).distinct().collect())
+        ids = replaced_ids.select("experiment_id").distinct()
+        if touched is None:
+            touched = self.touched_buckets(name, ids)
         columns = self.schema(name).fieldNames()
         if touched:
             old = self.read(name, with_bucket=True).where(F.col(BUCKET).isin(touched))
@@ -168,7 +212,7 @@ class Store:
         staged = self.spark.read.schema(full).option("basePath", staging).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(self.path(name)))
-        filled = {r[0] for r in staged.select(BUCKET).distinct().collect()}
+        filled = self.bucket_dirs(staging)
         empty = self.spark.createDataFrame([], schema)
         for b in touched:
             if b not in filled:

@@ -63,7 +63,7 @@ def read(entries: DataFrame, root: str) -> DataFrame:
             for eid, rel in zip(b["experiment_id"], b["path"]):
                 text, size, problem = None, None, None
                 try:
-                    with filesystem.open_input_stream(f"{base}/{rel}") as f:
+                    with filesystem.open_input_stream(f"{base}/{rel}", compression=None) as f:
                         raw = gzip.decompress(f.read())
                     text, size = raw.decode("utf-8"), len(raw)
                 except FileNotFoundError:
