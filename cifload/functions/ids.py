@@ -13,7 +13,7 @@ DEFAULT_ARCHIVE_ROOT = "/archive/mmCIF"
 ARCHIVE_SUFFIX = ".cif.gz"
 
 # Trailing white space in the Unicode sense (spaces, tabs, CR, no-break and other separators).
-TRAILING_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
+TRAILING_SPACE = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]+$"
 
 
 def normalise_id(raw: Column) -> Column:

@@ -148,3 +148,109 @@ def stale_registered_entries(spark: SparkSession, folder: str) -> DataFrame:
     listed = wl.normalise(tables.worklist(spark, folder)).select("experiment_id", F.lit(True).alias("listed"))
     return cur.where(F.col("registered_hash") != F.col("current_hash")).join(listed, "experiment_id", "left") \
         .select("experiment_id", "registered_hash", "current_hash", F.coalesce("listed", F.lit(False)).alias("listed"))
+
+
+# ---- reference SQL (DuckDB, input tables registered as views under their names) ------------------
+_NORMALISED = """
+WITH nw AS (
+  SELECT upper(experiment_id) AS experiment_id, bool_or(coalesce(is_forced, true)) AS is_forced,
+         count(*) AS copies
+  FROM worklist WHERE experiment_id IS NOT NULL AND length(experiment_id) > 0 GROUP BY 1),
+files AS (
+  SELECT path, md5(replace(replace(content, chr(13) || chr(10), chr(10)), chr(13), chr(10))) AS hash_sum
+  FROM entry_files),
+cur AS (
+  SELECT nw.experiment_id, nw.is_forced, files.hash_sum
+  FROM nw JOIN files ON files.path = '/archive/mmCIF/' || substr(lower(nw.experiment_id), 2, 2) || '/'
+                                     || lower(nw.experiment_id) || '.cif.gz'),
+st AS (
+  SELECT cur.*,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM load_register r WHERE r.experiment_id = cur.experiment_id) THEN 'new'
+              WHEN EXISTS (SELECT 1 FROM load_register r WHERE r.experiment_id = cur.experiment_id
+                           AND r.hash_sum = cur.hash_sum) THEN 'unchanged'
+              ELSE 'changed' END AS state
+  FROM cur)
+"""
+
+NORMALIZED_WORKLIST_SQL = """
+SELECT upper(experiment_id) AS experiment_id, bool_or(coalesce(is_forced, true)) AS is_forced,
+       count(*) AS copies
+FROM worklist WHERE experiment_id IS NOT NULL AND length(experiment_id) > 0 GROUP BY 1
+"""
+
+FIRST_TWENTY_WORKLIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY experiment_id) AS INTEGER) AS position, experiment_id, is_forced
+FROM (SELECT upper(experiment_id) AS experiment_id, bool_or(coalesce(is_forced, true)) AS is_forced
+      FROM worklist WHERE experiment_id IS NOT NULL AND length(experiment_id) > 0 GROUP BY 1)
+QUALIFY position <= 20
+"""
+
+SEEDED_WORKLIST_SQL = """
+SELECT line_no, regexp_replace(raw_line, '[\\s\\x{0B}\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '') AS experiment_id,
+       true AS is_forced
+FROM id_list
+WHERE length(regexp_replace(raw_line, '[\\s\\x{0B}\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '')) > 0
+"""
+
+REPLACED_WORKLIST_SQL = "SELECT experiment_id, is_forced FROM worklist"
+
+REGISTER_PRESENCE_SQL = _NORMALISED + """
+SELECT experiment_id, hash_sum, state = 'unchanged' AS is_registered FROM st
+"""
+
+ENTRIES_TO_LOAD_SQL = _NORMALISED + """
+SELECT experiment_id, hash_sum, is_forced, CASE WHEN state = 'unchanged' THEN 'forced' ELSE state END AS reason
+FROM st WHERE state <> 'unchanged' OR is_forced
+"""
+
+CHANGE_SUMMARY_SQL = _NORMALISED + """,
+allst AS (
+  SELECT nw.experiment_id, nw.is_forced, coalesce(st.state, 'missing_file') AS state
+  FROM nw LEFT JOIN st USING (experiment_id))
+SELECT state, is_forced, count(*) AS entries,
+       count(*) FILTER (WHERE state <> 'missing_file' AND (state <> 'unchanged' OR is_forced)) AS to_load
+FROM allst GROUP BY state, is_forced
+"""
+
+REGISTER_BY_RECENCY_SQL = """
+SELECT row_number() OVER (ORDER BY run_ts DESC, experiment_id, hash_sum) AS position, experiment_id, run_ts, hash_sum
+FROM load_register
+"""
+
+REGISTER_DUPLICATE_IDS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY experiment_id ORDER BY run_ts DESC, hash_sum) AS rk,
+         count(*) OVER (PARTITION BY experiment_id) AS row_count,
+         max(run_ts) OVER (PARTITION BY experiment_id) AS latest_run_ts
+  FROM load_register)
+SELECT r.experiment_id, r.row_count,
+       (SELECT count(DISTINCT hash_sum) FROM load_register x WHERE x.experiment_id = r.experiment_id) AS distinct_hashes,
+       r.latest_run_ts, r.hash_sum AS latest_hash
+FROM ranked r WHERE rk = 1 AND row_count >= 2
+"""
+
+ORPHANED_REGISTER_ENTRIES_SQL = """
+SELECT r.experiment_id, max(r.run_ts) AS last_run_ts,
+       bool_or(f.path IS NOT NULL) AS has_file
+FROM load_register r
+LEFT JOIN entry_files f ON f.path = '/archive/mmCIF/' || substr(lower(r.experiment_id), 2, 2) || '/'
+                                   || lower(r.experiment_id) || '.cif.gz'
+WHERE r.experiment_id NOT IN (SELECT upper(experiment_id) FROM worklist
+                              WHERE experiment_id IS NOT NULL AND length(experiment_id) > 0)
+GROUP BY r.experiment_id
+"""
+
+STALE_REGISTERED_ENTRIES_SQL = """
+WITH latest AS (
+  SELECT experiment_id, hash_sum AS registered_hash FROM load_register
+  QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY run_ts DESC, hash_sum) = 1),
+cur AS (
+  SELECT l.experiment_id, l.registered_hash,
+         md5(replace(replace(f.content, chr(13) || chr(10), chr(10)), chr(13), chr(10))) AS current_hash
+  FROM latest l JOIN entry_files f
+    ON f.path = '/archive/mmCIF/' || substr(lower(l.experiment_id), 2, 2) || '/' || lower(l.experiment_id) || '.cif.gz')
+SELECT experiment_id, registered_hash, current_hash,
+       experiment_id IN (SELECT upper(experiment_id) FROM worklist
+                         WHERE experiment_id IS NOT NULL AND length(experiment_id) > 0) AS listed
+FROM cur WHERE registered_hash <> current_hash
+"""

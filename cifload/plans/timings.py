@@ -68,3 +68,40 @@ def predict_parse_seconds(spark: SparkSession, folder: str) -> DataFrame:
     train, test = ex.where(F.col("run_id") % 2 == 0), ex.where(F.col("run_id") % 2 == 1)
     model = LinearRegression(loss="huber", regParam=0.0).fit(train)
     return model.transform(test).select("timing_id", "experiment_id", "actual", F.exp("prediction").alias("predicted"))
+
+
+# ---- reference SQL (DuckDB, input tables registered as views under their names) ------------------
+_MEASUREMENTS = "WITH m AS (SELECT DISTINCT * FROM load_timings)\n"
+
+STAGE_TIMING_MEANS_SQL = _MEASUREMENTS + """
+SELECT stage, count(*) AS measurements, count(seconds) AS timed, avg(seconds) AS mean_seconds
+FROM m GROUP BY stage
+"""
+
+STAGE_TABLE_MEANS_SQL = _MEASUREMENTS + """
+SELECT stage, table_name, count(*) AS measurements, sum(seconds) AS total_seconds,
+       avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+FROM m GROUP BY stage, table_name
+"""
+
+RUN_SUMMARIES_SQL = _MEASUREMENTS + """
+SELECT run_id, count(DISTINCT experiment_id) AS entries, count(*) AS measurements,
+       coalesce(sum(seconds), 0.0) AS total_seconds, min(started_at) AS first_started,
+       max(started_at) AS last_started, max(logged_at) AS last_logged
+FROM m GROUP BY run_id
+"""
+
+SLOWEST_LOADS_SQL = _MEASUREMENTS + """,
+loads AS (SELECT run_id, experiment_id, coalesce(sum(seconds), 0.0) AS load_seconds, count(*) AS measurements
+          FROM m GROUP BY run_id, experiment_id)
+SELECT CAST(row_number() OVER (ORDER BY load_seconds DESC, run_id, experiment_id) AS INTEGER) AS position,
+       run_id, experiment_id, load_seconds, measurements
+FROM loads QUALIFY position <= 20
+"""
+
+RELOAD_FREQUENCY_SQL = _MEASUREMENTS + """
+SELECT experiment_id, count(DISTINCT run_id) AS runs,
+       count(*) / (SELECT count(*) FROM m)::DOUBLE AS share_of_rows,
+       min(started_at) AS first_started, max(started_at) AS last_started
+FROM m GROUP BY experiment_id
+"""

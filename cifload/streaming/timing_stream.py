@@ -115,3 +115,22 @@ def late_timing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Timing rows arriving behind a one-hour event-time watermark while the log streams in."""
     root = new_store_root(spark, "late_timing_rows")
     return run_late_rows(_folder_stream(spark, folder), root, f"{root}/_checkpoint")
+
+
+# ---- reference SQL (DuckDB, input tables registered as views under their names) ------------------
+HOURLY_STAGE_MEANS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM load_timings)
+SELECT to_timestamp(floor(epoch(started_at) / 3600) * 3600) AS window_start, stage,
+       count(*) AS measurements, avg(seconds) AS mean_seconds
+FROM m GROUP BY 1, 2
+"""
+
+LATE_TIMING_ROWS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM load_timings),
+o AS (SELECT *, max(started_at) OVER (ORDER BY logged_at, timing_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+      FROM m)
+SELECT timing_id, run_id, stage, experiment_id, started_at, logged_at,
+       (epoch_us(before_max - INTERVAL 1 HOUR) - epoch_us(started_at)) / 1e6 AS lateness_seconds
+FROM o WHERE started_at < before_max - INTERVAL 1 HOUR
+"""
