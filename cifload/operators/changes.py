@@ -23,8 +23,15 @@ def with_files(entries: DataFrame, files: DataFrame, root: str = DEFAULT_ARCHIVE
     return wanted.join(files.select("path", "content"), "path", "left")
 
 
-def with_hash(entries_files: DataFrame) -> DataFrame:
-    return entries_files.withColumn("hash_sum", F.when(F.col("content").isNotNull(), content_hash(F.col("content"))))
+def with_versions(entries: DataFrame, files: DataFrame, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """Attach each entry's file path and current hash (NULL if the file is missing).
+
+    The hash is computed where the file is read, so only (path, hash) pairs reach the join and
+    file contents are never shuffled or broadcast for change detection.
+    """
+    wanted = entries if "path" in entries.columns else entries.withColumn("path", shard_path(F.col("experiment_id"), root))
+    versions = files.select("path", content_hash(F.col("content")).alias("hash_sum"))
+    return wanted.join(versions, "path", "left")
 
 
 def register_state(entries: DataFrame, register: DataFrame) -> DataFrame:

@@ -53,8 +53,7 @@ def replace_worklist(spark: SparkSession, folder: str) -> DataFrame:
 def _states(spark: SparkSession, folder: str) -> DataFrame:
     entries = wl.normalise(tables.worklist(spark, folder)).select("experiment_id", "is_forced")
     files = tables.read(spark, folder, tables.ENTRY_FILES).select("path", "content")
-    found = changes.with_hash(changes.with_files(entries, files)).drop("content")
-    return changes.register_state(found, tables.register(spark, folder))
+    return changes.register_state(changes.with_versions(entries, files), tables.register(spark, folder))
 
 
 def register_presence(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +142,7 @@ def stale_registered_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Registered ids, listed or not, whose archive file changed since their latest load."""
     latest = _latest(tables.register(spark, folder)).select("experiment_id", F.col("latest_hash").alias("registered_hash"))
     files = tables.read(spark, folder, tables.ENTRY_FILES).select("path", "content")
-    cur = changes.with_hash(changes.with_files(latest, files)).where(F.col("content").isNotNull()) \
+    cur = changes.with_versions(latest, files).where(F.col("hash_sum").isNotNull()) \
         .select("experiment_id", "registered_hash", F.col("hash_sum").alias("current_hash"))
     listed = wl.normalise(tables.worklist(spark, folder)).select("experiment_id", F.lit(True).alias("listed"))
     return cur.where(F.col("registered_hash") != F.col("current_hash")).join(listed, "experiment_id", "left") \

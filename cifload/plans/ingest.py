@@ -129,8 +129,8 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     clock.lap("evolve_schema")
 
     keep = [c for c in ("experiment_id", "is_forced", "path") if c in entries.columns]
-    found = changes.with_hash(changes.with_files(entries.select(*keep), files, archive_root))
-    states = changes.register_state(found, store.read(REGISTER)).drop("content")
+    found = changes.with_versions(entries.select(*keep), files, archive_root)
+    states = changes.register_state(found, store.read(REGISTER))
     states = states.checkpoint(eager=True)
     picked = (F.col("state") != changes.MISSING) & ((F.col("state") != changes.UNCHANGED) | F.col("is_forced"))
     summary = states.where((F.col("state") == changes.MISSING) | picked).select(
