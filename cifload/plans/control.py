@@ -253,3 +253,14 @@ SELECT experiment_id, registered_hash, current_hash,
                          WHERE experiment_id IS NOT NULL AND length(experiment_id) > 0) AS listed
 FROM cur WHERE registered_hash <> current_hash
 """
+
+STAGED_LOADS_SQL = _NORMALISED + """
+SELECT experiment_id, TIMESTAMPTZ '{run_ts}+00' AS run_ts, hash_sum
+FROM st WHERE state <> 'unchanged' OR is_forced
+"""
+
+MERGED_REGISTER_SQL = _NORMALISED + """
+SELECT experiment_id, run_ts, hash_sum FROM load_register WHERE experiment_id NOT IN (SELECT experiment_id FROM st)
+UNION ALL
+SELECT experiment_id, TIMESTAMPTZ '{run_ts}+00', hash_sum FROM st
+"""
