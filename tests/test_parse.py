@@ -147,3 +147,40 @@ def test_cells_are_unique_per_tag_and_row(spark):
     p = parse.parse_files(tables.archive_files(spark, d), spec).where(F.col("problem").isNull())
     c = parse.cells(p)
     assert c.count() == c.select("experiment_id", "tag", "row_idx").distinct().count()
+
+
+def test_tag_coverage_and_unconfigured_categories_match_reference_reader(spark):
+    from cif_reference import parse as ref_parse
+    from cifload.plans import archive
+
+    d = data_dir("odd")
+    spec = tables.spec(spark, d)
+    spec_tables = _spec_tables(spec)
+    docs = [(r["path"], r["content"]) for r in tables.archive_files(spark, d).collect()]
+    valid = [(p, c) for p, c in docs if parse_for_spec(c, spec_tables)["problem"] is None]
+    cover = {}
+    cats = {}
+    configured = {t.split(".", 1)[0] for t in spec.tags}
+    for p, c in valid:
+        want = parse_for_spec(c, spec_tables)
+        for tag, vals in want["values"].items():
+            x = cover.setdefault(tag, [set(), 0, 0, 0, set()])
+            x[0].add(p)
+            x[1] += len(vals)
+            x[2] += sum(v == "?" for v in vals)
+            x[3] += sum(v == "." for v in vals)
+            x[4].update(v for v in vals if v not in ("?", "."))
+        for tag, vals in ref_parse(c)[1]:
+            cat = tag.split(".", 1)[0]
+            if cat not in configured:
+                y = cats.setdefault(cat, [set(), set(), 0])
+                y[0].add(p)
+                y[1].add(tag)
+                y[2] += len(vals)
+    got = {r["tag"]: (r["files"], r["cell_count"], r["unknown"], r["not_applicable"], r["distinct_values"])
+           for r in archive.tag_coverage(spark, d).collect()}
+    for tag in spec.tags:
+        x = cover.get(tag, [set(), 0, 0, 0, set()])
+        assert got[tag] == (len(x[0]), x[1], x[2], x[3], len(x[4])), tag
+    got_cats = {r["category"]: (r["files"], r["tags"], r["values"]) for r in archive.unconfigured_categories(spark, d).collect()}
+    assert got_cats == {k: (len(v[0]), len(v[1]), v[2]) for k, v in cats.items()}
