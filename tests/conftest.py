@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 import pytest
@@ -53,7 +52,7 @@ def duck(sql: str, folder: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -67,10 +66,28 @@ def spark_rows(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+def _key(row):
+    """The row without its floats: rows are matched within equal keys, floats with a tolerance."""
+    return tuple(None if isinstance(x, float) else x for x in row)
+
+
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float)
+               else x == y for x, y in zip(a, b))
+
+
 def same_rows(df, sql: str, folder: str) -> None:
     """Assert that a DataFrame and a DuckDB query give the same multiset of rows and columns."""
     names, rows = duck(sql, folder)
     assert [c.lower() for c in df.columns] == [n.lower() for n in names]
-    got = Counter(spark_rows(df))
-    want = Counter(tuple(_norm(x) for x in r) for r in rows)
-    assert got == want, f"only in Spark: {list((got - want).items())[:5]}; only in SQL: {list((want - got).items())[:5]}"
+    got = spark_rows(df)
+    want = [tuple(_norm(x) for x in r) for r in rows]
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
+    pool: dict = {}
+    for r in want:
+        pool.setdefault(_key(r), []).append(r)
+    for r in got:
+        candidates = pool.get(_key(r), [])
+        match = next((i for i, c in enumerate(candidates) if _close(r, c)), None)
+        assert match is not None, f"row only in Spark: {r}; SQL rows with the same key: {candidates[:3]}"
+        candidates.pop(match)
