@@ -53,9 +53,9 @@ def reload_frequency(m: DataFrame) -> DataFrame:
     per = m.groupBy("experiment_id").agg(
         F.countDistinct("run_id").alias("runs"), F.count(F.lit(1)).alias("n"),
         F.min("started_at").alias("first_started"), F.max("started_at").alias("last_started"))
-    total = m.agg(F.count(F.lit(1)).alias("total"))  # one row
-    return per.crossJoin(F.broadcast(total)).select(
-        "experiment_id", "runs", (F.col("n") / F.col("total")).alias("share_of_rows"), "first_started", "last_started")
+    total = m.count()
+    return per.select("experiment_id", "runs", (F.col("n") / F.lit(total)).alias("share_of_rows"),
+                      "first_started", "last_started")
 
 
 def stage_quantiles(m: DataFrame, rank_error: float = 0.01) -> DataFrame:

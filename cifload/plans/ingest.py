@@ -132,14 +132,14 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     found = changes.with_versions(entries.select(*keep), files, archive_root)
     states = changes.register_state(found, store.read(REGISTER))
     states = states.checkpoint(eager=True)
-    picked = (F.col("state") != changes.MISSING) & ((F.col("state") != changes.UNCHANGED) | F.col("is_forced"))
-    summary = states.where((F.col("state") == changes.MISSING) | picked).select(
-        "experiment_id", (F.col("state") == changes.MISSING).alias("missing")).orderBy("experiment_id").collect()
-    missing = [(r[0], changes.MISSING) for r in summary if r[1]]
+    # Only failing ids come back to the driver, and only to name them in the error.
+    missing = [(r[0], changes.MISSING) for r in
+               states.where(F.col("state") == changes.MISSING).select("experiment_id").orderBy("experiment_id").collect()]
     if missing:
         raise LoadError(missing)
     clock.lap("is_present_check")
-    if not summary and not (_marker(store, run_dir, "_prepared") and not _marker(store, run_dir, "_published")):
+    has_work = changes.to_load(states).limit(1).count() > 0
+    if not has_work and not (_marker(store, run_dir, "_prepared") and not _marker(store, run_dir, "_published")):
         # Nothing to load: the run ends here, with an empty staging table and an unchanged register.
         empty = spark.createDataFrame([], "experiment_id string, is_forced boolean, hash_sum string, reason string")
         return RunResult(run_ts, empty, states, None, clock.seconds)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "bucket"
+BUCKETS_CONF = "cifload.store.buckets"
 
 
 class SchemaConflict(ValueError):
@@ -59,10 +60,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str, default_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, default_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.default_buckets = default_buckets
+        # Buckets of new tables: the argument, else the session setting, else 16.
+        self.default_buckets = default_buckets or int(spark.conf.get(BUCKETS_CONF, "16"))
         self._meta: dict | None = None
 
     # ---- metadata -------------------------------------------------------------------------
