@@ -169,7 +169,8 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
             raise LoadError(bad)
     clock.lap("validate")
 
-    offsets = extract.entry_offsets(parsed, spec)
+    extract.entry_offsets(parsed, spec).write.mode("overwrite").parquet(f"{run_dir}/offsets")
+    offsets = spark.read.parquet(f"{run_dir}/offsets")
     totals = offsets.agg(*[F.coalesce(F.sum(f"{t}__rows"), F.lit(0)).alias(t) for t in spec.table_names]).first()
     loaded_ids = parsed.select("experiment_id")
     touched_rows = []
