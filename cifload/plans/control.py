@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from cifload.functions.ids import shard_path
 from cifload.functions.ordering import with_position
 from cifload.operators import changes
-from cifload.plans.ingest import REGISTER, STAGING, LoadError, now_utc, seed_register
+from cifload.plans.ingest import REGISTER, STAGING, WORKLIST, LoadError, now_utc, seed_register
 from cifload.sinks.store import Store, new_store_root
 from cifload.sources import tables
 from cifload.sources import worklist as wl
 
-WORKLIST = "worklist"
 
 
 # ---- worklist --------------------------------------------------------------------------------

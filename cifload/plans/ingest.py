@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from cifload.spec import Spec
 
 REGISTER = "load_register"
 STAGING = "staging_loaded"
+WORKLIST = "worklist"
 TIMINGS = "run_timings"
 REGISTER_SCHEMA = T.StructType([T.StructField("experiment_id", T.StringType(), True),
                                 T.StructField("run_ts", T.TimestampType(), True),
@@ -226,9 +227,18 @@ def seed_register(store: Store, register: DataFrame) -> None:
     store.overwrite(REGISTER, register.select("experiment_id", F.col("run_ts").cast("timestamp"), "hash_sum"))
 
 
-def all_forced(entries: DataFrame) -> DataFrame:
-    return entries.select("experiment_id", F.lit(True).alias("is_forced"))
+def deploy_tables(store: Store, spec: Spec) -> list[str]:
+    """Create the empty tables of a store: the spec's bronze tables, the register, the worklist
+    and the staging table. Existing tables are kept (a fresh start is a fresh store root)."""
+    evolve_tables(store, spec)
+    spark = store.spark
+    for name, schema in ((WORKLIST, "experiment_id string, is_forced boolean"), (STAGING, REGISTER_SCHEMA)):
+        try:
+            spark.read.parquet(store.path(name)).limit(0).collect()
+        except AnalysisException:
+            store.write_plain(name, spark.createDataFrame([], schema))
+    return spec.table_names + [REGISTER, WORKLIST, STAGING]
 
 
-def open_store(spark: SparkSession, root: str, buckets: int = 16) -> Store:
-    return Store(spark, root, buckets)
+def all_forced(entries: DataFrame) -> DataFrame:
+    return entries.select("experiment_id", F.lit(True).alias("is_forced"))

@@ -51,14 +51,6 @@ def new_store_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("parquet").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 class Store:
     def __init__(self, spark: SparkSession, root: str, default_buckets: int | None = None):
         self.spark = spark

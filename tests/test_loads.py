@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cifload.plans.ingest import REGISTER, LoadError, run_load
 from cifload.sinks.store import Store
@@ -170,3 +169,13 @@ def test_quarantine_keeps_loading(spark, store, spec):
 def test_empty_run_succeeds(spark, store, spec):
     r = run_load(store, spec, worklist(spark, []), files(spark, {"0AB1": F1}), T3)
     assert r.loaded.count() == 0 and store.read(REGISTER).count() == 0
+
+
+def test_deploy_creates_empty_tables(spark, store, spec):
+    from cifload.plans.ingest import deploy_tables
+    names = deploy_tables(store, spec)
+    assert len(names) == 8
+    for t in BRONZE:
+        assert store.read(t).count() == 0 and store.read(t).columns[:2] == ["seq_id", "experiment_id"]
+    assert store.read_plain("worklist").count() == 0 and store.read(REGISTER).count() == 0
+    assert deploy_tables(store, spec) == names
