@@ -1,5 +1,9 @@
 """Reports over the bronze tables of a worklist: composition, components, sequences, supersession,
-data quality, and a method classifier."""
+data quality, and a method classifier.
+
+Each job takes (spark, folder) and parses the folder's worklist entries; pass
+`source=StoredBronze(store, spec, entries)` to read a loaded store's tables instead.
+"""
 
 from __future__ import annotations
 
@@ -7,83 +11,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifload.operators import composition, sequences, supersession
-from cifload.plans.bronze import CHEM_COMP, ENTITY, EXPTL, OBS_SPR, POLY_SEQ, BronzeView
+from cifload.plans.bronze import CHEM_COMP, ENTITY, EXPTL, OBS_SPR, POLY_SEQ, bronze_source
 from cifload.sources import tables
 
 
-def entry_composition(spark: SparkSession, folder: str) -> DataFrame:
+def entry_composition(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Each worklist entry's make-up: entity counts by type, molecules, residues, components, methods."""
-    v = BronzeView(spark, folder)
+    v = bronze_source(spark, folder, source)
     return composition.entry_composition(v.entries, v.rows(ENTITY), v.rows(POLY_SEQ), v.rows(CHEM_COMP),
                                          v.rows(EXPTL)).drop("polymer_mean_weight")
 
 
-def method_counts(spark: SparkSession, folder: str) -> DataFrame:
+def method_counts(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Entries and rows per experimental method."""
-    return composition.method_counts(BronzeView(spark, folder).rows(EXPTL))
+    return composition.method_counts(bronze_source(spark, folder, source).rows(EXPTL))
 
 
-def entity_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+def entity_type_summary(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Per entity type: entities, entries, mean formula weight, total molecules."""
-    return composition.entity_type_summary(BronzeView(spark, folder).rows(ENTITY))
+    return composition.entity_type_summary(bronze_source(spark, folder, source).rows(ENTITY))
 
 
-def component_usage(spark: SparkSession, folder: str) -> DataFrame:
+def component_usage(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Per component: declaring entries, sequence positions using it and its most frequent name."""
-    v = BronzeView(spark, folder)
+    v = bronze_source(spark, folder, source)
     return composition.component_usage(v.rows(CHEM_COMP), v.rows(POLY_SEQ))
 
 
-def top_components(spark: SparkSession, folder: str) -> DataFrame:
+def top_components(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """The 20 components declared by the most entries."""
-    ce = composition.component_entries(BronzeView(spark, folder).rows(CHEM_COMP))
+    ce = composition.component_entries(bronze_source(spark, folder, source).rows(CHEM_COMP))
     return composition.top_n(ce, 20, [F.desc("entries"), F.asc("id")])
 
 
-def component_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def component_attribute_conflicts(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Components whose weight, formula or name differ between declaring entries."""
-    return composition.component_attribute_conflicts(BronzeView(spark, folder).rows(CHEM_COMP))
+    return composition.component_attribute_conflicts(bronze_source(spark, folder, source).rows(CHEM_COMP))
 
 
-def polymer_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def polymer_sequences(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Each polymer entity's monomer sequence, length and alternative positions."""
-    return sequences.polymer_sequences(BronzeView(spark, folder).rows(POLY_SEQ))
+    return sequences.polymer_sequences(bronze_source(spark, folder, source).rows(POLY_SEQ))
 
 
-def microheterogeneity_sites(spark: SparkSession, folder: str) -> DataFrame:
+def microheterogeneity_sites(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Sequence positions holding two or more alternative monomers."""
-    return sequences.microheterogeneity_sites(BronzeView(spark, folder).rows(POLY_SEQ))
+    return sequences.microheterogeneity_sites(bronze_source(spark, folder, source).rows(POLY_SEQ))
 
 
-def identical_sequence_groups(spark: SparkSession, folder: str) -> DataFrame:
+def identical_sequence_groups(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Sequences shared by polymer entities of two or more entries."""
-    return sequences.identical_sequence_groups(polymer_sequences(spark, folder))
+    return sequences.identical_sequence_groups(polymer_sequences(spark, folder, source))
 
 
-def frequent_sequence_trimers(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_sequence_trimers(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """The 20 most frequent runs of three consecutive monomers."""
-    return sequences.frequent_trimers(polymer_sequences(spark, folder), 20)
+    return sequences.frequent_trimers(polymer_sequences(spark, folder, source), 20)
 
 
-def similar_sequence_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def similar_sequence_pairs(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Entity pairs of different entries with trimer-set Jaccard index >= 0.8 (banded MinHash, exact check)."""
-    return sequences.similar_pairs(polymer_sequences(spark, folder))
+    return sequences.similar_pairs(polymer_sequences(spark, folder, source))
 
 
-def superseded_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def superseded_pairs(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """One row per replaced entry and its replacement, with the date."""
-    v = BronzeView(spark, folder)
+    v = bronze_source(spark, folder, source)
     return supersession.superseded_pairs(v.rows(OBS_SPR), tables.archive_paths(spark, folder))
 
 
-def supersession_closure(spark: SparkSession, folder: str) -> DataFrame:
+def supersession_closure(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """For every replaced entry, the entry that finally replaces it and the number of steps."""
-    return supersession.closure(superseded_pairs(spark, folder))
+    return supersession.closure(superseded_pairs(spark, folder, source))
 
 
-def obsolete_entries_on_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def obsolete_entries_on_worklist(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Worklist entries replaced by another entry, with their final replacement."""
-    v = BronzeView(spark, folder)
+    v = bronze_source(spark, folder, source)
     pairs = supersession.superseded_pairs(v.rows(OBS_SPR), tables.archive_paths(spark, folder))
     clos = supersession.closure(pairs)
     on_list = v.entries.select(F.col("experiment_id").alias("final_id"), F.lit(True).alias("final_on_worklist"))
@@ -92,9 +96,9 @@ def obsolete_entries_on_worklist(spark: SparkSession, folder: str) -> DataFrame:
         "experiment_id", "final_id", "steps", F.coalesce("final_on_worklist", F.lit(False)).alias("final_on_worklist"))
 
 
-def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Per bronze table and spec column: rows, filled, nulls and distinct values."""
-    v = BronzeView(spark, folder)
+    v = bronze_source(spark, folder, source)
     frames = {t.name: v.rows(t.name) for t in v.spec.tables}
     cols = {t.name: [c.name for c in t.columns] for t in v.spec.tables}
     prof = composition.column_profile(frames, cols)
@@ -108,7 +112,7 @@ def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("distinct_values", zero).alias("distinct_values"))
 
 
-def predict_experimental_method(spark: SparkSession, folder: str) -> DataFrame:
+def predict_experimental_method(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Predict an entry's method from its make-up; entries whose id ends in a digit are held out.
 
     A random forest (Spark ML) is trained on entries with exactly one method, using the numeric
@@ -118,7 +122,7 @@ def predict_experimental_method(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 
-    v = BronzeView(spark, folder)
+    v = bronze_source(spark, folder, source)
     comp = composition.entry_composition(v.entries, v.rows(ENTITY), v.rows(POLY_SEQ), v.rows(CHEM_COMP), v.rows(EXPTL))
     ex = comp.where(F.size("methods") == 1).withColumn("label_text", F.col("methods")[0])
     feats = ["polymer_entities", "nonpolymer_entities", "water_entities", "molecules", "residues", "components"]

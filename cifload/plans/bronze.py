@@ -63,6 +63,35 @@ class BronzeView:
             .select("experiment_id", "table_name", F.col("c")["max_values"].cast("long").alias("rows"))
 
 
+class StoredBronze:
+    """The interface of `BronzeView` over a loaded store: reports read the written tables
+    instead of parsing the archive again. Within an entry, seq_id follows file order, so it
+    stands in for the row position."""
+
+    def __init__(self, store: Store, spec: Spec, entries: DataFrame):
+        self.spark = store.spark
+        self.store = store
+        self.spec = spec
+        self.entries = entries
+
+    def rows(self, table: str) -> DataFrame:
+        return self.store.read(table).withColumn("row_idx", F.col("seq_id"))
+
+    def keyed(self, table: str) -> DataFrame:
+        return self.rows(table)
+
+    def row_counts(self) -> DataFrame:
+        names = F.array(*[F.lit(t) for t in self.spec.table_names])
+        per = None
+        for t in self.spec.table_names:
+            c = self.store.read(t).groupBy("experiment_id").agg(F.count(F.lit(1)).alias("rows")) \
+                .withColumn("table_name", F.lit(t))
+            per = c if per is None else per.unionByName(c)
+        grid = self.entries.select("experiment_id", F.explode(names).alias("table_name"))
+        return grid.join(per, ["experiment_id", "table_name"], "left") \
+            .select("experiment_id", "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+
 def load_all(spark: SparkSession, folder: str, label: str, only_tables: list[str] | None = None) -> Store:
     """Load every normalised worklist entry, forced, into a fresh store; returns the store."""
     spec = tables.spec(spark, folder)
@@ -109,7 +138,13 @@ def chem_comp_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return ordered.select("position", *table.columns)
 
 
-def entries_without_category(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_source(spark: SparkSession, folder: str, source=None):
+    """The bronze rows a report reads: `source` if given (a `StoredBronze` over a loaded store),
+    else a `BronzeView` that parses the folder's worklist entries."""
+    return source if source is not None else BronzeView(spark, folder)
+
+
+def entries_without_category(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Worklist entries with no rows in a bronze table (a load still deletes their old rows there)."""
-    view = BronzeView(spark, folder)
+    view = bronze_source(spark, folder, source)
     return view.row_counts().where(F.col("rows") == 0).select("experiment_id", "table_name")

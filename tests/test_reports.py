@@ -95,3 +95,18 @@ def test_frequent_trimers_match_python(spark):
             ents.setdefault(t, set()).add((r["experiment_id"], r["entity_id"]))
     top = sorted(occ, key=lambda t: (-occ[t], t))[:20]
     assert got == [(i + 1, t, occ[t], len(ents[t])) for i, t in enumerate(top)]
+
+
+def test_reports_read_a_loaded_store_like_a_fresh_parse(spark):
+    from cifload.plans.bronze import StoredBronze, load_all
+    from cifload.sources import tables
+    from cifload.sources import worklist as wl
+
+    d = data_dir("sf0.01")
+    store = load_all(spark, d, "reports")
+    source = StoredBronze(store, tables.spec(spark, d), wl.normalise(tables.worklist(spark, d)))
+    for job in (analytics.entry_composition, analytics.polymer_sequences, analytics.component_usage,
+                analytics.method_counts, analytics.bronze_column_profile, analytics.superseded_pairs):
+        fresh = sorted(tuple(r) for r in job(spark, d).collect())
+        stored = sorted(tuple(r) for r in job(spark, d, source=source).collect())
+        assert fresh == stored, job.__name__
