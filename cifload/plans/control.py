@@ -24,7 +24,7 @@ def normalize_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def limit_worklist(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """The n smallest normalised ids, the per-run cap of the original loader."""
+    """The n smallest normalised ids: a per-run cap taken before change detection."""
     return wl.first_n(wl.normalise(tables.worklist(spark, folder)).select("experiment_id", "is_forced"), n)
 
 

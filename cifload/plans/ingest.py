@@ -222,7 +222,7 @@ def key_new_rows(store: Store, spec: Spec, parsed: DataFrame, table: str) -> Dat
 
 
 def seed_register(store: Store, register: DataFrame) -> None:
-    """Start a store's register from an existing one (as in the reference's control table)."""
+    """Start a store's register from an existing register table."""
     store.create(REGISTER, REGISTER_SCHEMA)
     store.overwrite(REGISTER, register.select("experiment_id", F.col("run_ts").cast("timestamp"), "hash_sum"))
 
