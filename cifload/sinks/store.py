@@ -188,10 +188,14 @@ class Store:
             touched = self.touched_buckets(name, ids)
         columns = self.schema(name).fieldNames()
         if touched:
-            old = self.read(name, with_bucket=True).where(F.col(BUCKET).isin(touched))
-            kept = old.join(ids.select("experiment_id"), "experiment_id", "left_anti")
             new = new_rows.select(*columns).withColumn(BUCKET, bucket_of(F.col("experiment_id"), n))
-            result = kept.select(*columns, BUCKET).unionByName(new)
+            present = self.bucket_dirs(self.path(name)) & set(touched)
+            if present:
+                old = self.read(name, with_bucket=True).where(F.col(BUCKET).isin(sorted(present)))
+                kept = old.join(ids.select("experiment_id"), "experiment_id", "left_anti")
+                result = kept.select(*columns, BUCKET).unionByName(new)
+            else:
+                result = new  # none of the touched buckets holds rows yet
         else:
             result = self.spark.createDataFrame([], self.read(name, with_bucket=True).schema)
         result.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
