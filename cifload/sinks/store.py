@@ -211,9 +211,10 @@ class Store:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(self.path(name)))
         filled = self.bucket_dirs(staging)
+        existing = self.bucket_dirs(self.path(name))
         empty = self.spark.createDataFrame([], schema)
         for b in touched:
-            if b not in filled:
+            if b not in filled and b in existing:
                 # The bucket lost all its rows: overwrite it with an empty file.
                 empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{BUCKET}={b}")
 
