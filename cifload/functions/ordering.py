@@ -14,6 +14,8 @@ from pyspark.sql import Window
 
 def _ranges(df: DataFrame, order: list[Column], partitions: int) -> DataFrame:
     """Range-partition on `order` and pin each row's range id, cutting lineage so that it is stable."""
+    from cifload.sinks.store import shared_folder
+    shared_folder(df.sparkSession)
     ranged = df.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 

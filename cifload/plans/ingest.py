@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from cifload.functions.ids import DEFAULT_ARCHIVE_ROOT
 from cifload.operators import changes, extract, parse
-from cifload.sinks.store import Store
+from cifload.sinks.store import Store, shared_folder
 from cifload.spec import Spec
 
 REGISTER = "load_register"
@@ -118,6 +118,7 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     `only_tables` limits the bronze tables written (all spec tables by default).
     """
     spark = store.spark
+    shared_folder(spark)
     run_ts = run_ts or now_utc()
     key = key or run_key(run_ts)
     run_dir = f"{store.root}/_runs/{key}"

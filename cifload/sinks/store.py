@@ -17,6 +17,7 @@ written before a column existed read NULL in it.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 
 from pyarrow import fs as pafs
@@ -39,10 +40,22 @@ def bucket_of(experiment_id, buckets: int):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: the session's checkpoint directory."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for job state: the session's checkpoint directory.
+
+    Taken from the context, else from the `spark.checkpoint.dir` setting. Only a local-mode
+    session without either gets a fresh temporary folder; on a cluster that is an error.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError("no checkpoint directory is set on this session (spark.checkpoint.dir)")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="cifload-"))
+        else:
+            raise RuntimeError("no checkpoint directory is set on this session (spark.checkpoint.dir)")
+        folder = sc.getCheckpointDir()
     return folder
 
 
