@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from tokenizers import Tokenizer
 _ODD_SPACE = (r"[ \n][ \n]|\A[ \n]|[\x00\t\x0b\f\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
               r"\x{202f}\x{205f}\x{3000}]")
 
+#: Latin-1 letters between an optional blank and optional marks: at most three units for the model.
+_PLAIN_WORD = re.compile(r"([ \n]?)([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
 _READY: dict[str, "WordEncoder"] = {}
 
 
@@ -35,7 +39,7 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """Encodes Arrow text columns; remembers at most `remember` distinct words."""
 
-    def __init__(self, path: str, remember: int = 1_500_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -52,6 +56,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.units: dict[str, tuple[int, ...]] = {}
         self.pool = np.zeros(1 << 20, dtype=np.uint32)
         self.starts = np.zeros(1 << 16, dtype=np.int64)
         self.used = 0
@@ -59,15 +64,25 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _unit(self, text: str) -> tuple[int, ...]:
+        ids = self.units.get(text)
+        if ids is None:
+            chars = "".join(map(self.characters.__getitem__, (text.lower() if self.lowers else text).encode()))
+            ids = self.units[text] = tuple(t.id for t in self.tokenizer.model.tokenize(chars))
+        return ids
+
     def _learn(self, words: list[str]) -> None:
-        """Append the ids of new words to the pool. A word of Latin-1 letters alone is one unit for
-        the tokenizer's model; all others go through the whole tokenizer."""
-        model, chars, found, odd = self.tokenizer.model, self.characters, {}, []
+        """Append the ids of new words to the pool. Plain words go unit by unit to the tokenizer's model,
+        and each run of letters only once; all others go through the whole tokenizer."""
+        found, odd = {}, []
         for word in words:
-            bare = word[1:] if word[:1] == " " else word
-            if bare.isalpha() and max(bare) < "Ā":
-                unit = (word.lower() if self.lowers else word).encode()
-                found[word] = [t.id for t in model.tokenize("".join(map(chars.__getitem__, unit)))]
+            plain = _PLAIN_WORD.fullmatch(word)
+            if plain:
+                blank, letters, marks = plain.groups()
+                ids = self._unit(" " + letters if blank == " " else letters)
+                if blank == "\n":
+                    ids = self._unit(blank) + ids
+                found[word] = ids + self._unit(marks) if marks else ids
             else:
                 odd.append(word)
         found.update(zip(odd, self._whole(odd)))
