@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 COMMENT = r"#[^\n]*"
 # A text field, a single-quoted or a double-quoted value.
 DELIMITED = r"^;(?s:.*?)\n;|'[^\n]*?'(?=\s|\z)|" + r'"[^\n]*?"(?=\s|\z)'
-# A value: delimited, or bare text that is not a tag, comment or reserved word.
-VALUE = r"(?:" + DELIMITED + r"|(?![_#]|(?i:loop_|data_))\S+)"
+# A value: delimited, or bare text that is not a tag, comment, block header or the word `loop_`.
+VALUE = r"(?:" + DELIMITED + r"|(?![_#]|(?i:loop_(?!\S)|data_))\S+)"
 # Any token of a statement.
 TOKEN = r"(?m)" + DELIMITED + "|" + COMMENT + r"|\S+"
 # A statement: a comment, a whole loop, a tag with its value, or a lone token (block header, stray).

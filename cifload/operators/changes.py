@@ -7,6 +7,8 @@ staged ids and keeps every other row as it is.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,29 @@ from cifload.functions.values import content_hash
 NEW, CHANGED, FORCED, UNCHANGED, MISSING = "new", "changed", "forced", "unchanged", "missing_file"
 
 
-def with_files(entries: DataFrame, files: DataFrame, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
-    """Attach each entry's archive file by its sharded path (or the entry's own `path` column):
-    adds path, content (NULL if missing)."""
-    wanted = entries if "path" in entries.columns else entries.withColumn("path", shard_path(F.col("experiment_id"), root))
-    return wanted.join(files.select("path", "content"), "path", "left")
+def as_utc(moment: datetime) -> datetime:
+    """A time with its zone; one without is taken as UTC, whatever zone this machine is in."""
+    return moment.replace(tzinfo=timezone.utc) if moment.tzinfo is None else moment.astimezone(timezone.utc)
+
+
+#: Lists of up to this many paths (some 100 MB) are broadcast to the archive scan.
+BROADCAST_PATHS = 1_000_000
+
+
+def with_paths(entries: DataFrame, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
+    """Entries with the path of their archive file (their own `path` column if they have one)."""
+    return entries if "path" in entries.columns else entries.withColumn("path", shard_path(F.col("experiment_id"), root))
+
+
+def listed_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files (path, content) to read for the wanted paths, without shuffling their content.
+
+    A list of checked size is broadcast, so that other files are neither hashed nor parsed. Beyond
+    that size all files pass; what is computed from them is joined to the list by the caller."""
+    texts = files.select("path", "content")
+    if wanted.select("path").limit(BROADCAST_PATHS + 1).count() > BROADCAST_PATHS:
+        return texts
+    return texts.join(F.broadcast(wanted.select("path").distinct()), "path", "left_semi")
 
 
 def with_versions(entries: DataFrame, files: DataFrame, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFrame:
@@ -29,8 +49,8 @@ def with_versions(entries: DataFrame, files: DataFrame, root: str = DEFAULT_ARCH
     The hash is computed where the file is read, so only (path, hash) pairs reach the join and
     file contents are never shuffled or broadcast for change detection.
     """
-    wanted = entries if "path" in entries.columns else entries.withColumn("path", shard_path(F.col("experiment_id"), root))
-    versions = files.select("path", content_hash(F.col("content")).alias("hash_sum"))
+    wanted = with_paths(entries, root)
+    versions = listed_files(files, wanted).select("path", content_hash(F.col("content")).alias("hash_sum"))
     return wanted.join(versions, "path", "left")
 
 
@@ -59,7 +79,7 @@ def to_load(states: DataFrame) -> DataFrame:
 
 def staged_rows(loaded: DataFrame, run_ts) -> DataFrame:
     """Staging rows (experiment_id, run_ts, hash_sum); a NULL in any column fails the job."""
-    ts = F.lit(run_ts).cast("timestamp")
+    ts = F.lit(as_utc(run_ts)).cast("timestamp")
     checked = [F.when(F.col(c).isNull(), F.raise_error(F.lit(f"staging row with NULL {c}"))).otherwise(F.col(c)).alias(c)
                for c in ("experiment_id",)]
     out = loaded.select(*checked, ts.alias("run_ts"), "hash_sum")

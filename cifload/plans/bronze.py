@@ -35,11 +35,11 @@ class BronzeView:
         self.spec: Spec = tables.spec(spark, folder)
         self.entries = wl.normalise(tables.worklist(spark, folder))
         files = tables.read(spark, folder, tables.ENTRY_FILES).select("path", "content")
-        found = changes.with_files(self.entries.select("experiment_id", "is_forced"), files)
-        parsed = parse.parse_files(found.where(F.col("content").isNotNull()), self.spec).drop("content")
-        self.parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        wanted = changes.with_paths(self.entries.select("experiment_id", "is_forced"))
+        texts = parse.parse_files(changes.listed_files(files, wanted), self.spec).drop("content")
+        self.parsed = wanted.join(texts, "path").persist(StorageLevel.MEMORY_AND_DISK)
         missing = [(r[0], changes.MISSING) for r in
-                   found.where(F.col("content").isNull()).select("experiment_id").orderBy("experiment_id").collect()]
+                   wanted.join(files.select("path"), "path", "left_anti").select("experiment_id").orderBy("experiment_id").collect()]
         broken = [(r[0], r[1]) for r in
                   self.parsed.where(F.col("problem").isNotNull()).select("experiment_id", "problem")
                   .orderBy("experiment_id").collect()]

@@ -4,10 +4,11 @@ The run is set-based: every entry is handled by the same Spark jobs, and the num
 depends on the number of tables, not on the number of entries. Nothing is written before every
 entry to load has been found and validated.
 
-Restartability. A run first stages all its results under `<root>/_runs/<run key>/` and marks
-them prepared; only then does it overwrite the touched buckets of each bronze table and, last,
-the register. A run restarted with the same run time finds its prepared results and publishes
-them again, so an interruption at any point ends in the state of one uninterrupted run. Bronze
+Restartability. A run first stages all its results under `<root>/_runs/<run key>/` and names
+itself in the store's metadata; only then does it overwrite the touched buckets of each bronze table
+and, last, the register. Every run, whatever its time, first finishes a publication that was cut
+short. So an interruption at any point ends in the state of one uninterrupted run, and no run can
+publish a copy older than what a later one wrote. Bronze
 rows get seq_id values above the table's high-water mark, which is advanced before any row is
 published and never goes down.
 """
@@ -48,11 +49,11 @@ class LoadError(RuntimeError):
 
 
 def now_utc() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def run_key(run_ts: datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S%f")
+    return changes.as_utc(run_ts).strftime("%Y%m%dT%H%M%S%f")
 
 
 @dataclass
@@ -88,22 +89,22 @@ def evolve_tables(store: Store, spec: Spec) -> dict[str, list[str]]:
     return added
 
 
-def _marker(store: Store, run_dir: str, name: str) -> bool:
-    try:
-        store.spark.read.parquet(f"{run_dir}/{name}").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+def finish_pending_run(store: Store) -> str | None:
+    """Publish the results of a run that was interrupted after preparing them; returns its key."""
+    key = store.pending_run()
+    if key:
+        _publish(store, f"{store.root}/_runs/{key}")
+    return key
 
 
-def _publish(store: Store, spec: Spec, run_dir: str) -> None:
+def _publish(store: Store, run_dir: str) -> None:
     touched = store.spark.read.parquet(f"{run_dir}/_prepared").collect()
     by_table: dict[str, list[int]] = {}
     for r in touched:
         by_table.setdefault(r["table_name"], []).append(r["bucket"])
     for table in [t for t in by_table if t != REGISTER] + [REGISTER]:
         store.publish(table, f"{run_dir}/{table}", sorted(by_table.get(table, [])))
-    store.spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{run_dir}/_published")
+    store.end_pending_run()
 
 
 def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run_ts: datetime | None = None,
@@ -114,19 +115,20 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     Raises LoadError naming every entry without a file and, unless `quarantine_broken`, every
     entry whose file is broken; in that case nothing is written except the emptied staging table.
     `key` names the run's staging folder (default: from the run time); a run started again with
-    the same key finishes the publication of an earlier attempt that had prepared its results.
-    `only_tables` limits the bronze tables written (all spec tables by default).
+    the same key, after an attempt that had prepared its results, returns those.
+    `only_tables` limits the bronze tables written (all spec tables by default); files are validated
+    by the whole spec all the same.
     """
     spark = store.spark
     shared_folder(spark)
-    run_ts = run_ts or now_utc()
+    run_ts = changes.as_utc(run_ts or now_utc())
     key = key or run_key(run_ts)
     run_dir = f"{store.root}/_runs/{key}"
     clock = _Clock()
 
-    if only_tables is not None:
-        spec = Spec(tuple(t for t in spec.tables if t.name in only_tables))
-    evolve_tables(store, spec)
+    resumed = finish_pending_run(store) == key
+    written = spec if only_tables is None else Spec(tuple(t for t in spec.tables if t.name in only_tables))
+    evolve_tables(store, written)
     store.write_plain(STAGING, spark.createDataFrame([], REGISTER_SCHEMA))
     clock.lap("evolve_schema")
 
@@ -140,22 +142,19 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     if missing:
         raise LoadError(missing)
     clock.lap("is_present_check")
-    has_work = changes.to_load(states).limit(1).count() > 0
-    if not has_work and not (_marker(store, run_dir, "_prepared") and not _marker(store, run_dir, "_published")):
+    if resumed:
+        # An earlier attempt of this run had prepared everything, and that is published now.
+        return RunResult(run_ts, spark.read.parquet(f"{run_dir}/loaded"), states,
+                         spark.read.parquet(f"{run_dir}/quarantine") if quarantine_broken else None, clock.seconds)
+    if changes.to_load(states).limit(1).count() == 0:
         # Nothing to load: the run ends here, with an empty staging table and an unchanged register.
         empty = spark.createDataFrame([], "experiment_id string, is_forced boolean, hash_sum string, reason string")
-        return RunResult(run_ts, empty, states, None, clock.seconds)
-
-    if _marker(store, run_dir, "_prepared") and not _marker(store, run_dir, "_published"):
-        # An earlier attempt with this run time prepared everything: finish its publication.
-        _publish(store, spec, run_dir)
-        loaded = spark.read.parquet(f"{run_dir}/loaded")
-        return RunResult(run_ts, loaded, states, None, clock.seconds)
-
-    loading = changes.to_load(states)
-    parsed = parse.parse_files(
-        loading.select("experiment_id", "path", "is_forced", "reason").join(files.select("path", "content"), "path"), spec)
-    parsed = parsed.drop("content")
+        none = spark.createDataFrame([], "path string, experiment_id string, reason string")
+        return RunResult(run_ts, empty, states, none if quarantine_broken else None, clock.seconds)
+
+    # Texts are parsed where they are read; only their configured tags reach the join.
+    loading = changes.to_load(states).select("experiment_id", "path", "is_forced", "reason")
+    parsed = parse.parse_files(changes.listed_files(files, loading), spec).drop("content").join(loading, "path")
     parsed.write.mode("overwrite").parquet(f"{run_dir}/parsed")
     parsed = spark.read.parquet(f"{run_dir}/parsed")
     clock.lap("dict_read")
@@ -163,7 +162,8 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     broken = parsed.where(F.col("problem").isNotNull())
     quarantine = None
     if quarantine_broken:
-        quarantine = broken.select("path", "experiment_id", F.col("problem").alias("reason"))
+        broken.select("path", "experiment_id", F.col("problem").alias("reason")).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
+        quarantine = spark.read.parquet(f"{run_dir}/quarantine")
         parsed = parsed.where(F.col("problem").isNull())
     else:
         bad = [(r[0], r[1]) for r in broken.select("experiment_id", "problem").orderBy("experiment_id").collect()]
@@ -171,6 +171,7 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
             raise LoadError(bad)
     clock.lap("validate")
 
+    spec = written
     extract.entry_offsets(parsed, spec).write.mode("overwrite").parquet(f"{run_dir}/offsets")
     offsets = spark.read.parquet(f"{run_dir}/offsets")
     totals = offsets.agg(*[F.coalesce(F.sum(f"{t}__rows"), F.lit(0)).alias(t) for t in spec.table_names]).first()
@@ -199,10 +200,10 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     loaded.write.mode("overwrite").parquet(f"{run_dir}/loaded")
     clock.lap("insert_updated")
 
-    store.set_high_water_marks(marks)
     spark.createDataFrame(touched_rows, "table_name string, bucket int").coalesce(1) \
         .write.mode("overwrite").parquet(f"{run_dir}/_prepared")
-    _publish(store, spec, run_dir)
+    store.set_high_water_marks(marks, pending=key)
+    _publish(store, run_dir)
     clock.lap("inserting")
 
     timing_rows = [(key, run_ts, stage, secs) for stage, secs in clock.seconds.items()]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "bucket"
+PENDING = "pending run"
 BUCKETS_CONF = "cifload.store.buckets"
 
 
@@ -107,13 +108,25 @@ class Store:
         self._load_meta()[name] = {"schema_json": schema.json(), "high_water_mark": int(mark), "buckets": int(buckets)}
         self._save_meta()
 
-    def set_high_water_marks(self, marks: dict[str, int]) -> None:
-        """Advance several tables' marks in one metadata write; a mark never goes down."""
+    # The run whose prepared results are being published, if any: set and cleared in single
+    # metadata writes, so that an interrupted publication is always found and finished first.
+    def pending_run(self) -> str | None:
+        return self._load_meta().get(PENDING)
+
+    def end_pending_run(self) -> None:
+        self._load_meta().pop(PENDING, None)
+        self._save_meta()
+
+    def set_high_water_marks(self, marks: dict[str, int], pending: str | None = None) -> None:
+        """Advance several tables' marks in one metadata write, with the run that is about to be
+        published; a mark never goes down."""
         meta = self._load_meta()
         for name, mark in marks.items():
             if int(meta[name]["high_water_mark"]) > mark:
                 raise ValueError(f"{name}: the high-water mark never goes down")
             meta[name]["high_water_mark"] = int(mark)
+        if pending:
+            meta[PENDING] = pending
         self._save_meta()
 
     def bucket_dirs(self, path: str) -> set[int]:

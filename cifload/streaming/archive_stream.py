@@ -30,7 +30,8 @@ def archive_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 def load_batch(store: Store, spec: Spec, entries: DataFrame, batch: DataFrame, batch_id: int,
                archive_root: str = DEFAULT_ARCHIVE_ROOT) -> None:
     """Load the listed entries whose files are in this micro-batch."""
-    files = batch.select("path", "content").dropDuplicates(["path"])
+    # A file rewritten within one micro-batch counts in its latest version.
+    files = batch.groupBy("path").agg(F.max_by("content", "modified").alias("content"))
     arrived = entries.withColumn("path", shard_path(F.col("experiment_id"), archive_root)) \
         .join(files.select("path"), "path", "left_semi")
     result = run_load(store, spec, arrived, files, now_utc(), archive_root, quarantine_broken=True,

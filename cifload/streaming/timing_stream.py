@@ -28,7 +28,11 @@ def timing_stream(spark: SparkSession, source_dir: str, schema, file_glob: str =
 
 
 def _folder_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return timing_stream(spark, folder, tables.timings(spark, folder).schema, f"{tables.LOAD_TIMINGS}.parquet")
+    """The folder's timing log, whether it is one file or a folder of part files."""
+    log, name = tables.timings(spark, folder), f"{tables.LOAD_TIMINGS}.parquet"
+    if any(f"/{name}/" in f for f in log.inputFiles()):
+        return timing_stream(spark, f"{folder}/{name}", log.schema)
+    return timing_stream(spark, folder, log.schema, name)
 
 
 def hourly_stage_means(stream: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def _is_value(tok) -> bool:
     if kind == "value":
         return True
     low = t.lower()
-    return not (t.startswith("_") or t.startswith("#") or low.startswith("loop_") or low.startswith("data_"))
+    return not (t.startswith("_") or t.startswith("#") or low == "loop_" or low.startswith("data_"))
 
 
 def parse(text: str):

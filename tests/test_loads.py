@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from cifload.plans.ingest import REGISTER, LoadError, run_load
 from cifload.sinks.store import Store
@@ -179,3 +181,64 @@ def test_deploy_creates_empty_tables(spark, store, spec):
         assert store.read(t).count() == 0 and store.read(t).columns[:2] == ["seq_id", "experiment_id"]
     assert store.read_plain("worklist").count() == 0 and store.read(REGISTER).count() == 0
     assert deploy_tables(store, spec) == names
+
+
+class _Stop(RuntimeError):
+    pass
+
+
+def _tiny_load(store, spec, files, ids, when, **more):
+    spark = store.spark
+    entries = spark.createDataFrame([(i, True) for i in ids], "experiment_id string, is_forced boolean")
+    texts = spark.createDataFrame([(path(i), t) for i, t in files.items()], "path string, content string")
+    return run_load(store, spec, entries, texts, when, **more)
+
+
+def test_interrupted_run_never_undoes_a_later_one(spark, tmp_path):
+    """A run stopped while publishing is finished by the next run; retrying it changes nothing more."""
+    spec = tables.spec(spark, data_dir("sf0.001"))
+    files = {i: f"data_{i}\n_exptl.entry_id {i}\n_exptl.method loop_region\n" for i in ("0AAAA1", "0AAAA2")}  # made-up entries
+    files["0AAAA3"] = "data_0AAAA3\nloop_\n_entity.id\n_entity.type\n1\n"  # a loop cut short
+    store = Store(spark, str(tmp_path / "store"), default_buckets=1)
+    publish = store.publish
+
+    def stop(name, staging, touched):
+        if name == REGISTER:
+            raise _Stop
+        publish(name, staging, touched)
+
+    store.publish = stop
+    first, later = dt.datetime(2027, 1, 1), dt.datetime(2027, 1, 2)
+    with pytest.raises(_Stop):
+        _tiny_load(store, spec, files, ["0AAAA1", "0AAAA3"], first, quarantine_broken=True)
+    again = Store(spark, store.root)
+    _tiny_load(again, spec, files, ["0AAAA2"], later)
+    assert {(r.experiment_id, r.method) for r in again.read("bronze_exptl").collect()} == {("0AAAA1", "loop_region"), ("0AAAA2", "loop_region")}
+    _tiny_load(Store(spark, store.root), spec, files, ["0AAAA1", "0AAAA3"], first, quarantine_broken=True)
+    assert {r.experiment_id for r in again.read(REGISTER).collect()} == {"0AAAA1", "0AAAA2"}
+    assert again.read("bronze_exptl").count() == 2
+
+
+def test_resumed_run_keeps_its_quarantine_and_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        spec = tables.spec(spark, data_dir("sf0.001"))
+        files = {"0AAAA1": "data_0AAAA1\n_exptl.method x\n", "0AAAA3": "data_a\ndata_b\n"}  # made-up entries, one broken
+        store = Store(spark, str(tmp_path / "store"), default_buckets=1)
+        store.publish = lambda *a: (_ for _ in ()).throw(_Stop())
+        with pytest.raises(_Stop):
+            _tiny_load(store, spec, files, list(files), dt.datetime(2027, 1, 1), quarantine_broken=True)
+        result = _tiny_load(Store(spark, store.root), spec, files, list(files), dt.datetime(2027, 1, 1), quarantine_broken=True)
+        assert [r.experiment_id for r in result.quarantine.collect()] == ["0AAAA3"]
+        assert [str(r[0]) for r in Store(spark, store.root).read(REGISTER).select(F.col("run_ts").cast("string")).collect()] == ["2027-01-01 00:00:00"]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_one_table_load_validates_the_whole_file(spark, tmp_path):
+    spec = tables.spec(spark, data_dir("sf0.001"))
+    files = {"0AAAA1": "data_x\n_exptl.method x\nloop_\n_entity.id\n_entity.type\n1\n"}  # a loop cut short
+    with pytest.raises(LoadError):
+        _tiny_load(Store(spark, str(tmp_path / "store")), spec, files, list(files), dt.datetime(2027, 1, 1), only_tables=["bronze_exptl"])
