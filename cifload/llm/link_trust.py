@@ -59,7 +59,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     return anchors.unionByName(both).distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 30, close: float = 1e-4) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20, close: float = 1e-3) -> DataFrame:
     """(host, trust, distrust) from seeds (host, trust, distrust), each adding up to one. Stops when the
     scores move by less than `close` in total."""
     ways = links.select(F.lit("trust").alias("way"), F.col("source").alias("host"), F.col("target").alias("to")).unionByName(
