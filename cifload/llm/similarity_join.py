@@ -13,9 +13,10 @@ of them, so similar sets agree wholly on some segment. The method has four parts
 - Slack. One more segment than needed is used, so similar sets share two segments (votes). A set with
   at most one nearly empty segment can then leave that one out, and only the rare others index theirs.
 
-Keys shared by few sets give candidate pairs, each checked once on the whole sets. Sets that share keys
-with many others are gathered into families and compared block by block; a block passes on a spanning
-forest of its links, so a large group of copies yields links in proportion to its size.
+Keys shared by few sets give candidate pairs, keys shared by many give blocks of sets. Sketches of about a
+bit a shingle rule out most of them: they bound the difference from below, so no link is lost. What is left
+falls into families, whose whole sets are compared block by block; a block passes on a spanning forest of
+its links, so a large group of copies yields links in proportion to its size.
 
 Defined cases: a text with fewer words than a shingle is one shingle of all its words; a text without
 words has no shingles and no links; equal sets count as one until the end; a row without an id joins the group of an equal text, if
@@ -29,12 +30,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cifload.llm.components import connected_components
 from cifload.llm.staging import staged
-from cifload.llm.text_arrays import WHITE_SPACE, hash_words, mix, slices
+from cifload.llm.text_arrays import WHITE_SPACE, hash_words, mix, slices, text_bytes
 
 #: Largest set size of the first band and growth from band to band; spare segments per set.
 FIRST_BAND, GROWTH, SLACK = 8, 1.4, 1
@@ -134,36 +136,150 @@ def _set_hashes(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(sums[starts[1:]] - sums[starts[:-1]] + np.diff(starts).astype(np.uint64) * _ODD).view(np.int64)
 
 
-def _signatures(words: int, similar: int, documents: int):
-    """Per document: its set's size, the set's own hash and its index keys."""
+def _parities(grams: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each set's sketch: whether an odd number of its shingles falls on each of 64, 128, 256 ... bits, at
+    least one bit a shingle. Two sketches differ in no more bits than their sets do in shingles."""
+    size = np.diff(starts)
+    bits = 64 << np.ceil(np.log2(np.maximum(size, 64) / 64)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    at = np.repeat(ends[:-1], size) + (grams & np.repeat(bits - 1, size).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=ends[-1]) & 1).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((ends // 8).astype(np.int32)),
+                                                          pa.py_buffer(np.packbits(odd, bitorder="little"))])
+
+
+def _signatures(words: int):
+    """Per document: its set's size, the set's own hash and its sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: set[int] = set()
             for part in slices(batch, "text", 2 << 20):
                 grams, starts = shingles(part.column("text"), words)
-                size = np.diff(starts)
-                sets = _set_hashes(grams, starts)
-                # Equal sets have equal keys: one of a batch is enough.
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(starts)), pa.array(_set_hashes(grams, starts)), _parities(grams, starts)],
+                    ["doc_id", "n_shingles", "set_id", "sketch"])
+
+    return sign
+
+
+def _packed(keys: np.ndarray, sets: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row per part of the key space: the lower halves of its keys and the sets that have them."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    filled, counts = np.unique(part, return_counts=True)
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    low, sets = keys[order].astype(np.uint32), sets[order]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(filled), *(pa.Array.from_buffers(pa.binary(), len(filled), [None, pa.py_buffer(ends * x.itemsize), pa.py_buffer(x)])
+                             for x in (low, sets))], ["part", "keys", "sets"])
+
+
+def _index_keys(words: int, similar: int, documents: int, parts: int, together: int = 1 << 21):
+    """The index keys of all sets, packed by part of the key space."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for part in slices(batch, "text", 2 << 20):
+                grams, starts = shingles(part.column("text"), words)
+                size, sets = np.diff(starts), _set_hashes(grams, starts)
+                # Equal sets have equal keys: one of a task is enough.
                 new = np.array([n > 0 and not (s in seen or seen.add(s)) for s, n in zip(sets.tolist(), size.tolist())], dtype=bool)
                 limits = band_limits(int(size.max(initial=1)))
                 bands = np.searchsorted(limits, size)
-                found = []
                 for band in np.unique(bands[new]).tolist():
                     docs = np.flatnonzero(new & (bands == band))
-                    found.append(_index(grams, starts, docs, band, limits, similar, documents))
-                    if band:
-                        lower = docs[size[docs] * similar <= limits[band - 1] * 100]
-                        found.append(_index(grams, starts, lower, band - 1, limits, similar, documents))
-                rows = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
-                keys = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.uint64)
-                order = np.argsort(rows, kind="stable")
-                ends = np.searchsorted(rows[order], np.arange(len(size) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(size), pa.array(sets),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))],
-                    ["doc_id", "n_shingles", "set_id", "keys"])
+                    lower = docs[size[docs] * similar <= limits[band - 1] * 100] if band else docs[:0]
+                    for place, chosen in ((band, docs), (band - 1, lower)):
+                        if len(chosen):
+                            rows, keys = _index(grams, starts, chosen, place, limits, similar, documents)
+                            held.append((keys, sets[rows]))
+                if sum(len(k) for k, _ in held) > together:
+                    yield _packed(*map(np.concatenate, zip(*held)), parts)
+                    held = []
+        if held:
+            yield _packed(*map(np.concatenate, zip(*held)), parts)
+
+    return index
+
+
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that several sets have, with these sets. A key is remembered with its first set alone, so
+    a frequent key takes no more memory than a rare one."""
+    known, firsts, told = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+    for batch in batches:
+        for rows in slices(batch, "sets", 8 << 20, rows=1 << 20):
+            low, ends = text_bytes(rows.column("keys"))
+            upper = np.repeat(rows.column("part").to_numpy().astype(np.int64) << 32, np.diff(ends) // 4)
+            keys = np.concatenate([known, upper | np.frombuffer(low.tobytes(), np.uint32)])
+            sets = np.concatenate([firsts, np.frombuffer(text_bytes(rows.column("sets"))[0].tobytes(), np.int64)])
+            told = np.concatenate([told, np.zeros(len(keys) - len(told), bool)])
+            order = np.argsort(keys, kind="stable")
+            keys, sets, told = keys[order], sets[order], told[order]
+            opens = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+            at = np.flatnonzero(opens)
+            other = sets != np.repeat(sets[at], np.diff(np.append(at, len(keys))))
+            shared = told[at] | (np.logical_or.reduceat(other, at) if len(at) else told[at])
+            other[at] = shared & ~told[at]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[other]), pa.array(sets[other])], ["key", "set_id"])
+            known, firsts, told = keys[at], sets[at], shared
+
+
+def _sketch_words(sketches: pa.Array, width: int) -> np.ndarray:
+    """Sketches of one length as rows of 64-bit words, folded to `width` of them."""
+    data, _ = text_bytes(sketches)
+    rows = np.frombuffer(data.tobytes(), np.uint64).reshape(len(sketches), -1)
+    while rows.shape[1] > width:
+        rows = rows[:, :rows.shape[1] // 2] ^ rows[:, rows.shape[1] // 2:]
+    return rows
+
+
+def _near_pairs(similar: int):
+    """Leave out the pairs whose sketches differ more than similar sets can."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = batch.column("x"), batch.column("y")
+            wide = [pc.binary_length(c).to_numpy() // 8 for c in (x, y)]
+            total, apart = batch.column("shingles").to_numpy(), np.zeros(batch.num_rows, np.int64)
+            for u, v in set(zip(wide[0].tolist(), wide[1].tolist())):
+                rows = np.flatnonzero((wide[0] == u) & (wide[1] == v))
+                left, right = (_sketch_words(c.take(pa.array(rows)), min(u, v)) for c in (x, y))
+                apart[rows] = np.bitwise_count(left ^ right).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + similar) * apart <= (100 - similar) * total))
 
-    return sign
+    return compare
+
+
+def _forest(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """Links among the given sets as a spanning forest: every linked set with the first of its group."""
+    np.fill_diagonal(linked, True)
+    group, before = np.arange(len(ids)), None
+    while before is None or (group != before).any():
+        before, group = group, np.where(linked, group[None, :], len(ids)).min(axis=1)
+        group = group[group]
+    far = group != np.arange(len(ids))
+    return pa.table({"a": ids[group[far]], "b": ids[far]})
+
+
+def _near_in_block(similar: int):
+    """Sets of a block whose sketches differ no more than those of similar sets can, as a spanning forest."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sketches, size = table.column("sketch").combine_chunks(), table.column("n_shingles").to_numpy()
+        wide = pc.binary_length(sketches).to_numpy() // 8
+        near = np.zeros((len(size), len(size)), dtype=bool)
+        for u in np.unique(wide).tolist():
+            for v in np.unique(wide[wide >= u]).tolist():
+                left, right = np.flatnonzero(wide == u), np.flatnonzero(wide == v)
+                x, y = (_sketch_words(sketches.take(pa.array(rows)), u) for rows in (left, right))
+                apart = np.zeros((len(left), len(right)), np.int64)
+                for word in range(u):
+                    apart += np.bitwise_count(x[:, word, None] ^ y[None, :, word])
+                close = (100 + similar) * apart <= (100 - similar) * (size[left, None] + size[None, right])
+                near[np.ix_(left, right)] = close
+                near[np.ix_(right, left)] = close.T
+        return _forest(table.column("set_id").to_numpy(), near)
+
+    return compare
 
 
 def _whole_sets(words: int):
@@ -181,28 +297,8 @@ def _whole_sets(words: int):
     return read
 
 
-def _verified(similar: int):
-    """Keep the pairs whose whole sets are similar."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column("x"), batch.column("y")
-            good = []
-            for i in range(batch.num_rows):
-                x, y = left[i].values.to_numpy(), right[i].values.to_numpy()
-                small, large = sorted((len(x), len(y)))
-                common = 0
-                if 100 * small >= similar * large:
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= similar * (len(x) + len(y) - common) and common > 0)
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    return check
-
-
 def _compare_block(similar: int):
-    """Links within a block of sets as a spanning forest: every linked set with the least of its group."""
+    """Links between the whole sets of a block, as a spanning forest."""
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
         sets = [s.values.to_numpy() for s in table.column("shingles").combine_chunks()]
@@ -221,53 +317,55 @@ def _compare_block(similar: int):
             dense[rows[a:b], column[a:b] - start] = 1
             common += dense @ dense.T
         linked = 100 * common >= similar * (size[:, None] + size[None, :] - common)
-        np.fill_diagonal(linked, True)
-        group, before = np.arange(len(sets)), None
-        while before is None or (group != before).any():
-            before, group = group, np.where(linked, group[None, :], len(sets)).min(axis=1)
-            group = group[group]
-        far = group != np.arange(len(sets))
-        return pa.table({"a": ids[group[far]], "b": ids[far]})
+        return _forest(ids, linked)
 
     return compare
 
 
+def _block_pairs(members: DataFrame, group: str, block: int) -> DataFrame:
+    """Deal the sets of each group into blocks and pair these, so that any two sets meet in some (group, i, j)
+    with about `block` sets at most."""
+    counted = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / (block // 2)).cast("int").alias("blocks"))
+    mine = members.join(counted, group).withColumn("mine", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (mine.select(group, "set_id", "mine", "blocks", other.alias("other")).where("other != mine or blocks = 1")
+            .select(group, "set_id", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
+
+
+def _short_list(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A written list of ids, to be broadcast if it is short: then the texts it is joined with stay in place."""
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def similar_groups(docs: DataFrame, words: int = 5, similar: int = 80, id_column: str = "doc_id", text_column: str = "text",
                    few: int = 32, block: int = 256) -> DataFrame:
     """One row per document: its id, n_shingles and component_id, the smallest id reachable over links of
-    at least `similar` percent. Keys shared by up to `few` sets give pairs, others blocks of `block` sets."""
+    at least `similar` percent. Keys shared by up to `few` sets give pairs, others blocks of sketches;
+    whole sets are compared in blocks of `block`."""
     spark = docs.sparkSession
     named = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    signed = staged(named.mapInArrow(_signatures(words, similar, docs.count()),
-                                     "doc_id long, n_shingles long, set_id long, keys array<long>"), "set-keys")
-    # One shuffle by key serves both the search for shared keys and the join that finds their sets.
-    keys = signed.select(F.explode("keys").alias("key"), "set_id").repartition("key")
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
-    members = staged(keys.join(shared, "key").distinct(), "shared-keys")
-    sizes = staged(members.groupBy("key").agg(F.count(F.lit(1)).alias("sets"), F.min("set_id").alias("hub")), "key-sizes")
-    sized = members.join(sizes, "key")
+    signed = staged(named.mapInArrow(_signatures(words), "doc_id long, n_shingles long, set_id long, sketch binary"), "signatures")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = named.select("text").mapInArrow(_index_keys(words, similar, signed.count(), parts), "part int, keys binary, sets binary")
+    members = staged(packed.repartitionById(parts, F.col("part")).mapInArrow(_shared_keys, "key long, set_id long").distinct(), "shared-keys")
+    sized = members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("sets")), "key")
     small = sized.where(F.col("sets") <= few).select("key", "set_id")
-    pairs = staged(small.withColumnRenamed("set_id", "a").join(small.withColumnRenamed("set_id", "b"), "key")
-                   .where("a < b").select("a", "b").distinct(), "pairs")
-    crowded = sized.where(F.col("sets") > few).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    family = connected_components(crowded)
-    # Whole sets of the candidates only, each read from one document that has it.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).unionByName(family.select(F.col("node").alias("set_id"))).distinct()
-    holders = (signed.select("doc_id", "set_id").join(wanted, "set_id", "left_semi")
-               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    sets = staged(named.join(holders, "doc_id").select("set_id", "text")
-                  .mapInArrow(_whole_sets(words), "set_id long, shingles array<long>"), "sets")
-    checked = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-               .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-               .select("a", "b", "x", "y").mapInArrow(_verified(similar), "a long, b long"))
-    counted = family.join(family.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / (block // 2)).cast("int").alias("blocks")), "root")
-    mine = counted.withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (mine.select("root", F.col("node").alias("set_id"), "mine", "blocks", other.alias("other"))
-             .where("other != mine or blocks = 1")
-             .select("root", "set_id", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
-    in_blocks = dealt.join(sets, "set_id").groupBy("root", "i", "j").applyInArrow(_compare_block(similar), "a long, b long")
-    linked = connected_components(checked.unionByName(in_blocks))
+    pairs = (small.withColumnRenamed("set_id", "a").join(small.withColumnRenamed("set_id", "b"), "key")
+             .where("a < b").select("a", "b").distinct())
+    sketches = staged(signed.where("n_shingles > 0").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"]), "sketches")
+    near = (pairs.join(sketches.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("x")), "a")
+            .join(sketches.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("y")), "b")
+            .select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("shingles")).mapInArrow(_near_pairs(similar), "a long, b long"))
+    crowded = (_block_pairs(sized.where(F.col("sets") > few).select("key", "set_id"), "key", 4 * block).join(sketches, "set_id")
+               .groupBy("key", "i", "j").applyInArrow(_near_in_block(similar), "a long, b long"))
+    # Similar sets lie in one family; the whole sets of its members decide.
+    family = staged(connected_components(near.unionByName(crowded)).select("root", F.col("node").alias("set_id")), "families")
+    holders = staged(signed.select("doc_id", "set_id").join(family, "set_id", "left_semi")
+                     .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "holders")
+    sets = (named.join(_short_list(holders), "doc_id").select("set_id", "text")
+            .mapInArrow(_whole_sets(words), "set_id long, shingles array<long>"))
+    linked = connected_components(_block_pairs(family, "root", block).join(sets, "set_id")
+                                  .groupBy("root", "i", "j").applyInArrow(_compare_block(similar), "a long, b long"))
     classes = (signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
                .join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("set_id", "first", F.coalesce("root", "set_id").alias("root")))
@@ -281,5 +379,5 @@ def similar_groups(docs: DataFrame, words: int = 5, similar: int = 80, id_column
 def drop_similar(docs: DataFrame, words: int = 5, similar: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The document with the smallest id of each group of similar ones, with all its columns."""
     groups = similar_groups(docs, words, similar, id_column, text_column)
-    lost = groups.where(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(id_column).distinct()
-    return docs.join(lost, id_column, "left_anti")
+    lost = staged(groups.where(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(id_column).distinct(), "lost")
+    return docs.join(_short_list(lost), id_column, "left_anti")

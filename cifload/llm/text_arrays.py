@@ -47,9 +47,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text column (null as empty) and where each text starts, with the end last."""
+    """The bytes of a text or binary column (null as empty) and where each text starts, with the end last."""
     texts = pc.fill_null(texts, "")
-    wide = pa.types.is_large_string(texts.type)
+    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, dtype=np.int64 if wide else np.int32)[texts.offset:texts.offset + len(texts) + 1]
     ends = ends.astype(np.int64)
