@@ -63,6 +63,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_column: st
 def _cut(length: int, with_ids: bool):
     """Cut the documents of each batch into windows; `complete` windows hold all their ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from cifload.llm import tokens
+
+        tokens.release()  # all ids are written by now
         for batch in batches:
             for rows in slices(batch, "ids", 16 << 20):
                 begin = rows.column("begin").to_numpy()

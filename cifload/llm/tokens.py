@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.units: dict[str, tuple[int, ...]] = {}
+        self.units: dict[str, bytes] = {}
         self.pool = np.zeros(1 << 20, dtype=np.uint32)
         self.starts = np.zeros(1 << 16, dtype=np.int64)
         self.used = 0
@@ -64,11 +65,14 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _unit(self, text: str) -> tuple[int, ...]:
+    def _unit(self, text: str) -> bytes:
+        """The ids of a run of letters or marks, as 32-bit numbers; those met lately are remembered."""
         ids = self.units.get(text)
         if ids is None:
             chars = "".join(map(self.characters.__getitem__, (text.lower() if self.lowers else text).encode()))
-            ids = self.units[text] = tuple(t.id for t in self.tokenizer.model.tokenize(chars))
+            if len(self.units) > self.remember // 8:
+                self.units.clear()
+            ids = self.units[text] = array("I", [t.id for t in self.tokenizer.model.tokenize(chars)]).tobytes()
         return ids
 
     def _learn(self, words: list[str]) -> None:
@@ -85,17 +89,17 @@ class WordEncoder:
                 found[word] = ids + self._unit(marks) if marks else ids
             else:
                 odd.append(word)
-        found.update(zip(odd, self._whole(odd)))
-        for word in words:
-            ids, n = found[word], len(self.known)
-            end = self.used + len(ids)
-            while end > len(self.pool):
-                self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-            if n + 2 > len(self.starts):
-                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.pool[self.used:end] = ids
-            self.known[word] = n
-            self.used = self.starts[n + 1] = end
+        found.update((word, array("I", ids).tobytes()) for word, ids in zip(odd, self._whole(odd)))
+        new, n = np.frombuffer(b"".join(found.values()), dtype=np.uint32), len(self.known)
+        while self.used + len(new) > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+        while n + len(found) + 1 > len(self.starts):
+            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
+        self.pool[self.used:self.used + len(new)] = new
+        sizes = np.fromiter(map(len, found.values()), dtype=np.int64, count=len(found)) // 4
+        self.starts[n + 1:n + 1 + len(found)] = self.used + np.cumsum(sizes)
+        self.known.update(zip(found, range(n, n + len(found))))
+        self.used += len(new)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """For each word its place in the pool."""
@@ -147,6 +151,11 @@ def encoder(path: str) -> WordEncoder:
     return _READY[path]
 
 
+def release() -> None:
+    """Forget this worker's encoders and the words they remember, once its work needs no more ids."""
+    _READY.clear()
+
+
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Put the end id after each text's ids."""
     return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
