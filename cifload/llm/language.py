@@ -59,11 +59,10 @@ def support_vector_machine(x: np.ndarray, sign: np.ndarray, penalty: float = 1e-
     """Weights (the last is the offset) of a linear machine with squared hinge loss, both classes
     weighing the same, by accelerated gradient descent."""
     share = np.where(sign > 0, 0.5 / max((sign > 0).sum(), 1), 0.5 / max((sign < 0).sum(), 1)).astype(np.float32)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    weights = ahead = np.zeros(x.shape[1], np.float32)
+    weights = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for step in range(steps):
-        slack = np.maximum(0, 1 - sign * (x @ ahead))
-        following = ahead + 0.25 * (2 * x.T @ (share * sign * slack) - penalty * ahead)
+        pull = share * sign * np.maximum(0, 1 - sign * (x @ ahead[:-1] + ahead[-1]))
+        following = ahead + 0.25 * (2 * np.append(pull @ x, pull.sum()) - penalty * ahead)
         ahead = following + step / (step + 3) * (following - weights)
         weights = following
     return weights.astype(np.float32)
@@ -82,9 +81,15 @@ class Choice:
         pairs, weights = list(combinations(range(len(labels)), 2)), []
         for a, b in pairs:
             rows = (y == labels[a]) | (y == labels[b])
-            weights.append(support_vector_machine(x[rows], np.where(y[rows] == labels[a], 1, -1).astype(np.float32)))
+            weights.append(support_vector_machine(x[rows].astype(np.float32), np.where(y[rows] == labels[a], 1, -1).astype(np.float32)))
         return cls(labels, pairs, np.array(weights).T if weights else None)
 
+    @classmethod
+    def of(cls, labels: list[str], weights: bytes | None) -> Choice:
+        """A choice from its labels and stored weights."""
+        pairs = list(combinations(range(len(labels)), 2))
+        return cls(labels, pairs, np.frombuffer(weights, np.float32).reshape(-1, len(pairs)) if weights else None)
+
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The label with the best weakest duel, and the chance a logistic curve gives that duel."""
         if self.weights is None:
@@ -120,9 +125,19 @@ class LanguageModel:
         return names, scores
 
 
+def _fit_choice(table: pa.Table) -> pa.Table:
+    """One choice from all its rows (choice, label, profile); the profiles stay in half precision."""
+    x = np.frombuffer(text_bytes(table.column("profile").combine_chunks())[0], np.float16).reshape(-1, BUCKETS)
+    found = Choice.fit(x, np.array(table.column("label").to_pylist(), dtype=object))
+    weights = None if found.weights is None else found.weights.tobytes()
+    return pa.table({"choice": pa.array([table.column("choice")[0].as_py()], pa.string()), "labels": pa.array([found.labels], pa.list_(pa.string())),
+                     "weights": pa.array([weights], pa.binary())})
+
+
 def fit(labelled: DataFrame, per_language: int = 800, languages: int = 50) -> LanguageModel:
     """Learn from (text, lang) rows. At most `per_language` texts, spread evenly by hash, of each of the
-    `languages` most frequent languages are used: these bounds keep the sample small enough to collect."""
+    `languages` most frequent languages are used: these bounds keep the sample small enough for one task.
+    Each choice is learned in a task of its own, and only its weights reach the driver."""
     rows = labelled.where("lang is not null and text is not null").withColumn("spread", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()}
     if not counts:
@@ -140,11 +155,15 @@ def fit(labelled: DataFrame, per_language: int = 800, languages: int = 50) -> La
                 x = trigram_profile(part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([r.tobytes() for r in x.astype(np.float16)])], ["lang", "profile"])
 
-    found = sample.mapInArrow(profiles, "lang string, profile binary").toArrow()
-    y = np.array(found.column("lang").to_pylist(), dtype=object)
-    x = np.frombuffer(b"".join(found.column("profile").to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32)
-    family = np.array([FAMILY_OF.get(lang, lang) for lang in y], dtype=object)
-    return LanguageModel(Choice.fit(x, family), {f: Choice.fit(x[family == f], y[family == f]) for f in set(family.tolist())})
+    families = F.create_map(*[F.lit(x) for lang in counts for x in (lang, FAMILY_OF.get(lang, lang))])
+    # Every text helps to tell families apart (the choice without a name) and languages within its own.
+    duels = F.explode(F.array(F.struct(F.lit("").alias("choice"), F.col("family").alias("label")),
+                              F.struct(F.concat(F.lit("in "), "family").alias("choice"), F.col("lang").alias("label"))))
+    learned = (sample.mapInArrow(profiles, "lang string, profile binary").withColumn("family", families[F.col("lang")])
+               .select(duels.alias("duel"), "profile").select("duel.choice", "duel.label", "profile")
+               .groupBy("choice").applyInArrow(_fit_choice, "choice string, labels array<string>, weights binary"))
+    choices = {r["choice"]: Choice.of(r["labels"], r["weights"]) for r in learned.collect()}
+    return LanguageModel(choices.pop(""), {name.removeprefix("in "): choice for name, choice in choices.items()})
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True) -> DataFrame:
