@@ -151,7 +151,7 @@ def fit(labelled: DataFrame, per_language: int = 800, languages: int = 50) -> La
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", rows=512):
+            for part in slices(batch, "text", rows=256):
                 x = trigram_profile(part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([r.tobytes() for r in x.astype(np.float16)])], ["lang", "profile"])
 
@@ -173,7 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", k
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_column, rows=1024):
+            for part in slices(batch, text_column, rows=256):
                 names, scores = shared.value.predict(part.column(text_column))
                 columns = {n: part.column(n) for n in kept.names} | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)}
                 yield pa.RecordBatch.from_pydict(columns)

@@ -48,7 +48,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_column: st
 
         encoder, part, before = tokens.encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 2 << 20):
+                pa.default_memory_pool().release_unused()
                 ids, starts = tokens.with_end(*encoder.encode(rows.column("text")), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(np.full(rows.num_rows, part)), pa.array(before + starts[:-1]),
@@ -67,7 +68,7 @@ def _cut(length: int, with_ids: bool):
 
         tokens.release()  # all ids are written by now
         for batch in batches:
-            for rows in slices(batch, "ids", 16 << 20):
+            for rows in slices(batch, "ids", 8 << 20):
                 begin = rows.column("begin").to_numpy()
                 size = rows.column("n_tokens").to_numpy()
                 names = rows.column("doc_id").to_pylist()

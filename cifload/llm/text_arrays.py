@@ -25,6 +25,7 @@ PUNCTUATION[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_CHECK_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -69,6 +70,18 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20, rows: int =
         start = stop
 
 
+def hash_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of each whole text, case included: one of 64 bits and one of 32."""
+    data, bounds = text_bytes(texts)
+    powers, back = _power_table(_BASE, len(data))[:len(data)], _power_table(_INVERSE, len(data) + 1)[bounds[:-1]]
+    found = []
+    for values in (_BYTE_VALUES, _CHECK_VALUES):
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(values[data] * powers, out=sums[1:])
+        found.append(mix((sums[bounds[1:]] - sums[bounds[:-1]]) * back))
+    return found[0], found[1].astype(np.uint32)
+
+
 def hash_words(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with A-Z lower-cased, in order, and where each text's words start."""
     data, bounds = text_bytes(texts)

@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from cifload.llm.text_arrays import hash_texts
+
 #: White space next to white space or at the start of a text, kinds other than space and line feed,
 #: and the character that marks the cuts.
 _ODD_SPACE = (r"[ \n][ \n]|\A[ \n]|[\x00\t\x0b\f\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
@@ -38,7 +40,7 @@ def byte_characters() -> dict[int, str]:
 
 
 class WordEncoder:
-    """Encodes Arrow text columns; remembers at most `remember` distinct words."""
+    """Encodes Arrow text columns; remembers at most `remember` distinct words, by 96 bits of hash each."""
 
     def __init__(self, path: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -56,7 +58,9 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = np.zeros(0, dtype=np.uint64)  # in ascending order
+        self.checks = np.zeros(0, dtype=np.uint32)
+        self.places = np.zeros(0, dtype=np.int32)
         self.units: dict[str, bytes] = {}
         self.pool = np.zeros(1 << 20, dtype=np.uint32)
         self.starts = np.zeros(1 << 16, dtype=np.int64)
@@ -78,39 +82,53 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Append the ids of new words to the pool. Plain words go unit by unit to the tokenizer's model,
         and each run of letters only once; all others go through the whole tokenizer."""
-        found, odd = {}, []
-        for word in words:
+        found, odd = [b""] * len(words), []
+        for i, word in enumerate(words):
             plain = _PLAIN_WORD.fullmatch(word)
             if plain:
                 blank, letters, marks = plain.groups()
                 ids = self._unit(" " + letters if blank == " " else letters)
                 if blank == "\n":
                     ids = self._unit(blank) + ids
-                found[word] = ids + self._unit(marks) if marks else ids
+                found[i] = ids + self._unit(marks) if marks else ids
             else:
-                odd.append(word)
-        found.update((word, array("I", ids).tobytes()) for word, ids in zip(odd, self._whole(odd)))
-        new, n = np.frombuffer(b"".join(found.values()), dtype=np.uint32), len(self.known)
+                odd.append(i)
+        for i, ids in zip(odd, self._whole([words[i] for i in odd])):
+            found[i] = array("I", ids).tobytes()
+        new, n = np.frombuffer(b"".join(found), dtype=np.uint32), len(self.known)
         while self.used + len(new) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
         while n + len(found) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         self.pool[self.used:self.used + len(new)] = new
-        sizes = np.fromiter(map(len, found.values()), dtype=np.int64, count=len(found)) // 4
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         self.starts[n + 1:n + 1 + len(found)] = self.used + np.cumsum(sizes)
-        self.known.update(zip(found, range(n, n + len(found))))
         self.used += len(new)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """For each word its place in the pool."""
         distinct = words.dictionary_encode()
-        names = distinct.dictionary.to_pylist()
+        names = distinct.dictionary
+        if not len(names):
+            return np.zeros(0, np.int64)
         if len(self.known) + len(names) > self.remember:
             self._forget()
-        if new := [w for w in names if w not in self.known]:
-            self._learn(new)
-        places = np.fromiter((self.known[w] for w in names), dtype=np.int64, count=len(names))
-        return places[distinct.indices.to_numpy(zero_copy_only=False)] if names else np.zeros(0, np.int64)
+        keys, checks = hash_texts(names)
+        order = np.argsort(keys)
+        keys, checks = keys[order], checks[order]
+        at, n = np.searchsorted(self.known, keys), len(self.known)
+        old = at < n
+        old[old] = (self.known[at[old]] == keys[old]) & (self.checks[at[old]] == checks[old])
+        places = np.zeros(len(names), dtype=np.int64)
+        places[order[old]] = self.places[at[old]]
+        if not old.all():
+            new = ~old
+            self._learn(names.take(pa.array(order[new])).to_pylist())
+            given = np.arange(n, n + new.sum())
+            places[order[new]] = given
+            self.known, self.checks, self.places = (
+                np.insert(had, at[new], more) for had, more in ((self.known, keys[new]), (self.checks, checks[new]), (self.places, given)))
+        return places[distinct.indices.to_numpy(zero_copy_only=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row (uint32) and where each text's ids start, with the end last.
@@ -154,6 +172,7 @@ def encoder(path: str) -> WordEncoder:
 def release() -> None:
     """Forget this worker's encoders and the words they remember, once its work needs no more ids."""
     _READY.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
