@@ -20,6 +20,11 @@ DOUBLE_SHAPE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 TIMESTAMP_SHAPE = r"^\s*([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?)?)?\s*$"
 
 
+# yyyy, yyyy-MM or yyyy-MM-dd, months and days of one digit too; a time may follow the day.
+DATE_SHAPE = r"(?s)^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*$"
+TRUE_WORDS, FALSE_WORDS = ("t", "true", "y", "yes", "1"), ("f", "false", "n", "no", "0")
+
+
 def content_hash(content: Column) -> Column:
     """Lower-case hex MD5 of the UTF-8 text with line ends as LF: the version stamp of a file."""
     return F.md5(normalise_line_ends(content))
@@ -42,6 +47,19 @@ def _int_in_range(text: Column) -> Column:
     return F.when((wide >= -2147483648) & (wide <= 2147483647), wide.cast("int"))
 
 
+def cast_bigint(value: Column) -> Column:
+    return F.when(value.rlike(INT_SHAPE), _strip(value).try_cast("bigint"))
+
+
+def cast_boolean(value: Column) -> Column:
+    word = F.lower(_strip(value))
+    return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
+
+
+def cast_date(value: Column) -> Column:
+    return F.when(value.rlike(DATE_SHAPE), _strip(value).try_cast("date"))
+
+
 def cast_double(value: Column) -> Column:
     return F.when(value.rlike(DOUBLE_SHAPE), _strip(value).try_cast("double"))
 
@@ -55,7 +73,12 @@ def cast_timestamp(value: Column) -> Column:
     return F.when(value.rlike(TIMESTAMP_SHAPE), ts)
 
 
-CASTS = {"INT": cast_int, "DOUBLE": cast_double, "TIMESTAMP": cast_timestamp}
+CASTS = {"INT": cast_int, "DOUBLE": cast_double, "TIMESTAMP": cast_timestamp, "BIGINT": cast_bigint,
+         "BOOLEAN": cast_boolean, "DATE": cast_date}
+
+
+def _cast(value: Column, type_name: str) -> Column:
+    return CASTS[type_name](value) if type_name in CASTS else _strip(value).try_cast(type_name)
 
 
 def typed(value: Column, type_name: str) -> Column:
@@ -63,11 +86,11 @@ def typed(value: Column, type_name: str) -> Column:
     clean = null_sentinels(value)
     if type_name == "STRING":
         return clean
-    return CASTS[type_name](clean)
+    return _cast(clean, type_name)
 
 
 def is_valid(value: Column, type_name: str) -> Column:
     """True if a non-sentinel value casts to its type (used to report silent NULLs)."""
     if type_name == "STRING":
         return F.lit(True)
-    return CASTS[type_name](value).isNotNull()
+    return _cast(value, type_name).isNotNull()

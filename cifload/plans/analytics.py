@@ -49,6 +49,11 @@ def component_attribute_conflicts(spark: SparkSession, folder: str, source=None)
     return composition.component_attribute_conflicts(bronze_source(spark, folder, source).rows(CHEM_COMP))
 
 
+def component_dictionary(spark: SparkSession, folder: str, source=None) -> DataFrame:
+    """The component rows repeated in every entry, merged into one row per chemical component."""
+    return composition.component_dictionary(bronze_source(spark, folder, source).rows(CHEM_COMP))
+
+
 def polymer_sequences(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """Each polymer entity's monomer sequence, length and alternative positions."""
     return sequences.polymer_sequences(bronze_source(spark, folder, source).rows(POLY_SEQ))

@@ -70,6 +70,11 @@ class _Clock:
         self.seconds: dict[str, float] = {}
         self._t = time.perf_counter()
 
+    def store(self, store: Store, key: str, run_ts: datetime) -> None:
+        """Keep the run's timings, one row per stage, for the means reported after it."""
+        store.append_plain(TIMINGS, store.spark.createDataFrame(
+            [(key, run_ts, stage, seconds) for stage, seconds in self.seconds.items()], TIMING_SCHEMA))
+
     def lap(self, stage: str) -> None:
         t = time.perf_counter()
         self.seconds[stage] = self.seconds.get(stage, 0.0) + (t - self._t)
@@ -105,6 +110,17 @@ def _publish(store: Store, run_dir: str) -> None:
     for table in [t for t in by_table if t != REGISTER] + [REGISTER]:
         store.publish(table, f"{run_dir}/{table}", sorted(by_table.get(table, [])))
     store.end_pending_run()
+    store.refresh_names()
+
+
+def publish_prepared(store: Store, key: str, touched: list[tuple[str, int]], marks: dict[str, int]) -> None:
+    """Publish what was staged under `<root>/_runs/<key>`: from the metadata write on, the next run
+    finishes the publication if this one is cut short."""
+    run_dir = f"{store.root}/_runs/{key}"
+    store.spark.createDataFrame(touched, "table_name string, bucket int").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{run_dir}/_prepared")
+    store.set_high_water_marks(marks, pending=key)
+    _publish(store, run_dir)
 
 
 def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run_ts: datetime | None = None,
@@ -144,10 +160,12 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     clock.lap("is_present_check")
     if resumed:
         # An earlier attempt of this run had prepared everything, and that is published now.
+        clock.store(store, key, run_ts)
         return RunResult(run_ts, spark.read.parquet(f"{run_dir}/loaded"), states,
                          spark.read.parquet(f"{run_dir}/quarantine") if quarantine_broken else None, clock.seconds)
     if changes.to_load(states).limit(1).count() == 0:
         # Nothing to load: the run ends here, with an empty staging table and an unchanged register.
+        clock.store(store, key, run_ts)
         empty = spark.createDataFrame([], "experiment_id string, is_forced boolean, hash_sum string, reason string")
         none = spark.createDataFrame([], "path string, experiment_id string, reason string")
         return RunResult(run_ts, empty, states, none if quarantine_broken else None, clock.seconds)
@@ -200,14 +218,10 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     loaded.write.mode("overwrite").parquet(f"{run_dir}/loaded")
     clock.lap("insert_updated")
 
-    spark.createDataFrame(touched_rows, "table_name string, bucket int").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{run_dir}/_prepared")
-    store.set_high_water_marks(marks, pending=key)
-    _publish(store, run_dir)
+    publish_prepared(store, key, touched_rows, marks)
     clock.lap("inserting")
 
-    timing_rows = [(key, run_ts, stage, secs) for stage, secs in clock.seconds.items()]
-    store.append_plain(TIMINGS, spark.createDataFrame(timing_rows, TIMING_SCHEMA))
+    clock.store(store, key, run_ts)
     return RunResult(run_ts, spark.read.parquet(f"{run_dir}/loaded"), states, quarantine, clock.seconds)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cifload.functions.ids import shard_path
 from cifload.operators import timings as tm
+from cifload.plans.ingest import TIMINGS
+from cifload.sinks.store import Store
 from cifload.sources import tables
 
 
@@ -19,6 +21,21 @@ def stage_timing_means(spark: SparkSession, folder: str) -> DataFrame:
     return tm.stage_means(_m(spark, folder))
 
 
+#: The stages that a load's report always lists; one that is done together with another has no timings.
+REPORTED_STAGES = ("is_present_check", "dict_read", "adding_rows", "register_tv", "deleting", "inserting", "insert_updated")
+
+
+def own_stage_means(store: Store) -> DataFrame:
+    """Mean seconds per stage of each run on a store, from the timings that the runs themselves kept:
+    run_ts, stage, measurements, mean_seconds."""
+    timings = store.read_plain(TIMINGS)
+    stages = F.explode(F.array(*[F.lit(s) for s in REPORTED_STAGES]))
+    grid = timings.select("run_ts").distinct().select("run_ts", stages.alias("stage"))
+    means = timings.groupBy("run_ts", "stage").agg(F.count("seconds").alias("measurements"), F.avg("seconds").alias("mean_seconds"))
+    return grid.join(means, ["run_ts", "stage"], "left").select(
+        "run_ts", "stage", F.coalesce("measurements", F.lit(0)).cast("long").alias("measurements"), "mean_seconds")
+
+
 def stage_table_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per-stage timing means broken down by target table."""
     return tm.stage_table_means(_m(spark, folder))

@@ -17,6 +17,7 @@ written before a column existed read NULL in it.
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 BUCKET = "bucket"
 PENDING = "pending run"
+DATABASE = "database"
 BUCKETS_CONF = "cifload.store.buckets"
 
 
@@ -36,6 +38,11 @@ class SchemaConflict(ValueError):
     """An existing column has another type than the spec asks for."""
 
 
+def arrow_location(uri: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system and path for a location as Spark names it (`s3a://` is Arrow's `s3://`)."""
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def bucket_of(experiment_id, buckets: int):
     return F.pmod(F.xxhash64(experiment_id), F.lit(buckets)).cast("int")
 
@@ -80,7 +87,7 @@ class Store:
         return f"{self.root}/{name}"
 
     def _fs(self):
-        filesystem, base = pafs.FileSystem.from_uri(self.root)
+        filesystem, base = arrow_location(self.root)
         return filesystem, base.rstrip("/")
 
     def _load_meta(self) -> dict:
@@ -131,7 +138,7 @@ class Store:
 
     def bucket_dirs(self, path: str) -> set[int]:
         """Bucket numbers that have a directory under a bucketed folder (a listing, not a job)."""
-        filesystem, base = pafs.FileSystem.from_uri(path)
+        filesystem, base = arrow_location(path)
         try:
             infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
         except FileNotFoundError:
@@ -258,6 +265,33 @@ class Store:
         out = rows.select(*columns).withColumn(BUCKET, bucket_of(F.col("experiment_id"), n))
         out.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(name))
 
+    # ---- names in SQL ----------------------------------------------------------------------
+    def name_tables(self, database: str, plain: tuple[str, ...] = ()) -> None:
+        """Make all tables, and the given control tables, readable in SQL as `database`.`table`.
+
+        They are external tables over this store's files, declared anew after every load. A table of
+        these names that owns its data is left alone and fails the call."""
+        self._load_meta()[DATABASE] = {"name": database, "plain": list(plain)}
+        self._save_meta()
+        self.refresh_names()
+
+    def refresh_names(self) -> None:
+        """Show the current columns and rows under the SQL names, if the store has any."""
+        named = self._load_meta().get(DATABASE)
+        if not named:
+            return
+        database, catalog = named["name"], self.spark.catalog
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
+        schemas = {name: self.schema(name) for name, m in self._load_meta().items() if isinstance(m, dict) and "schema_json" in m}
+        schemas |= {name: self.read_plain(name).schema for name in named["plain"]}
+        for name, schema in schemas.items():
+            table = f"`{database}`.`{name}`"
+            if catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise ValueError(f"{table} exists and owns its data")
+                self.spark.sql(f"DROP TABLE {table}")
+            catalog.createTable(table, path=self.path(name), source="parquet", schema=schema, recursiveFileLookup="true")
+
     # ---- unkeyed control tables (worklist, staging) ----------------------------------------
     def write_plain(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite an unbucketed control table and return it as read back."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +18,9 @@ TYPE_NAMES = {
     "INT": T.IntegerType(),
     "DOUBLE": T.DoubleType(),
     "TIMESTAMP": T.TimestampType(),
+    "BIGINT": T.LongType(),
+    "BOOLEAN": T.BooleanType(),
+    "DATE": T.DateType(),
 }
 
 # Every bronze table starts with these two columns.
@@ -38,22 +42,29 @@ def column_name(tag: str) -> str:
 
 
 def spark_type(type_name: str) -> T.DataType:
+    """The type behind a spec's type name: one of TYPE_NAMES or any other SQL type that text converts to."""
     key = type_name.strip().upper()
-    if key not in TYPE_NAMES:
+    if key in TYPE_NAMES:
+        return TYPE_NAMES[key]
+    try:
+        found = T.DataType.fromDDL(key)
+    except PySparkException:
+        found = None
+    if not isinstance(found, (T.NumericType, T.StringType, T.TimestampNTZType, T.BinaryType)):
         raise SpecError(f"unknown type name {type_name!r}")
-    return TYPE_NAMES[key]
+    return found
 
 
 @dataclass(frozen=True)
 class Column:
     tag: str
     name: str
-    type_name: str  # normalised: STRING, INT, DOUBLE or TIMESTAMP
+    type_name: str  # upper-case, without surrounding blanks
     ordinal: int
 
     @property
     def data_type(self) -> T.DataType:
-        return TYPE_NAMES[self.type_name]
+        return spark_type(self.type_name)
 
 
 @dataclass(frozen=True)
