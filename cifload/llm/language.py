@@ -5,8 +5,9 @@ telling families apart. Here one set of linear support vector machines separates
 within each family one-versus-one machines separate its languages. A text is described by how often
 each letter trigram occurs in it, over the whole text.
 
-Defined cases: a null text, or one without any letter, is `und` (undetermined) with score 0, as is
-every text when there are no labelled ones; with a single known language every other text is that one.
+Defined cases: a null text, or one without any letter, is `und` (undetermined) with score 0; when there
+are no labelled texts, every text with letters has a null language and score 0; the label `und` names no
+language and is not learned; with a single known language every other text is that one.
 """
 
 from __future__ import annotations
@@ -111,6 +112,8 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        if not self.families.labels:
+            names[lettered] = None
         if not self.families.labels or not lettered.any():
             return names, scores
         x = trigram_profile(texts)
@@ -138,7 +141,7 @@ def fit(labelled: DataFrame, per_language: int = 800, languages: int = 50) -> La
     """Learn from (text, lang) rows. At most `per_language` texts, spread evenly by hash, of each of the
     `languages` most frequent languages are used: these bounds keep the sample small enough for one task.
     Each choice is learned in a task of its own, and only its weights reach the driver."""
-    rows = labelled.where("lang is not null and text is not null").withColumn("spread", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
+    rows = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).withColumn("spread", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()}
     if not counts:
         return LanguageModel(Choice([]), {})

@@ -14,10 +14,10 @@ from cifload.llm.staging import staged
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or hold no letters go."""
+    """Documents that hold language, labelled or not; texts that are null or hold no letters go."""
     model = language.fit(docs.where(~language.held_out(F.col("doc_id"))).select("text", "lang"))
     found = language.identify(docs, model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
