@@ -77,19 +77,11 @@ class Choice:
     weights: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray) -> Choice:
-        labels = sorted(set(y.tolist()))
-        pairs, weights = list(combinations(range(len(labels)), 2)), []
-        for a, b in pairs:
-            rows = (y == labels[a]) | (y == labels[b])
-            weights.append(support_vector_machine(x[rows].astype(np.float32), np.where(y[rows] == labels[a], 1, -1).astype(np.float32)))
-        return cls(labels, pairs, np.array(weights).T if weights else None)
-
-    @classmethod
-    def of(cls, labels: list[str], weights: bytes | None) -> Choice:
-        """A choice from its labels and stored weights."""
+    def of(cls, labels: list[str], duels: dict[tuple[str, str], bytes]) -> Choice:
+        """A choice between sorted labels from the stored weights of each pair's duel."""
         pairs = list(combinations(range(len(labels)), 2))
-        return cls(labels, pairs, np.frombuffer(weights, np.float32).reshape(-1, len(pairs)) if weights else None)
+        weights = [np.frombuffer(duels[labels[a], labels[b]], np.float32) for a, b in pairs]
+        return cls(labels, pairs, np.array(weights).T if weights else None)
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The label with the best weakest duel, and the chance a logistic curve gives that duel."""
@@ -128,29 +120,30 @@ class LanguageModel:
         return names, scores
 
 
-def _fit_choice(table: pa.Table) -> pa.Table:
-    """One choice from all its rows (choice, label, profile); the profiles stay in half precision."""
+def _fit_duel(table: pa.Table) -> pa.Table:
+    """The machine between two labels from all their rows (duel, first, profile); the profiles come in half precision."""
     x = np.frombuffer(text_bytes(table.column("profile").combine_chunks())[0], np.float16).reshape(-1, BUCKETS)
-    found = Choice.fit(x, np.array(table.column("label").to_pylist(), dtype=object))
-    weights = None if found.weights is None else found.weights.tobytes()
-    return pa.table({"choice": pa.array([table.column("choice")[0].as_py()], pa.string()), "labels": pa.array([found.labels], pa.list_(pa.string())),
-                     "weights": pa.array([weights], pa.binary())})
-
-
-def fit(labelled: DataFrame, per_language: int = 800, languages: int = 50) -> LanguageModel:
-    """Learn from (text, lang) rows. At most `per_language` texts, spread evenly by hash, of each of the
-    `languages` most frequent languages are used: these bounds keep the sample small enough for one task.
-    Each choice is learned in a task of its own, and only its weights reach the driver."""
-    rows = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).withColumn("spread", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()}
+    sign = np.where(table.column("first").to_numpy(), 1, -1).astype(np.float32)
+    weights = support_vector_machine(x.astype(np.float32), sign)
+    return pa.table({"duel": table.column("duel").slice(0, 1), "weights": pa.array([weights.tobytes()], pa.binary())})
+
+
+def fit(labelled: DataFrame, per_language: int = 800) -> LanguageModel:
+    """Learn every language of the (text, lang) rows, from at most `per_language` texts each, spread evenly by
+    hash. Each pair of families, and of languages in a family, is told apart in a task of its own, which
+    holds the sample of these two alone; only the weights reach the driver."""
+    rows = (labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull())
+            .select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 30)).alias("spread")))
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.min("spread").alias("least")).collect()
     if not counts:
         return LanguageModel(Choice([]), {})
-    chosen = F.lit(False)
-    for lang, count in counts.items():
-        share = min(1.0, 1.2 * per_language / count)
-        chosen = chosen | ((F.col("lang") == lang) & (F.col("spread") < int(share * (1 << 30))))
+    spark = labelled.sparkSession
+    # The text with the least hash is always in, so that no language of a few much repeated texts is missed.
+    limits = spark.createDataFrame([(r["lang"], max(r["least"], int(min(1.0, 1.2 * per_language / r["count"]) * (1 << 30)))) for r in counts],
+                                   "lang string, most long")
     order = F.row_number().over(Window.partitionBy("lang").orderBy("spread"))
-    sample = rows.where(chosen).withColumn("place", order).where(F.col("place") <= per_language).select("lang", "text")
+    sample = (rows.join(F.broadcast(limits), "lang").where("spread <= most")
+              .withColumn("place", order).where(F.col("place") <= per_language).select("lang", "text"))
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,15 +151,21 @@ def fit(labelled: DataFrame, per_language: int = 800, languages: int = 50) -> La
                 x = trigram_profile(part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([r.tobytes() for r in x.astype(np.float16)])], ["lang", "profile"])
 
-    families = F.create_map(*[F.lit(x) for lang in counts for x in (lang, FAMILY_OF.get(lang, lang))])
-    # Every text helps to tell families apart (the choice without a name) and languages within its own.
-    duels = F.explode(F.array(F.struct(F.lit("").alias("choice"), F.col("family").alias("label")),
-                              F.struct(F.concat(F.lit("in "), "family").alias("choice"), F.col("lang").alias("label"))))
-    learned = (sample.mapInArrow(profiles, "lang string, profile binary").withColumn("family", families[F.col("lang")])
-               .select(duels.alias("duel"), "profile").select("duel.choice", "duel.label", "profile")
-               .groupBy("choice").applyInArrow(_fit_choice, "choice string, labels array<string>, weights binary"))
-    choices = {r["choice"]: Choice.of(r["labels"], r["weights"]) for r in learned.collect()}
-    return LanguageModel(choices.pop(""), {name.removeprefix("in "): choice for name, choice in choices.items()})
+    members: dict[str, list[str]] = {}
+    for lang in sorted(r["lang"] for r in counts):
+        members.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
+    # Every text helps to tell families apart and languages within its own.
+    families = sorted(members)
+    duels = [(a, b, members[a], members[b]) for a, b in combinations(families, 2)]
+    between = len(duels)
+    duels += [(a, b, [a], [b]) for family in families for a, b in combinations(members[family], 2)]
+    sides = [(lang, k, first) for k, (_, _, one, other) in enumerate(duels) for first, langs in ((True, one), (False, other)) for lang in langs]
+    learned = (sample.mapInArrow(profiles, "lang string, profile binary")
+               .join(F.broadcast(spark.createDataFrame(sides, "lang string, duel int, first boolean")), "lang")
+               .select("duel", "first", "profile").groupBy("duel").applyInArrow(_fit_duel, "duel int, weights binary"))
+    weights = {r["duel"]: r["weights"] for r in learned.collect()} if duels else {}
+    won = [{duels[k][:2]: w for k, w in weights.items() if (k < between) == across} for across in (True, False)]
+    return LanguageModel(Choice.of(families, won[0]), {family: Choice.of(langs, won[1]) for family, langs in members.items()})
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True) -> DataFrame:
