@@ -19,13 +19,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cifload.llm.exact_dedup import text_digest
 from cifload.llm.text_arrays import PUNCTUATION, hash_words, mix, slices
 
+BLOCK_WORDS = 5_000_000
 SPANS = "array<struct<begin: long, end: long>>"
-_FOUND = (f"doc_id long, row long, n_words long, spans {SPANS}, items array<string>, "
+_FOUND = (f"doc_id long, row long, digest string, n_words long, spans {SPANS}, items array<string>, "
           "longest struct<length: long, begin: long, item_id: string>")
 
 
@@ -143,17 +145,23 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["item_id", "n_words", "words"])
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 5_000_000,
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = BLOCK_WORDS,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, n_words, n_hit, n_items, items (sorted ids), spans (hit words, from 0),
     longest match and contaminated. Benchmark items are sent in blocks of about `block_words` words."""
+    return _passages(docs, benchmark, window, block_words, id_column, text_column, F.lit(None).cast("string")).drop("digest")
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, window: int, block_words: int, id_column: str, text_column: str,
+              digest: Column) -> DataFrame:
+    """The rows of find_passages with `digest`, a value worked out from each document."""
     spark = docs.sparkSession
     items = (benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
              .mapInArrow(_item_words, "item_id string, n_words long, words binary").where("n_words > 0"))
     total = items.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     blocks = max(1, -(-total // block_words))
     named = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
-                        F.monotonically_increasing_id().alias("row"))
+                        F.monotonically_increasing_id().alias("row"), digest.alias("digest"))
 
     def search(k: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == k).select("item_id", "words").collect()
@@ -168,21 +176,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
                     else:
                         found = _matches(tests.value, part.column("text"))
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("row"), *(pa.array([f[n] for f in found], kind) for n, kind in _ARROW.items())],
-                        ["doc_id", "row", *_ARROW])
+                        [part.column("doc_id"), part.column("row"), part.column("digest"), *(pa.array([f[n] for f in found], kind) for n, kind in _ARROW.items())],
+                        ["doc_id", "row", "digest", *_ARROW])
 
         return named.mapInArrow(scan, _FOUND)
 
     found = reduce(DataFrame.unionByName, map(search, range(blocks)))
     if blocks > 1:
-        found = found.groupBy("row", "doc_id").agg(
+        found = found.groupBy("row", "doc_id", "digest").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.flatten(F.collect_list("items")).alias("items"), F.max("longest").alias("longest"))
     # Spans of several blocks may overlap: count each word once.
     hit = F.expr("aggregate(sort_array(spans), struct(0L as upto, 0L as hit), (s, x) -> struct(greatest(s.upto, x.end) as upto, "
                  "s.hit + greatest(0L, x.end - greatest(s.upto, x.begin)) as hit), s -> s.hit)")
     items_found = F.array_sort(F.array_distinct("items"))
-    return found.select(F.col("doc_id").alias(id_column), "n_words", hit.alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
+    return found.select(F.col("doc_id").alias(id_column), "digest", "n_words", hit.alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
                         items_found.alias("items"), "spans", "longest", (F.size("spans") > 0).alias("contaminated"))
 
 
@@ -192,6 +200,9 @@ _ARROW = {"n_words": pa.int64(), "spans": pa.list_(pa.struct([("begin", pa.int64
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
-    """The documents in which no benchmark passage occurs, with all their columns."""
-    bad = find_passages(docs, benchmark, window, id_column=id_column, text_column=text_column).where("contaminated")
-    return docs.join(bad.select(id_column).distinct(), id_column, "left_anti")
+    """The documents in which no benchmark passage occurs, with all their columns. Each is judged by its own
+    text, also where ids are null or repeated."""
+    digest = text_digest(F.col(text_column))
+    bad = _passages(docs, benchmark, window, BLOCK_WORDS, id_column, text_column, digest).where("contaminated")
+    bad = bad.select(F.col(id_column).alias("_id"), F.col("digest").alias("_digest")).distinct()
+    return docs.join(bad, F.col(id_column).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")

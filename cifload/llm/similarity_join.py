@@ -19,8 +19,8 @@ falls into families, whose whole sets are compared block by block; a block passe
 its links, so a large group of copies yields links in proportion to its size.
 
 Defined cases: a text with fewer words than a shingle is one shingle of all its words; a text without
-words has no shingles and no links; equal sets count as one until the end; a row without an id joins the group of an equal text, if
-there is one, but links nothing; rows that share an id are compared one by one.
+words has no shingles and no links; equal sets count as one until the end; rows that share an id, or have
+none, are compared one by one, and a group of rows without ids has a null component_id.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifload.llm.components import connected_components
@@ -149,14 +149,14 @@ def _parities(grams: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _signatures(words: int):
-    """Per document: its set's size, the set's own hash and its sketch."""
+    """Per document: its text's hash, its set's size, the set's own hash and its sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
                 grams, starts = shingles(part.column("text"), words)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(starts)), pa.array(_set_hashes(grams, starts)), _parities(grams, starts)],
-                    ["doc_id", "n_shingles", "set_id", "sketch"])
+                    [part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(starts)), pa.array(_set_hashes(grams, starts)), _parities(grams, starts)],
+                    ["doc_id", "text_hash", "n_shingles", "set_id", "sketch"])
 
     return sign
 
@@ -285,14 +285,15 @@ def _near_in_block(similar: int):
 def _whole_sets(words: int):
     """The shingles of each wanted set, from the text of a document that has it."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
                 grams, starts = shingles(part.column("text"), words)
                 found = pa.RecordBatch.from_arrays(
                     [part.column("set_id"), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(grams.view(np.int64)))],
                     ["set_id", "shingles"])
-                # Another text may have the same document id.
-                yield found.filter(pa.array(_set_hashes(grams, starts) == part.column("set_id").to_numpy()))
+                # Repeated rows give a set several times: one of a task is enough.
+                yield found.filter(pa.array([not (s in seen or seen.add(s)) for s in part.column("set_id").to_pylist()], pa.bool_()))
 
     return read
 
@@ -300,6 +301,8 @@ def _whole_sets(words: int):
 def _compare_block(similar: int):
     """Links between the whole sets of a block, as a spanning forest."""
     def compare(table: pa.Table) -> pa.Table:
+        once = np.unique(table.column("set_id").to_numpy(), return_index=True)[1]
+        table = table.take(once) if len(once) < len(table) else table
         ids = table.column("set_id").to_numpy()
         sets = [s.values.to_numpy() for s in table.column("shingles").combine_chunks()]
         size = np.array([len(s) for s in sets])
@@ -342,9 +345,25 @@ def similar_groups(docs: DataFrame, words: int = 5, similar: int = 80, id_column
     """One row per document: its id, n_shingles and component_id, the smallest id reachable over links of
     at least `similar` percent. Keys shared by up to `few` sets give pairs, others blocks of sketches;
     whole sets are compared in blocks of `block`."""
+    return _grouped(docs, words, similar, id_column, text_column, few, block).select(
+        F.col("doc_id").alias(id_column), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def _row_key() -> Column:
+    """What tells a row from others, whether its id is null, repeated or neither; null ids come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+
+
+def _grouped(docs: DataFrame, words: int, similar: int, id_column: str, text_column: str, few: int = 32, block: int = 256) -> DataFrame:
+    """One row per document: doc_id, text_hash, n_shingles and the least row key of its group, null without shingles."""
     spark = docs.sparkSession
-    named = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    signed = staged(named.mapInArrow(_signatures(words), "doc_id long, n_shingles long, set_id long, sketch binary"), "signatures")
+    named = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+                        _text_hash(F.col(text_column)).alias("text_hash"))
+    signed = staged(named.mapInArrow(_signatures(words), "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary"), "signatures")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = named.select("text").mapInArrow(_index_keys(words, similar, signed.count(), parts), "part int, keys binary, sets binary")
     members = staged(packed.repartitionById(parts, F.col("part")).mapInArrow(_shared_keys, "key long, set_id long").distinct(), "shared-keys")
@@ -360,24 +379,32 @@ def similar_groups(docs: DataFrame, words: int = 5, similar: int = 80, id_column
                .groupBy("key", "i", "j").applyInArrow(_near_in_block(similar), "a long, b long"))
     # Similar sets lie in one family; the whole sets of its members decide.
     family = staged(connected_components(near.unionByName(crowded)).select("root", F.col("node").alias("set_id")), "families")
-    holders = staged(signed.select("doc_id", "set_id").join(family, "set_id", "left_semi")
-                     .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "holders")
-    sets = (named.join(_short_list(holders), "doc_id").select("set_id", "text")
+    holders = staged(signed.select("set_id", _row_key().alias("key")).join(family, "set_id", "left_semi")
+                     .groupBy("set_id").agg(F.min("key").alias("key"))
+                     .select("set_id", F.col("key.doc_id").alias("_id"), F.col("key.text_hash").alias("_hash")), "holders")
+    held = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    sets = (named.join(_short_list(holders), held).select("set_id", "text")
             .mapInArrow(_whole_sets(words), "set_id long, shingles array<long>"))
     linked = connected_components(_block_pairs(family, "root", block).join(sets, "set_id")
                                   .groupBy("root", "i", "j").applyInArrow(_compare_block(similar), "a long, b long"))
-    classes = (signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    classes = (signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(_row_key()).alias("first"))
                .join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("set_id", "first", F.coalesce("root", "set_id").alias("root")))
-    least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named_sets = staged(classes.join(least, "root").select("set_id", "component_id"), "components")
-    return (signed.select("doc_id", "n_shingles", "set_id").join(named_sets, "set_id", "left")
-            .select(F.col("doc_id").alias(id_column), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    least = classes.drop("first").join(classes.groupBy("root").agg(F.min("first").alias("first")), "root")
+    named_sets = staged(least.select("set_id", "first"), "components")
+    return signed.select("doc_id", "text_hash", "n_shingles", "set_id").join(named_sets, "set_id", "left").drop("set_id")
 
 
 def drop_similar(docs: DataFrame, words: int = 5, similar: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The document with the smallest id of each group of similar ones, with all its columns."""
-    groups = similar_groups(docs, words, similar, id_column, text_column)
-    lost = staged(groups.where(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(id_column).distinct(), "lost")
-    return docs.join(_short_list(lost), id_column, "left_anti")
+    """The document with the smallest id of each group of similar ones, with all its columns; null ids come
+    last, and of repeated rows with the same id and text one stays."""
+    marks = staged(_grouped(docs, words, similar, id_column, text_column).where("n_shingles > 0")
+                   .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("first").eqNullSafe(_row_key()).alias("kept"))
+                   .groupBy("_id", "_hash", "kept").agg(F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1"), "lost")
+    match = F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (_text_hash(F.col(text_column)) == F.col("_hash"))
+    stay = docs.join(_short_list(marks.where("not kept")), match, "left_anti")
+    repeated = marks.where("kept")
+    if not repeated.isEmpty():
+        once = stay.join(_short_list(repeated), match, "left_semi").dropDuplicates([id_column, text_column])
+        stay = stay.join(_short_list(repeated), match, "left_anti").unionByName(once)
+    return stay
