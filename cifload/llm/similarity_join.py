@@ -5,7 +5,7 @@ smaller set's size. Hashing cuts the universe into segments; H differences canno
 of them, so similar sets agree wholly on some segment. The method has four parts:
 
 - Size bands. All sets of a band use one partition of the universe, made for the band's largest set.
-  A set is indexed in its own band, and in the band below when that can hold smaller partners.
+  A set is indexed in its own band, and in every band below that can hold smaller partners.
 - Segment subsets. A set's shingles inside one segment give one 64-bit key; similar sets share a key.
 - One-deletion neighbourhoods. A double-width segment tolerates one difference: it is indexed as it
   is and with each single shingle left out. `allocate` weighs how many keys that costs against the
@@ -188,11 +188,12 @@ def _index_keys(words: int, similar: int, documents: int, parts: int, together:
                 bands = np.searchsorted(limits, size)
                 for band in np.unique(bands[new]).tolist():
                     docs = np.flatnonzero(new & (bands == band))
-                    lower = docs[size[docs] * similar <= limits[band - 1] * 100] if band else docs[:0]
-                    for place, chosen in ((band, docs), (band - 1, lower)):
-                        if len(chosen):
-                            rows, keys = _index(grams, starts, chosen, place, limits, similar, documents)
-                            held.append((keys, sets[rows]))
+                    for place in range(band, -1, -1):
+                        chosen = docs[size[docs] * similar <= limits[place] * 100]
+                        if not len(chosen):
+                            break
+                        rows, keys = _index(grams, starts, chosen, place, limits, similar, documents)
+                        held.append((keys, sets[rows]))
                 if sum(len(k) for k, _ in held) > together:
                     yield _packed(*map(np.concatenate, zip(*held)), parts)
                     held = []
