@@ -25,12 +25,19 @@ def _prefix(bits: Column | str, depth: Column | int) -> Column:
 def assign_shards(docs: DataFrame, limit: int = 256 << 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, n_bytes, shard (leading hash bits, empty if one shard is enough),
     shard_bytes and shard_docs."""
+    return _dealt(docs, limit, id_column, text_column).withColumnRenamed("id", id_column)
+
+
+def _dealt(docs: DataFrame, limit: int, id_column: str, text_column: str, whole: bool = False) -> DataFrame:
+    """The rows of assign_shards, the id as `id`; if `whole`, with all columns of each document as `document`."""
+    carried = ["document"] if whole else []
+
     def bits(value: Column, width: int) -> Column:
         return F.substring(F.lpad(F.bin(value), 64, "0"), 1, width)
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("n_bytes"),
-                       F.monotonically_increasing_id().alias("row"))
-    rows = staged(rows.select("id", "n_bytes", F.concat(bits(F.xxhash64("id"), 40), bits(F.xxhash64("row"), 60)).alias("bits")), "hashed-documents")
+                       F.monotonically_increasing_id().alias("row"), *([F.struct(*docs.columns).alias("document")] if whole else []))
+    rows = staged(rows.withColumn("bits", F.concat(bits(F.xxhash64("id"), 40), bits(F.xxhash64("row"), 60))).drop("row"), "hashed-documents")
     done, open_rows, known = [], rows, 0
     while known < 100:
         total = open_rows.agg(F.sum("n_bytes")).first()[0]
@@ -51,10 +58,11 @@ def assign_shards(docs: DataFrame, limit: int = 256 << 20, id_column: str = "doc
         open_rows = staged(keyed.join(chosen, "cell", "left_anti").drop("cell"), "unsplit-documents")
         known = depth
     out = reduce(DataFrame.unionByName, done) if done else rows.selectExpr("*", "'' shard", "0L shard_bytes", "0L shard_docs")
-    return out.select(F.col("id").alias(id_column), "n_bytes", "shard", "shard_bytes", "shard_docs")
+    return out.select("id", "n_bytes", "shard", "shard_bytes", "shard_docs", *carried)
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = 256 << 20, id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Write documents with unique ids to `path`, one folder per shard."""
-    shards = assign_shards(docs, limit, id_column, text_column).select(id_column, F.concat(F.lit("s"), "shard").alias("shard"))
-    docs.join(shards, id_column).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write all documents to `path`, one folder per shard; ids may be null or repeated."""
+    dealt = _dealt(docs, limit, id_column, text_column, whole=True)
+    named = dealt.select("document.*", F.concat(F.lit("s"), "shard").alias("shard"))
+    named.repartition("shard").write.partitionBy("shard").parquet(path)
