@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifload.llm import (chat_format, decontamination, exact_dedup, language, link_trust, packing, secret_scan, sharding,
-                         similarity_join, token_files)
+                         similarity_join, token_files, warc)
 from cifload.sinks.store import new_store_root
 
 
@@ -70,3 +70,13 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = new_store_root(spark, "token-files")
     token_files.write_token_ids(_table(spark, folder, "documents"), path)
     return token_files.read_token_ids(spark, path, with_ids=False)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a web archive and read back: its payload's size and digest, and the page that stores it."""
+    path = new_store_root(spark, "web-archive")
+    # Segments of 16 KB, so that long pages span several records.
+    warc.write_archives(_table(spark, folder, "pages"), path, "page_id", "url", "html", segment=16 << 10)
+    found = warc.read_captures(spark, path)
+    return found.select(warc.capture_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        warc.capture_id(F.col("refers_to")).alias("refers_to"))
