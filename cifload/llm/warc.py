@@ -55,16 +55,33 @@ def _stored_captures(rows: DataFrame, revisit_from: int) -> DataFrame:
     return found.withColumn("stored", F.coalesce("common", "rare")).drop("key", "common", "rare")
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, few of them as Python objects at a time."""
+    for at in range(0, batch.num_rows, 64):
+        yield from batch.slice(at, 64).to_pylist()
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema, large: str) -> Iterator[pa.RecordBatch]:
+    """Rows as batches of about 4 MB of the column `large`."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[large] or b"") + 200
+        if size > 4 << 20:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _records(segment: int, chunk: int):
     """Turn captures into the bytes of their records."""
     def record(headers: list[tuple[str, object]], block: bytes) -> bytes:
         lines = [b"WARC/1.1", *(f"{name}: {value}".encode() for name, value in headers if value is not None), b"Content-Length: %d" % len(block)]
         return _LINE.join([*lines, b"", block, b""])  # the writer's line end is the second one after the block
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                c = batch.slice(at, 1).to_pylist()[0]
+            for c in _rows(batch):
                 payload, name = c["payload"], f"<urn:capture:{c['row']}:{'' if c['id'] is None else c['id']}>"
                 uri = None if c["url"] is None else re.sub(r"[\r\n]", "", c["url"])
                 common = [("WARC-Record-ID", name), ("WARC-Date", c["date"]), ("WARC-Target-URI", uri), ("WARC-Payload-Digest", f"sha1:{c['digest']}")]
@@ -86,9 +103,9 @@ def _records(segment: int, chunk: int):
                         out.append(record([("WARC-Type", "continuation"), ("WARC-Record-ID", f"{name[:-1]}:{i}>"), ("WARC-Date", c["date"]),
                                            ("WARC-Target-URI", uri), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Number", i),
                                            ("WARC-Segment-Total-Length", total)], part))
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
+                yield from ({"value": r} for r in out)
 
-    return records
+    return lambda batches: _batches(records(batches), pa.schema([("value", pa.binary())]), "value")
 
 
 def write_archives(captures: DataFrame, path: str, id_column: str = "id", url_column: str = "url", payload_column: str = "payload",
@@ -106,25 +123,25 @@ def write_archives(captures: DataFrame, path: str, id_column: str = "id", url_co
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records from an archive's CRLF-separated lines."""
-    headers: dict[str, str] | None = None
-    block: list[bytes] | None = None
-    left = 0
-    for batch in batches:
-        done = []
-        for line in batch.column("value").to_pylist():
+    def record(headers: dict[str, str], block: bytes) -> dict:
+        number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
+        return {"record_id": headers.get("warc-record-id"), "record_type": headers.get("warc-type"), "uri": headers.get("warc-target-uri"),
+                "refers_to": headers.get("warc-refers-to"), "digest": headers.get("warc-payload-digest"),
+                "origin": headers.get("warc-segment-origin-id"), "segment": number and int(number), "total_bytes": total and int(total), "block": block}
+
+    def records() -> Iterator[dict]:
+        headers: dict[str, str] | None = None
+        block: list[bytes] | None = None
+        left = 0
+        for line in (line for batch in batches for line in batch.column("value").to_pylist()):
             if block is not None:
                 block.append(line)
                 left -= len(line) + 2
-                if left > -2:
-                    continue
-                if left < -2:
+                if left == -2:
+                    yield record(headers, _LINE.join(block))
+                    headers, block = None, None
+                elif left < -2:
                     raise ValueError(f"record {headers.get('warc-record-id')} is longer than it says")
-                refers = headers.get("warc-refers-to")
-                number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
-                done.append({"record_id": headers.get("warc-record-id"), "record_type": headers.get("warc-type"), "uri": headers.get("warc-target-uri"),
-                             "refers_to": refers, "digest": headers.get("warc-payload-digest"), "origin": headers.get("warc-segment-origin-id"),
-                             "segment": number and int(number), "total_bytes": total and int(total), "block": _LINE.join(block)})
-                headers, block = None, None
             elif headers is None:
                 if line.startswith(b"WARC/"):
                     headers = {}
@@ -135,9 +152,10 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 headers[name.strip().lower()] = value.strip()
             else:
                 block, left = [], int(headers["content-length"])
-        yield from pa.Table.from_pylist(done, pa.schema(_RECORD)).to_batches()
-    if headers is not None:
-        raise ValueError(f"the archive ends within record {headers.get('warc-record-id')}")
+        if headers is not None:
+            raise ValueError(f"the archive ends within record {headers.get('warc-record-id')}")
+
+    return _batches(records(), pa.schema(_RECORD), "block")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -168,17 +186,18 @@ def split_message(block: bytes) -> tuple[dict[str, str], bytes]:
 
 def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Unframe the blocks of responses and revisits and verify their payloads."""
-    for batch in batches:
-        for at in range(batch.num_rows):
-            r = batch.slice(at, 1).to_pylist()[0]
-            headers, body = split_message(r["block"])
-            size = len(body)
-            if r["record_type"] == "revisit":
-                size, body = int(headers.get("content-length", 0)), None
-            elif (r["digest"] or "").startswith("sha1:") and base64.b32encode(hashlib.sha1(body).digest()).decode() != r["digest"][5:]:
-                raise ValueError(f"the payload of {r['record_id']} does not fit its digest")
-            yield pa.RecordBatch.from_pylist([{**{k: r[k] for k in ("record_id", "record_type", "uri", "refers_to")}, "payload_bytes": size,
-                                               "payload_digest": r["digest"] and r["digest"].partition(":")[2], "payload": body}], _CAPTURE)
+    def captures() -> Iterator[dict]:
+        for batch in batches:
+            for r in _rows(batch):
+                headers, body = split_message(r.pop("block"))
+                size, digest = len(body), r.pop("digest") or ""
+                if r["record_type"] == "revisit":
+                    size, body = int(headers.get("content-length", 0)), None
+                elif digest.startswith("sha1:") and base64.b32encode(hashlib.sha1(body).digest()).decode() != digest[5:]:
+                    raise ValueError(f"the payload of {r['record_id']} does not fit its digest")
+                yield {**r, "payload_bytes": size, "payload_digest": digest.partition(":")[2] or None, "payload": body}
+
+    return _batches(captures(), _CAPTURE, "payload")
 
 
 _CAPTURE = pa.schema([*[(n, pa.string()) for n in ("record_id", "record_type", "uri", "refers_to")], ("payload_bytes", pa.int64()),
