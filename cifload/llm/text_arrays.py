@@ -1,7 +1,9 @@
 """Vectorised word hashing over Arrow text columns, shared by the operators that compare words.
 
 A text column is handled as one byte array, so that cutting and hashing words costs a few numpy
-passes instead of a Python object per word. Hashes have 64 bits.
+passes instead of a Python object per word. A word's hash is a polynomial in its bytes. Modulo a power of two
+alone some long words of two letters would collide whatever the base, so each hash also takes in the value of
+another polynomial modulo a prime.
 """
 
 from __future__ import annotations
@@ -25,18 +27,22 @@ PUNCTUATION[[*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = True
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_CHECK_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        table = np.full(max(size, 1 << 20), base, dtype=np.uint64)
-        table[0] = 1
-        _powers[base] = table = np.cumprod(table, dtype=np.uint64)
+_PRIME = 2**31 - 1
+_PRIME_BASE = 1_220_703_125
+_PRIME_INVERSE = pow(_PRIME_BASE, -1, _PRIME)
+_PRIME_VALUES = _RANDOM.integers(1, _PRIME, 256, dtype=np.uint64)
+_powers: dict[tuple[int, int], np.ndarray] = {}
+
+
+def _power_table(base: int, size: int, modulus: int = 2**64) -> np.ndarray:
+    """The powers of the base from 0 on, at least `size` of them."""
+    table = _powers.get((base, modulus), np.ones(1, np.uint64))
+    while len(table) < size:
+        more = table * np.uint64(pow(base, len(table), modulus))
+        table = np.concatenate([table, more if modulus == 2**64 else more % np.uint64(modulus)])
+    _powers[base, modulus] = table
     return table
 
 
@@ -70,16 +76,28 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20, rows: int =
         start = stop
 
 
+def _sums(terms: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(terms) + 1, dtype=np.uint64)
+    np.cumsum(terms, out=sums[1:])
+    return sums
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of each span of bytes: modulo 2 to the 64, and modulo a prime of 31 bits."""
+    sums = _sums(_BYTE_VALUES[data] * _power_table(_BASE, len(data))[:len(data)])
+    whole = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
+    prime = np.uint64(_PRIME)
+    # Each term is below 2 to the 31, so the sums over a batch are exact.
+    sums = _sums(_PRIME_VALUES[data] * _power_table(_PRIME_BASE, len(data), _PRIME)[:len(data)] % prime)
+    rest = (sums[ends] - sums[starts]) % prime * _power_table(_PRIME_INVERSE, len(data) + 1, _PRIME)[starts] % prime
+    return whole, rest
+
+
 def hash_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Two independent hashes of each whole text, case included: one of 64 bits and one of 32."""
     data, bounds = text_bytes(texts)
-    powers, back = _power_table(_BASE, len(data))[:len(data)], _power_table(_INVERSE, len(data) + 1)[bounds[:-1]]
-    found = []
-    for values in (_BYTE_VALUES, _CHECK_VALUES):
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(values[data] * powers, out=sums[1:])
-        found.append(mix((sums[bounds[1:]] - sums[bounds[:-1]]) * back))
-    return found[0], found[1].astype(np.uint32)
+    whole, rest = _hash_spans(data, bounds[:-1], bounds[1:])
+    return mix(whole), rest.astype(np.uint32)
 
 
 def hash_words(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +112,5 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.
     opens[edges] = inside[edges + 1]  # a text's first byte never continues the text before it
     closes[edges - 1] = inside[edges]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data))[:len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
-    return mix(hashes), np.searchsorted(starts, bounds)
+    whole, rest = _hash_spans(data, starts, ends)
+    return mix(whole ^ mix(rest)), np.searchsorted(starts, bounds)

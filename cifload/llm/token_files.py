@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cifload.llm import range_coder
+from cifload.llm.staging import staged
 from cifload.llm.text_arrays import slices
 
 _PARTS = [("doc_id", pa.int64()), ("before", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("total", pa.int64())]
@@ -102,7 +103,8 @@ def read_token_ids(spark: SparkSession, path: str, with_ids: bool = True) -> Dat
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = (blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
-    pieces = blocks.mapInArrow(decode, "part long, doc_id long, before long, offset long, length long, total long, ids_crc32 long, ids binary")
+    # Written, so that both kinds of documents below come from one pass of the decoder.
+    pieces = staged(blocks.mapInArrow(decode, "part long, doc_id long, before long, offset long, length long, total long, ids_crc32 long, ids binary"), "decoded-ids")
     # Documents that span blocks are put together again, each from its own pieces.
     joined = F.aggregate(F.sort_array(F.collect_list(F.struct("offset", "ids"))), F.lit(b""), lambda all_ids, p: F.concat(all_ids, p["ids"]))
     keyed = pieces.withColumn("piece", F.when(F.col("length") < F.col("total"), F.col("before")))

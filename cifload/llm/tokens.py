@@ -8,6 +8,7 @@ which that does not hold are encoded whole.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -42,7 +43,7 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """Encodes Arrow text columns; remembers at most `remember` distinct words, by 96 bits of hash each."""
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -170,9 +171,13 @@ def encoder(path: str) -> WordEncoder:
 
 
 def release() -> None:
-    """Forget this worker's encoders and the words they remember, once its work needs no more ids."""
+    """Forget this worker's encoders and the words they remember, once its work needs no more ids, and give
+    the memory back to the system."""
     _READY.clear()
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in GNU's C library
+    if trim:
+        trim(0)
 
 
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
