@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifload.llm.exact_dedup import text_digest
-from cifload.llm.text_arrays import PUNCTUATION, hash_words, mix, slices
+from cifload.llm.text_arrays import PUNCTUATION, freeing, hash_words, mix, slices
 
 BLOCK_WORDS = 5_000_000
 SPANS = "array<struct<begin: long, end: long>>"
@@ -179,7 +179,7 @@ def _passages(docs: DataFrame, benchmark: DataFrame, window: int, block_words: i
                         [part.column("doc_id"), part.column("row"), part.column("digest"), *(pa.array([f[n] for f in found], kind) for n, kind in _ARROW.items())],
                         ["doc_id", "row", "digest", *_ARROW])
 
-        return named.mapInArrow(scan, _FOUND)
+        return named.mapInArrow(freeing(scan), _FOUND)
 
     found = reduce(DataFrame.unionByName, map(search, range(blocks)))
     if blocks > 1:

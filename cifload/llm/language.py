@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cifload.llm.text_arrays import slices, text_bytes
+from cifload.llm.text_arrays import freeing, slices, text_bytes
 
 UNDETERMINED = "und"
 BUCKETS = 4096
@@ -160,7 +160,7 @@ def fit(labelled: DataFrame, per_language: int = 800) -> LanguageModel:
     between = len(duels)
     duels += [(a, b, [a], [b]) for family in families for a, b in combinations(members[family], 2)]
     sides = [(lang, k, first) for k, (_, _, one, other) in enumerate(duels) for first, langs in ((True, one), (False, other)) for lang in langs]
-    learned = (sample.mapInArrow(profiles, "lang string, profile binary")
+    learned = (sample.mapInArrow(freeing(profiles), "lang string, profile binary")
                .join(F.broadcast(spark.createDataFrame(sides, "lang string, duel int, first boolean")), "lang")
                .select("duel", "first", "profile").groupBy("duel").applyInArrow(_fit_duel, "duel int, weights binary"))
     weights = {r["duel"]: r["weights"] for r in learned.collect()} if duels else {}
@@ -181,7 +181,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", k
                 yield pa.RecordBatch.from_pydict(columns)
 
     rest = docs.drop("lang_pred", "score")
-    return rest.mapInArrow(predict, StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    return rest.mapInArrow(freeing(predict), StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from cifload.llm.components import connected_components
 from cifload.llm.staging import staged
-from cifload.llm.text_arrays import WHITE_SPACE, hash_words, mix, slices, text_bytes
+from cifload.llm.text_arrays import WHITE_SPACE, freeing, hash_words, mix, slices, text_bytes
 
 #: Largest set size of the first band and growth from band to band; spare segments per set.
 FIRST_BAND, GROWTH, SLACK = 8, 1.4, 1
@@ -364,10 +364,10 @@ def _grouped(docs: DataFrame, words: int, similar: int, id_column: str, text_col
     spark = docs.sparkSession
     named = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                         _text_hash(F.col(text_column)).alias("text_hash"))
-    signed = staged(named.mapInArrow(_signatures(words), "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary"), "signatures")
+    signed = staged(named.mapInArrow(freeing(_signatures(words)), "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary"), "signatures")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = named.select("text").mapInArrow(_index_keys(words, similar, signed.count(), parts), "part int, keys binary, sets binary")
-    members = staged(packed.repartitionById(parts, F.col("part")).mapInArrow(_shared_keys, "key long, set_id long").distinct(), "shared-keys")
+    packed = named.select("text").mapInArrow(freeing(_index_keys(words, similar, signed.count(), parts)), "part int, keys binary, sets binary")
+    members = staged(packed.repartitionById(parts, F.col("part")).mapInArrow(freeing(_shared_keys), "key long, set_id long").distinct(), "shared-keys")
     sized = members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("sets")), "key")
     small = sized.where(F.col("sets") <= few).select("key", "set_id")
     pairs = (small.withColumnRenamed("set_id", "a").join(small.withColumnRenamed("set_id", "b"), "key")
@@ -375,7 +375,7 @@ def _grouped(docs: DataFrame, words: int, similar: int, id_column: str, text_col
     sketches = staged(signed.where("n_shingles > 0").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"]), "sketches")
     near = (pairs.join(sketches.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n"), F.col("sketch").alias("x")), "a")
             .join(sketches.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("m"), F.col("sketch").alias("y")), "b")
-            .select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("shingles")).mapInArrow(_near_pairs(similar), "a long, b long"))
+            .select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("shingles")).mapInArrow(freeing(_near_pairs(similar)), "a long, b long"))
     crowded = (_block_pairs(sized.where(F.col("sets") > few).select("key", "set_id"), "key", 4 * block).join(sketches, "set_id")
                .groupBy("key", "i", "j").applyInArrow(_near_in_block(similar), "a long, b long"))
     # Similar sets lie in one family; the whole sets of its members decide.
@@ -385,7 +385,7 @@ def _grouped(docs: DataFrame, words: int, similar: int, id_column: str, text_col
                      .select("set_id", F.col("key.doc_id").alias("_id"), F.col("key.text_hash").alias("_hash")), "holders")
     held = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     sets = (named.join(_short_list(holders), held).select("set_id", "text")
-            .mapInArrow(_whole_sets(words), "set_id long, shingles array<long>"))
+            .mapInArrow(freeing(_whole_sets(words)), "set_id long, shingles array<long>"))
     linked = connected_components(_block_pairs(family, "root", block).join(sets, "set_id")
                                   .groupBy("root", "i", "j").applyInArrow(_compare_block(similar), "a long, b long"))
     classes = (signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(_row_key()).alias("first"))

@@ -8,7 +8,8 @@ another polynomial modulo a prime.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,24 @@ def _power_table(base: int, size: int, modulus: int = 2**64) -> np.ndarray:
     return table
 
 
+def free_memory() -> None:
+    """Give this worker's freed memory back to the system: Spark keeps idle workers beside the next stages."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in GNU's C library
+    if trim:
+        trim(0)
+
+
+def freeing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """A function for mapInArrow that frees its worker's memory at its end."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        free_memory()
+
+    return run
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

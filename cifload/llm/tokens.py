@@ -8,7 +8,6 @@ which that does not hold are encoded whole.
 
 from __future__ import annotations
 
-import ctypes
 import json
 import os
 import re
@@ -19,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cifload.llm.text_arrays import hash_texts
+from cifload.llm.text_arrays import free_memory, hash_texts
 
 #: White space next to white space or at the start of a text, kinds other than space and line feed,
 #: and the character that marks the cuts.
@@ -174,10 +173,7 @@ def release() -> None:
     """Forget this worker's encoders and the words they remember, once its work needs no more ids, and give
     the memory back to the system."""
     _READY.clear()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in GNU's C library
-    if trim:
-        trim(0)
+    free_memory()
 
 
 def with_end(ids: np.ndarray, starts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
