@@ -32,6 +32,20 @@ def with_paths(entries: DataFrame, root: str = DEFAULT_ARCHIVE_ROOT) -> DataFram
     return entries if "path" in entries.columns else entries.withColumn("path", shard_path(F.col("experiment_id"), root))
 
 
+def latest_versions(files: DataFrame) -> DataFrame:
+    """Per path the (path, content) of its latest version: the largest (modified, version), null versions first.
+
+    Versions are compared by their times; texts stay in the tasks that read them unless the list of
+    versions is too long to broadcast."""
+    same = ["path", "modified", "version"]
+    last = (files.groupBy(*same).agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy("path").agg(F.max(F.struct("modified", "version", "copies")).alias("last")).select("path", "last.*"))
+    paths, copies = last.agg(F.count(F.lit(1)), F.max("copies")).first()
+    match = [F.col(f"f.{c}").eqNullSafe(F.col(f"l.{c}")) for c in same]
+    found = files.alias("f").join((F.broadcast(last) if paths <= BROADCAST_PATHS else last).alias("l"), match, "left_semi").select("path", "content")
+    return found if (copies or 1) == 1 else found.dropDuplicates(["path"])
+
+
 def listed_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The files (path, content) to read for the wanted paths, without shuffling their content.
 

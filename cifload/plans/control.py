@@ -31,7 +31,7 @@ def limit_worklist(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 def seed_worklist(store: Store, id_lines: DataFrame) -> DataFrame:
     """Overwrite the store's worklist with one forced row per id line; returns (line_no, experiment_id, is_forced)."""
     seeded = wl.from_id_lines(id_lines)
-    store.write_plain(WORKLIST, seeded.select("experiment_id", "is_forced"))
+    store.overwrite(WORKLIST, seeded.select("experiment_id", "is_forced"))
     return seeded
 
 
@@ -44,8 +44,8 @@ def seed_worklist_from_id_file(spark: SparkSession, folder: str) -> DataFrame:
 def replace_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite the worklist with the supplied rows exactly as given (here: the input worklist)."""
     store = Store(spark, new_store_root(spark, "replace_worklist"))
-    store.write_plain(WORKLIST, spark.createDataFrame([], "experiment_id string, is_forced boolean"))
-    return store.write_plain(WORKLIST, tables.worklist(spark, folder).select("experiment_id", "is_forced"))
+    store.overwrite(WORKLIST, spark.createDataFrame([], "experiment_id string, is_forced boolean"))
+    return store.overwrite(WORKLIST, tables.worklist(spark, folder).select("experiment_id", "is_forced"))
 
 
 # ---- change detection ----------------------------------------------------------------------------
@@ -87,10 +87,10 @@ def stage_loaded(spark: SparkSession, folder: str, run_ts: datetime | None = Non
     """Write this run's staging table: one row per entry to load with the run time and its hash."""
     run_ts = run_ts or now_utc()
     store = Store(spark, new_store_root(spark, "stage_loaded"))
-    store.write_plain(STAGING, spark.createDataFrame([], "experiment_id string, run_ts timestamp, hash_sum string"))
+    store.overwrite(STAGING, spark.createDataFrame([], "experiment_id string, run_ts timestamp, hash_sum string"))
     s = _states(spark, folder).cache()
     _require_files(s)
-    return store.write_plain(STAGING, changes.staged_rows(changes.to_load(s), run_ts))
+    return store.overwrite(STAGING, changes.staged_rows(changes.to_load(s), run_ts))
 
 
 def upsert_register(spark: SparkSession, folder: str, run_ts: datetime | None = None) -> DataFrame:
@@ -100,8 +100,7 @@ def upsert_register(spark: SparkSession, folder: str, run_ts: datetime | None =
     seed_register(store, tables.register(spark, folder))
     s = _states(spark, folder).where(F.col("state") != changes.MISSING)
     staged = changes.staged_rows(s, run_ts)
-    touched = store.stage_replacement(REGISTER, staged, staged, f"{store.root}/_runs/upsert/{REGISTER}")
-    store.publish(REGISTER, f"{store.root}/_runs/upsert/{REGISTER}", touched)
+    store.replace(REGISTER, staged, staged)
     return store.read(REGISTER)
 
 

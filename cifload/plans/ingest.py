@@ -4,13 +4,9 @@ The run is set-based: every entry is handled by the same Spark jobs, and the num
 depends on the number of tables, not on the number of entries. Nothing is written before every
 entry to load has been found and validated.
 
-Restartability. A run first stages all its results under `<root>/_runs/<run key>/` and names
-itself in the store's metadata; only then does it overwrite the touched buckets of each bronze table
-and, last, the register. Every run, whatever its time, first finishes a publication that was cut
-short. So an interruption at any point ends in the state of one uninterrupted run, and no run can
-publish a copy older than what a later one wrote. Bronze
-rows get seq_id values above the table's high-water mark, which is advanced before any row is
-published and never goes down.
+Restartability. A run writes its rows beside the present ones and makes them visible in all bronze tables and the
+register by a single commit. A run that stops before it has changed nothing and is simply started again, also
+after a newer run. Bronze rows get seq_id values above the table's high-water mark, which the same commit advances.
 """
 
 from __future__ import annotations
@@ -19,24 +15,34 @@ import time
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cifload.functions.ids import DEFAULT_ARCHIVE_ROOT
 from cifload.operators import changes, extract, parse
-from cifload.sinks.store import Store, shared_folder
+from cifload.sinks.store import Change, Store, shared_folder
 from cifload.spec import Spec
 
 REGISTER = "load_register"
 STAGING = "staging_loaded"
 WORKLIST = "worklist"
 TIMINGS = "run_timings"
-REGISTER_SCHEMA = T.StructType([T.StructField("experiment_id", T.StringType(), True),
-                                T.StructField("run_ts", T.TimestampType(), True),
-                                T.StructField("hash_sum", T.StringType(), True)])
-TIMING_SCHEMA = "run_key string, run_ts timestamp, stage string, seconds double"
+LOG = "load_log"
+
+
+def _columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, True) for name, kind in types.items()])
+
+
+_TEXT = T.StringType()
+REGISTER_SCHEMA = _columns(experiment_id=_TEXT, run_ts=T.TimestampType(), hash_sum=_TEXT)
+TIMING_SCHEMA = _columns(run_key=_TEXT, run_ts=T.TimestampType(), stage=_TEXT, seconds=T.DoubleType())
+WORKLIST_SCHEMA = _columns(experiment_id=_TEXT, is_forced=T.BooleanType())
+#: What became of each entry of a keyed run: loaded, skipped (its version is registered) or quarantined (its
+#: file is broken), with the reason of a load or a quarantine.
+LOG_SCHEMA = _columns(run_key=_TEXT, path=_TEXT, experiment_id=_TEXT, hash_sum=_TEXT, outcome=_TEXT, reason=_TEXT)
+LOADED, SKIPPED, QUARANTINED = "loaded", "skipped", "quarantined"
 
 
 class LoadError(RuntimeError):
@@ -70,57 +76,27 @@ class _Clock:
         self.seconds: dict[str, float] = {}
         self._t = time.perf_counter()
 
-    def store(self, store: Store, key: str, run_ts: datetime) -> None:
-        """Keep the run's timings, one row per stage, for the means reported after it."""
-        store.append_plain(TIMINGS, store.spark.createDataFrame(
-            [(key, run_ts, stage, seconds) for stage, seconds in self.seconds.items()], TIMING_SCHEMA))
-
     def lap(self, stage: str) -> None:
         t = time.perf_counter()
         self.seconds[stage] = self.seconds.get(stage, 0.0) + (t - self._t)
         self._t = t
 
+    def store(self, change: Change, key: str, run_ts: datetime) -> None:
+        """Keep the run's timings, one row per stage, for the means reported after it."""
+        rows = [(key, run_ts, stage, seconds) for stage, seconds in self.seconds.items()]
+        change.append(TIMINGS, change.store.spark.createDataFrame(rows, TIMING_SCHEMA))
+
 
 def evolve_tables(store: Store, spec: Spec) -> dict[str, list[str]]:
     """Create missing tables and append the spec's missing columns; returns the columns added."""
-    added = {}
-    for table in spec.tables:
-        if not store.has_table(table.name):
-            store.create(table.name, table.schema())
-            added[table.name] = [c.name for c in table.columns]
-        else:
-            added[table.name] = store.add_columns(table.name, list(table.schema().fields))
-    store.create(REGISTER, REGISTER_SCHEMA)
-    return added
+    controls = {REGISTER: REGISTER_SCHEMA, STAGING: REGISTER_SCHEMA, TIMINGS: TIMING_SCHEMA, LOG: LOG_SCHEMA}
+    added = store.evolve({t.name: t.schema() for t in spec.tables} | controls)
+    return {t.name: added[t.name] for t in spec.tables}
 
 
-def finish_pending_run(store: Store) -> str | None:
-    """Publish the results of a run that was interrupted after preparing them; returns its key."""
-    key = store.pending_run()
-    if key:
-        _publish(store, f"{store.root}/_runs/{key}")
-    return key
-
-
-def _publish(store: Store, run_dir: str) -> None:
-    touched = store.spark.read.parquet(f"{run_dir}/_prepared").collect()
-    by_table: dict[str, list[int]] = {}
-    for r in touched:
-        by_table.setdefault(r["table_name"], []).append(r["bucket"])
-    for table in [t for t in by_table if t != REGISTER] + [REGISTER]:
-        store.publish(table, f"{run_dir}/{table}", sorted(by_table.get(table, [])))
-    store.end_pending_run()
-    store.refresh_names()
-
-
-def publish_prepared(store: Store, key: str, touched: list[tuple[str, int]], marks: dict[str, int]) -> None:
-    """Publish what was staged under `<root>/_runs/<key>`: from the metadata write on, the next run
-    finishes the publication if this one is cut short."""
-    run_dir = f"{store.root}/_runs/{key}"
-    store.spark.createDataFrame(touched, "table_name string, bucket int").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{run_dir}/_prepared")
-    store.set_high_water_marks(marks, pending=key)
-    _publish(store, run_dir)
+def _result(store: Store, folder: str, run_ts: datetime, seconds: dict[str, float]) -> RunResult:
+    loaded, states, quarantine = (store.spark.read.parquet(f"{folder}/{part}") for part in ("loaded", "considered", "quarantine"))
+    return RunResult(run_ts, loaded, states, quarantine, seconds)
 
 
 def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run_ts: datetime | None = None,
@@ -129,100 +105,89 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     """Load `entries` (experiment_id, is_forced; one row per id) from `files` (path, content).
 
     Raises LoadError naming every entry without a file and, unless `quarantine_broken`, every
-    entry whose file is broken; in that case nothing is written except the emptied staging table.
-    `key` names the run's staging folder (default: from the run time); a run started again with
-    the same key, after an attempt that had prepared its results, returns those.
+    entry whose file is broken; in that case nothing changes.
+    `key` names a run that may be started again after it finished, such as a stream's micro-batch: the
+    last finished run is then not repeated but gives its results again. Keyed runs also log what
+    became of every entry (see LOG_SCHEMA).
     `only_tables` limits the bronze tables written (all spec tables by default); files are validated
     by the whole spec all the same.
     """
     spark = store.spark
     shared_folder(spark)
     run_ts = changes.as_utc(run_ts or now_utc())
-    key = key or run_key(run_ts)
-    run_dir = f"{store.root}/_runs/{key}"
     clock = _Clock()
+    finished = key and store.finished_run(key)
+    if finished:
+        return _result(store, finished, run_ts, {})
 
-    resumed = finish_pending_run(store) == key
     written = spec if only_tables is None else Spec(tuple(t for t in spec.tables if t.name in only_tables))
     evolve_tables(store, written)
-    store.write_plain(STAGING, spark.createDataFrame([], REGISTER_SCHEMA))
+    change = store.begin()
+    folder = change.folder
     clock.lap("evolve_schema")
 
     keep = [c for c in ("experiment_id", "is_forced", "path") if c in entries.columns]
     found = changes.with_versions(entries.select(*keep), files, archive_root)
-    states = changes.register_state(found, store.read(REGISTER))
-    states = states.checkpoint(eager=True)
+    changes.register_state(found, store.read(REGISTER)).write.parquet(f"{folder}/considered")
+    states = spark.read.parquet(f"{folder}/considered")
     # Only failing ids come back to the driver, and only to name them in the error.
     missing = [(r[0], changes.MISSING) for r in
                states.where(F.col("state") == changes.MISSING).select("experiment_id").orderBy("experiment_id").collect()]
     if missing:
         raise LoadError(missing)
     clock.lap("is_present_check")
-    if resumed:
-        # An earlier attempt of this run had prepared everything, and that is published now.
-        clock.store(store, key, run_ts)
-        return RunResult(run_ts, spark.read.parquet(f"{run_dir}/loaded"), states,
-                         spark.read.parquet(f"{run_dir}/quarantine") if quarantine_broken else None, clock.seconds)
-    if changes.to_load(states).limit(1).count() == 0:
-        # Nothing to load: the run ends here, with an empty staging table and an unchanged register.
-        clock.store(store, key, run_ts)
-        empty = spark.createDataFrame([], "experiment_id string, is_forced boolean, hash_sum string, reason string")
-        none = spark.createDataFrame([], "path string, experiment_id string, reason string")
-        return RunResult(run_ts, empty, states, none if quarantine_broken else None, clock.seconds)
-
-    # Texts are parsed where they are read; only their configured tags reach the join.
-    loading = changes.to_load(states).select("experiment_id", "path", "is_forced", "reason")
-    parsed = parse.parse_files(changes.listed_files(files, loading), spec).drop("content").join(loading, "path")
-    parsed.write.mode("overwrite").parquet(f"{run_dir}/parsed")
-    parsed = spark.read.parquet(f"{run_dir}/parsed")
-    clock.lap("dict_read")
-
-    broken = parsed.where(F.col("problem").isNotNull())
-    quarantine = None
-    if quarantine_broken:
-        broken.select("path", "experiment_id", F.col("problem").alias("reason")).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
-        quarantine = spark.read.parquet(f"{run_dir}/quarantine")
-        parsed = parsed.where(F.col("problem").isNull())
+
+    loading = changes.to_load(states).select("experiment_id", "path", "is_forced", "hash_sum", "reason")
+    if loading.isEmpty():
+        parsed = None
+        loading.select("path", "experiment_id", "reason").write.parquet(f"{folder}/quarantine")
+        loaded = loading
     else:
-        bad = [(r[0], r[1]) for r in broken.select("experiment_id", "problem").orderBy("experiment_id").collect()]
-        if bad:
-            raise LoadError(bad)
-    clock.lap("validate")
-
-    spec = written
-    extract.entry_offsets(parsed, spec).write.mode("overwrite").parquet(f"{run_dir}/offsets")
-    offsets = spark.read.parquet(f"{run_dir}/offsets")
-    totals = offsets.agg(*[F.coalesce(F.sum(f"{t}__rows"), F.lit(0)).alias(t) for t in spec.table_names]).first()
-    loaded_ids = parsed.select("experiment_id")
-    touched_rows = []
-    marks = {}
-    touched_by_count: dict[int, list[int]] = {}
-    for table in spec.table_names + [REGISTER]:
-        n = store.buckets(table)
-        if n not in touched_by_count:
-            touched_by_count[n] = store.touched_buckets(table, loaded_ids)
-    for table in spec.table_names:
-        h = store.high_water_mark(table)
-        rows = extract.keyed_rows(parsed, offsets, spec, table, h).drop("row_idx")
-        touched = store.stage_replacement(table, loaded_ids, rows, f"{run_dir}/{table}",
-                                          touched_by_count[store.buckets(table)])
-        touched_rows += [(table, b) for b in touched]
-        marks[table] = h + int(totals[table])
-    clock.lap("adding_rows")
-
-    loaded = parsed.select("experiment_id", "is_forced", "hash_sum", "reason")
+        # Texts are parsed where they are read; only their configured tags reach the join.
+        texts = parse.parse_files(changes.listed_files(files, loading), spec).drop("content", "hash_sum")
+        texts.join(loading, "path").write.parquet(f"{folder}/parsed")
+        parsed = spark.read.parquet(f"{folder}/parsed")
+        clock.lap("dict_read")
+        broken = parsed.where(F.col("problem").isNotNull())
+        if not quarantine_broken:
+            bad = [(r[0], r[1]) for r in broken.select("experiment_id", "problem").orderBy("experiment_id").collect()]
+            if bad:
+                raise LoadError(bad)
+        broken.select("path", "experiment_id", F.col("problem").alias("reason")).write.parquet(f"{folder}/quarantine")
+        parsed = parsed.where(F.col("problem").isNull())
+        loaded = parsed
+        clock.lap("validate")
+    loaded.select("experiment_id", "is_forced", "hash_sum", "reason").write.parquet(f"{folder}/loaded")
+    loaded = spark.read.parquet(f"{folder}/loaded")
+
+    if parsed is not None:
+        extract.entry_offsets(parsed, written).write.parquet(f"{folder}/offsets")
+        offsets = spark.read.parquet(f"{folder}/offsets")
+        totals = offsets.agg(*[F.coalesce(F.sum(f"{t}__rows"), F.lit(0)).alias(t) for t in written.table_names]).first()
+        for table in written.table_names:
+            mark = store.high_water_mark(table)
+            if totals[table]:
+                change.append(table, extract.keyed_rows(parsed, offsets, written, table, mark))
+            change.advance(table, mark + int(totals[table]))
+        clock.lap("adding_rows")
     staged = changes.staged_rows(loaded, run_ts)
-    staged = store.write_plain(STAGING, staged)
-    touched_rows += [(REGISTER, b) for b in store.stage_replacement(
-        REGISTER, staged, staged, f"{run_dir}/{REGISTER}", touched_by_count[store.buckets(REGISTER)])]
-    loaded.write.mode("overwrite").parquet(f"{run_dir}/loaded")
-    clock.lap("insert_updated")
-
-    publish_prepared(store, key, touched_rows, marks)
-    clock.lap("inserting")
-
-    clock.store(store, key, run_ts)
-    return RunResult(run_ts, spark.read.parquet(f"{run_dir}/loaded"), states, quarantine, clock.seconds)
+    change.overwrite(STAGING, staged)
+    if parsed is not None:
+        change.append(REGISTER, staged)
+        clock.lap("insert_updated")
+        change.replace(written.table_names + [REGISTER], loaded)
+        clock.lap("inserting")
+    result = _result(store, folder, run_ts, clock.seconds)
+    if key:
+        outcome = F.when(F.col("broken").isNotNull(), QUARANTINED).when(F.col("taken").isNotNull(), LOADED).otherwise(SKIPPED)
+        change.append(LOG, changes.with_paths(states, archive_root)
+                      .join(loaded.select("experiment_id", F.col("reason").alias("taken")), "experiment_id", "left")
+                      .join(result.quarantine.select("experiment_id", F.col("reason").alias("broken")), "experiment_id", "left")
+                      .select(F.lit(key).alias("run_key"), "path", "experiment_id", "hash_sum", outcome.alias("outcome"),
+                              F.coalesce("broken", "taken").alias("reason")))
+    clock.store(change, key or run_key(run_ts), run_ts)
+    change.commit(key)
+    return result
 
 
 def key_new_rows(store: Store, spec: Spec, parsed: DataFrame, table: str) -> DataFrame:
@@ -231,10 +196,12 @@ def key_new_rows(store: Store, spec: Spec, parsed: DataFrame, table: str) -> Dat
     Returns the keyed rows (seq_id, experiment_id, spec columns, row_idx) in entry then file order.
     """
     offsets = extract.entry_offsets(parsed, spec)
-    h = store.high_water_mark(table)
+    mark = store.high_water_mark(table)
     total = offsets.agg(F.coalesce(F.sum(f"{table}__rows"), F.lit(0))).first()[0]
-    store.set_high_water_mark(table, h + int(total))
-    return extract.keyed_rows(parsed, offsets, spec, table, h)
+    change = store.begin()
+    change.advance(table, mark + int(total))
+    change.commit()
+    return extract.keyed_rows(parsed, offsets, spec, table, mark)
 
 
 def seed_register(store: Store, register: DataFrame) -> None:
@@ -243,16 +210,13 @@ def seed_register(store: Store, register: DataFrame) -> None:
     store.overwrite(REGISTER, register.select("experiment_id", F.col("run_ts").cast("timestamp"), "hash_sum"))
 
 
-def deploy_tables(store: Store, spec: Spec) -> list[str]:
-    """Create the empty tables of a store: the spec's bronze tables, the register, the worklist
-    and the staging table. Existing tables are kept (a fresh start is a fresh store root)."""
+def deploy_tables(store: Store, spec: Spec, reset: bool = False) -> list[str]:
+    """Create the empty tables of a store: the spec's bronze tables, the register, the worklist and the
+    staging table. Existing tables are kept, unless `reset` asks to start again without any."""
+    if reset:
+        store.reset()
     evolve_tables(store, spec)
-    spark = store.spark
-    for name, schema in ((WORKLIST, "experiment_id string, is_forced boolean"), (STAGING, REGISTER_SCHEMA)):
-        try:
-            spark.read.parquet(store.path(name)).limit(0).collect()
-        except AnalysisException:
-            store.write_plain(name, spark.createDataFrame([], schema))
+    store.create(WORKLIST, WORKLIST_SCHEMA)
     return spec.table_names + [REGISTER, WORKLIST, STAGING]
 
 

@@ -68,7 +68,7 @@ def ingest_from_id_file(spark: SparkSession, folder: str, run_ts: datetime | Non
     failing = preflight_ids(spark, folder, id_lines).select("experiment_id", "problem").cache()
     if failing.limit(1).count() > 0:
         return failing
-    entries = wl.normalise(store.read_plain(WORKLIST))
+    entries = wl.normalise(store.read(WORKLIST))
     run_load(store, tables.spec(spark, folder), entries, _files(spark, folder), run_ts)
     return failing
 
@@ -81,7 +81,7 @@ def rebuild_bronze_from_archive(spark: SparkSession, folder: str, run_ts: dateti
     files = _files(spark, folder)
     entries = files.select(id_from_path(F.col("path")).alias("experiment_id"), F.lit(True).alias("is_forced"), "path")
     result = run_load(store, spec, entries, files, run_ts, quarantine_broken=True)
-    return store.write_plain(QUARANTINE, result.quarantine)
+    return store.overwrite(QUARANTINE, result.quarantine)
 
 
 def evolve_report(store: Store, spec: Spec) -> DataFrame:

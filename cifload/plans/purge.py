@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cifload.plans.ingest import REGISTER, finish_pending_run, publish_prepared
+from cifload.plans.ingest import REGISTER
 from cifload.sinks.store import Store
 from cifload.spec import Spec
 
@@ -17,10 +15,8 @@ def purge_unlisted(store: Store, spec: Spec, worklist: DataFrame) -> DataFrame:
     case; an empty worklist removes everything. Rows of listed entries stay as they are.
 
     Returns experiment_id, table_name and rows_removed for each removed entry and bronze table. A purge
-    that is cut short is finished by the next run on the store."""
-    finish_pending_run(store)
-    key = f"purge-{uuid.uuid4().hex[:12]}"
-    run_dir = f"{store.root}/_runs/{key}"
+    that is cut short has removed nothing."""
+    change = store.begin()
     held = [store.read(t).groupBy("experiment_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(t))
             for t in spec.table_names + [REGISTER]]
     counts = held[0]
@@ -29,13 +25,10 @@ def purge_unlisted(store: Store, spec: Spec, worklist: DataFrame) -> DataFrame:
     listed = worklist.select(F.upper("experiment_id").alias("experiment_id")).distinct()
     removed = counts.join(listed, "experiment_id", "left_anti").groupBy("experiment_id").agg(
         *[F.coalesce(F.sum(F.when(F.col("table_name") == t, F.col("rows"))), F.lit(0)).alias(t) for t in spec.table_names])
-    removed.write.parquet(f"{run_dir}/removed")
-    removed = store.spark.read.schema(removed.schema).parquet(f"{run_dir}/removed")
-    touched = []
-    for table in spec.table_names + [REGISTER]:
-        buckets = store.stage_replacement(table, removed, store.read(table).limit(0), f"{run_dir}/{table}")
-        touched += [(table, b) for b in buckets]
-    if touched:
-        publish_prepared(store, key, touched, {})
+    removed.write.parquet(f"{change.folder}/removed")
+    removed = store.spark.read.schema(removed.schema).parquet(f"{change.folder}/removed")
+    if not removed.isEmpty():
+        change.replace([*spec.table_names, REGISTER], removed)
+        change.commit()
     per_table = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(t).alias("rows_removed")) for t in spec.table_names]))
     return removed.select("experiment_id", per_table.alias("r")).select("experiment_id", "r.table_name", "r.rows_removed")

@@ -28,7 +28,7 @@ REPORTED_STAGES = ("is_present_check", "dict_read", "adding_rows", "register_tv"
 def own_stage_means(store: Store) -> DataFrame:
     """Mean seconds per stage of each run on a store, from the timings that the runs themselves kept:
     run_ts, stage, measurements, mean_seconds."""
-    timings = store.read_plain(TIMINGS)
+    timings = store.read(TIMINGS)
     stages = F.explode(F.array(*[F.lit(s) for s in REPORTED_STAGES]))
     grid = timings.select("run_ts").distinct().select("run_ts", stages.alias("stage"))
     means = timings.groupBy("run_ts", "stage").agg(F.count("seconds").alias("measurements"), F.avg("seconds").alias("mean_seconds"))

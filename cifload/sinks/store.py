@@ -1,17 +1,21 @@
-"""Bronze, register and control tables as plain Parquet under one root folder.
+"""Bronze, register and control tables as plain Parquet under one root folder, changed in whole commits.
 
 Layout of a root:
 
-    <root>/<table>/bucket=<k>/part-*.parquet   rows, hash-bucketed by experiment_id
-    <root>/_meta/tables.json                    per table: schema, high-water mark, bucket count
-    <root>/_runs/<run key>/...                 staged results of a load run until it is published
+    <root>/_commits/<number>.json        all tables after that commit; the largest number counts
+    <root>/<table>/run=<run>/*.parquet   the rows that one run wrote
+    <root>/_replaced/run=<run>/*.parquet the entries whose earlier rows that run replaced
 
-Entries are replaced by rewriting only the buckets that hold them (dynamic partition overwrite),
-so a run that touches a few entries rewrites a few buckets, not whole tables. The number of
-buckets is fixed when a table is created; size it so that a bucket is a few hundred MB.
+A run writes its rows beside all others and becomes visible, in every table at once, by one small commit. A run
+that stops before it leaves nothing to undo. Replacing entries rewrites no file of any other entry: reads leave out
+rows whose entry a later run replaced, and `compact` merges runs when they have become many. Nothing here deletes
+files; `unused_runs` lists the folders that no table needs any more.
 
-Schemas only grow: columns are appended, never dropped, renamed, retyped or moved, and files
-written before a column existed read NULL in it.
+Every call reads the present commit, so any number of Store objects can use one root in turn. A change that was begun
+before another one was committed fails with StoreChanged and can simply be started again.
+
+Schemas only grow: columns are appended, never dropped, renamed, retyped or moved, and files written before a column
+existed read NULL in it.
 """
 
 from __future__ import annotations
@@ -20,33 +24,33 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs as pafs
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "bucket"
-PENDING = "pending run"
-DATABASE = "database"
-BUCKETS_CONF = "cifload.store.buckets"
+RUN = "run"
+REPLACED = "_replaced"
+ROWS = "__rows"  # ends the names of the tables under the views in SQL
+ENTRY = "experiment_id"
 
 
 class SchemaConflict(ValueError):
     """An existing column has another type than the spec asks for."""
 
 
+class StoreChanged(RuntimeError):
+    """Another change was committed since this one began; nothing of this one is visible."""
+
+
 def arrow_location(uri: str) -> tuple[pafs.FileSystem, str]:
     """Arrow's file system and path for a location as Spark names it (`s3a://` is Arrow's `s3://`)."""
     return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
-def bucket_of(experiment_id, buckets: int):
-    return F.pmod(F.xxhash64(experiment_id), F.lit(buckets)).cast("int")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: the session's checkpoint directory.
 
@@ -72,234 +76,247 @@ def new_store_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _empty_table(schema: T.StructType, mark: int = 0) -> dict:
+    return {"schema_json": schema.json(), "high_water_mark": mark, "runs": [], "replaced": []}
+
+
+class Change:
+    """Rows written for a commit that is still to come."""
+
+    def __init__(self, store: Store, number: int):
+        self.store, self.number = store, number
+        self.run = f"{number + 1:012d}-{uuid.uuid4().hex[:8]}"
+        self.folder = f"{store.root}/_runs/{self.run}"  # for the run's own intermediate tables
+        self._steps: list[Callable[[dict], None]] = []
+
+    def _table_step(self, name: str, step: Callable[[dict], None]) -> None:
+        self._steps.append(lambda state: step(state["tables"][name]))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.store.write_rows(self.run, name, rows)
+        self._table_step(name, lambda table: table["runs"].append(self.run))
+
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """All rows of the table, which `rows` may be read from."""
+        self.store.write_rows(self.run, name, rows)
+        self._table_step(name, lambda table: table.update(runs=[self.run], replaced=[]))
+
+    def replace(self, names: list[str], entries: DataFrame) -> None:
+        """Drop what the named tables hold of the entries so far; rows written by this change stay."""
+        ids = entries.select(ENTRY).distinct()
+        ids.hint("rebalance").write.parquet(f"{self.store.root}/{REPLACED}/{RUN}={self.run}")
+        for name in names:
+            self._table_step(name, lambda table: table["replaced"].append(self.run))
+
+    def advance(self, name: str, mark: int) -> None:
+        """Set the table's high-water mark, which never goes down."""
+        def step(table: dict) -> None:
+            if table["high_water_mark"] > mark:
+                raise ValueError(f"{name}: the high-water mark never goes down")
+            table["high_water_mark"] = int(mark)
+
+        self._table_step(name, step)
+
+    def commit(self, key: str | None = None) -> None:
+        """Make everything visible at once; `key` names the run for `Store.finished_run`."""
+        def steps(state: dict) -> None:
+            for step in self._steps:
+                step(state)
+            if key:
+                state["finished"] = {"key": key, "folder": self.folder}
+
+        self.store._commit(steps, self.number)
+
+
 class Store:
-    def __init__(self, spark: SparkSession, root: str, default_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Buckets of new tables: the argument, else the session setting, else 16.
-        self.default_buckets = default_buckets or int(spark.conf.get(BUCKETS_CONF, "16"))
-        self._meta: dict | None = None
 
-    # ---- metadata -------------------------------------------------------------------------
-    # Table metadata is one small JSON document, read once per Store and rewritten on change
-    # (at most a few times per run) through the Arrow file-system layer: no Spark job needed.
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _fs(self):
-        filesystem, base = arrow_location(self.root)
-        return filesystem, base.rstrip("/")
-
-    def _load_meta(self) -> dict:
-        if self._meta is None:
-            filesystem, base = self._fs()
-            try:
-                with filesystem.open_input_stream(f"{base}/_meta/tables.json") as f:
-                    self._meta = json.loads(f.read().decode("utf-8"))
-            except FileNotFoundError:
-                self._meta = {}
-        return self._meta
-
-    def _save_meta(self) -> None:
-        filesystem, base = self._fs()
-        filesystem.create_dir(f"{base}/_meta", recursive=True)
-        tmp = f"{base}/_meta/tables.json.{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(tmp) as f:
-            f.write(json.dumps(self._meta, sort_keys=True).encode("utf-8"))
-        filesystem.move(tmp, f"{base}/_meta/tables.json")
-
-    def meta(self, name: str) -> dict | None:
-        return self._load_meta().get(name)
-
-    def _write_meta(self, name: str, schema: T.StructType, mark: int, buckets: int) -> None:
-        self._load_meta()[name] = {"schema_json": schema.json(), "high_water_mark": int(mark), "buckets": int(buckets)}
-        self._save_meta()
-
-    # The run whose prepared results are being published, if any: set and cleared in single
-    # metadata writes, so that an interrupted publication is always found and finished first.
-    def pending_run(self) -> str | None:
-        return self._load_meta().get(PENDING)
-
-    def end_pending_run(self) -> None:
-        self._load_meta().pop(PENDING, None)
-        self._save_meta()
-
-    def set_high_water_marks(self, marks: dict[str, int], pending: str | None = None) -> None:
-        """Advance several tables' marks in one metadata write, with the run that is about to be
-        published; a mark never goes down."""
-        meta = self._load_meta()
-        for name, mark in marks.items():
-            if int(meta[name]["high_water_mark"]) > mark:
-                raise ValueError(f"{name}: the high-water mark never goes down")
-            meta[name]["high_water_mark"] = int(mark)
-        if pending:
-            meta[PENDING] = pending
-        self._save_meta()
-
-    def bucket_dirs(self, path: str) -> set[int]:
-        """Bucket numbers that have a directory under a bucketed folder (a listing, not a job)."""
-        filesystem, base = arrow_location(path)
-        try:
-            infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        except FileNotFoundError:
-            return set()
-        prefix = f"{BUCKET}="
-        return {int(i.base_name[len(prefix):]) for i in infos
-                if i.type == pafs.FileType.Directory and i.base_name.startswith(prefix)}
+    # ---- commits --------------------------------------------------------------------------
+    def _state(self) -> tuple[int, dict]:
+        """The number of the last commit and the tables after it."""
+        filesystem, base = arrow_location(f"{self.root}/_commits")
+        found = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        last = max((i.base_name for i in found if i.base_name.endswith(".json")), default=None)
+        if last is None:
+            return 0, {"tables": {}}
+        with filesystem.open_input_stream(f"{base}/{last}") as f:
+            return int(last.removesuffix(".json")), json.loads(f.read().decode("utf-8"))
+
+    def _commit(self, step: Callable[[dict], None], begun: int | None = None) -> None:
+        """Apply a change to the present state, which must still be commit `begun` if given."""
+        number, state = self._state()
+        if begun is not None and number != begun:
+            raise StoreChanged(f"{self.root} is at commit {number}; this change began at {begun}")
+        step(state)
+        filesystem, base = arrow_location(f"{self.root}/_commits")
+        filesystem.create_dir(base, recursive=True)
+        # Written under another name first, so that a commit is either whole or not there.
+        draft = f"{base}/{uuid.uuid4().hex}.draft"
+        with filesystem.open_output_stream(draft) as f:
+            f.write(json.dumps(state, sort_keys=True).encode("utf-8"))
+        target = f"{base}/{number + 1:012d}.json"
+        if filesystem.get_file_info(target).type != pafs.FileType.NotFound:
+            raise StoreChanged(f"{self.root}: commit {number + 1} was made meanwhile")
+        filesystem.move(draft, target)
+        if "database" in state:
+            self.refresh_names()
+
+    def begin(self) -> Change:
+        return Change(self, self._state()[0])
+
+    def finished_run(self, key: str) -> str | None:
+        """The folder of the run with this key, if it was the last keyed one to be committed."""
+        finished = self._state()[1].get("finished", {})
+        return finished.get("folder") if finished.get("key") == key else None
+
+    # ---- tables ---------------------------------------------------------------------------
+    def _table(self, name: str) -> dict:
+        table = self._state()[1]["tables"].get(name)
+        if table is None:
+            raise KeyError(f"no table {name} in {self.root}")
+        return table
 
     def has_table(self, name: str) -> bool:
-        return self.meta(name) is not None
+        return name in self._state()[1]["tables"]
 
     def schema(self, name: str) -> T.StructType:
-        m = self.meta(name)
-        if m is None:
-            raise KeyError(f"no table {name} in {self.root}")
-        return T.StructType.fromJson(json.loads(m["schema_json"]))
+        return T.StructType.fromJson(json.loads(self._table(name)["schema_json"]))
 
     def high_water_mark(self, name: str) -> int:
-        m = self.meta(name)
-        return 0 if m is None else int(m["high_water_mark"])
-
-    def set_high_water_mark(self, name: str, mark: int) -> None:
-        self.set_high_water_marks({name: mark})
-
-    def create(self, name: str, schema: T.StructType, buckets: int | None = None, mark: int = 0) -> None:
-        """Create an empty bucketed table (no-op if it exists)."""
-        if self.has_table(name):
-            return
-        self._write_meta(name, schema, mark, buckets or self.default_buckets)
-
-    def add_columns(self, name: str, fields: list[T.StructField]) -> list[str]:
-        """Append missing columns (names compared ignoring case); returns the names added."""
-        schema = self.schema(name)
-        current = {f.name.lower(): f for f in schema.fields}
-        added = []
-        for f in fields:
-            have = current.get(f.name.lower())
-            if have is None:
-                schema = schema.add(f.name, f.dataType, True)
-                current[f.name.lower()] = f
-                added.append(f.name)
-            elif have.dataType != f.dataType:
-                raise SchemaConflict(f"{name}.{have.name} is {have.dataType.simpleString()}, "
-                                     f"the spec asks for {f.dataType.simpleString()}")
-        if added:
-            m = self.meta(name)
-            self._write_meta(name, schema, m["high_water_mark"], m["buckets"])
+        return self._table(name)["high_water_mark"] if self.has_table(name) else 0
+
+    def create(self, name: str, schema: T.StructType, mark: int = 0) -> None:
+        """Create an empty table (no-op if it exists)."""
+        if not self.has_table(name):
+            self._commit(lambda state: state["tables"].setdefault(name, _empty_table(schema, mark)))
+
+    def evolve(self, schemas: dict[str, T.StructType]) -> dict[str, list[str]]:
+        """Create missing tables and append missing columns (names compared ignoring case) in one commit;
+        returns the columns added per table."""
+        tables, added = self._state()[1]["tables"], {}
+        for name, wanted in schemas.items():
+            schema = T.StructType.fromJson(json.loads(tables[name]["schema_json"])) if name in tables else T.StructType()
+            current = {f.name.lower(): f for f in schema.fields}
+            added[name] = []
+            for f in wanted.fields:
+                have = current.get(f.name.lower())
+                if have is None:
+                    schema = schema.add(f.name, f.dataType, True)
+                    current[f.name.lower()] = f
+                    added[name].append(f.name)
+                elif have.dataType != f.dataType:
+                    raise SchemaConflict(f"{name}.{have.name} is {have.dataType.simpleString()}, the spec asks for {f.dataType.simpleString()}")
+            tables.setdefault(name, _empty_table(schema))["schema_json"] = schema.json()
+        grown = {name: tables[name] for name in schemas if added[name]}
+        if grown:
+            self._commit(lambda state: [state["tables"].setdefault(n, t).update(schema_json=t["schema_json"]) for n, t in grown.items()])
         return added
 
-    # ---- rows -----------------------------------------------------------------------------
-    def read(self, name: str, with_bucket: bool = False) -> DataFrame:
-        schema = self.schema(name)
-        full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
-        path = self.path(name)
-        try:
-            df = self.spark.read.schema(full).option("basePath", path).parquet(path)
-        except AnalysisException:
-            df = self.spark.createDataFrame([], full)
-        return df if with_bucket else df.drop(BUCKET)
-
-    def buckets(self, name: str) -> int:
-        return int(self.meta(name)["buckets"])
-
-    def touched_buckets(self, name: str, replaced_ids: DataFrame) -> list[int]:
-        """Bucket numbers holding the given ids (at most the table's bucket count)."""
-        n = self.buckets(name)
-        b = replaced_ids.select(bucket_of(F.col("experiment_id"), n).alias(BUCKET)).distinct()
-        return sorted(r[0] for r in b.collect())
-
-    def stage_replacement(self, name: str, replaced_ids: DataFrame, new_rows: DataFrame, staging: str,
-                          touched: list[int] | None = None) -> list[int]:
-        """Write the new content of every bucket touched by `replaced_ids` to `staging`.
-
-        New content = the bucket's rows of other entries, unchanged, plus `new_rows`. Returns the
-        touched bucket numbers (at most the table's bucket count) for `publish`.
-        """
-        n = self.buckets(name)
-        ids = replaced_ids.select("experiment_id").distinct()
-        if touched is None:
-            touched = self.touched_buckets(name, ids)
-        columns = self.schema(name).fieldNames()
-        if touched:
-            new = new_rows.select(*columns).withColumn(BUCKET, bucket_of(F.col("experiment_id"), n))
-            present = self.bucket_dirs(self.path(name)) & set(touched)
-            if present:
-                old = self.read(name, with_bucket=True).where(F.col(BUCKET).isin(sorted(present)))
-                kept = old.join(ids.select("experiment_id"), "experiment_id", "left_anti")
-                result = kept.select(*columns, BUCKET).unionByName(new)
-            else:
-                result = new  # none of the touched buckets holds rows yet
-        else:
-            result = self.spark.createDataFrame([], self.read(name, with_bucket=True).schema)
-        result.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        return touched
-
-    def publish(self, name: str, staging: str, touched: list[int]) -> None:
-        """Overwrite exactly the touched buckets of the table with their staged content."""
-        if not touched:
-            return
-        schema = self.schema(name)
-        full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType(), True)])
-        staged = self.spark.read.schema(full).option("basePath", staging).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BUCKET).parquet(self.path(name)))
-        filled = self.bucket_dirs(staging)
-        existing = self.bucket_dirs(self.path(name))
-        empty = self.spark.createDataFrame([], schema)
-        for b in touched:
-            if b not in filled and b in existing:
-                # The bucket lost all its rows: overwrite it with an empty file.
-                empty.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{BUCKET}={b}")
-
-    def replace(self, name: str, replaced_ids: DataFrame, new_rows: DataFrame, staging: str) -> list[int]:
-        """Replace the rows of `replaced_ids` by `new_rows` (an id without new rows ends with none),
-        rewriting only the touched buckets; other entries' rows stay as they are."""
-        touched = self.stage_replacement(name, replaced_ids, new_rows, staging)
-        self.publish(name, staging, touched)
-        return touched
+    def reset(self) -> None:
+        """Start again without tables. Files stay where they are; names in SQL go with their tables."""
+        named = self._state()[1].get("database")
+        if named:
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{named}` CASCADE")
+        self._commit(lambda state: (state.clear(), state.update(tables={})))
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows (the input must not read this table)."""
-        n = self.buckets(name)
-        columns = self.schema(name).fieldNames()
-        out = rows.select(*columns).withColumn(BUCKET, bucket_of(F.col("experiment_id"), n))
-        out.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(name))
+    # ---- rows -----------------------------------------------------------------------------
+    def _read_runs(self, folder: str, schema: T.StructType, runs: list[str]) -> DataFrame:
+        full = T.StructType([*schema.fields, T.StructField(RUN, T.StringType())])
+        if not runs:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", folder).parquet(*[f"{folder}/{RUN}={r}" for r in runs])
+
+    def read(self, name: str) -> DataFrame:
+        """The table's rows: those of every run, but for entries that a later run replaced."""
+        table = self._table(name)
+        rows = self._read_runs(self.path(name), self.schema(name), table["runs"])
+        later = [r for r in table["replaced"] if table["runs"] and r > table["runs"][0]]
+        if later:
+            ids = self._read_runs(f"{self.root}/{REPLACED}", T.StructType([T.StructField(ENTRY, T.StringType())]), later)
+            last = ids.groupBy(F.col(ENTRY).alias("_entry")).agg(F.max(RUN).alias("_last"))
+            rows = rows.join(last, (F.col(ENTRY) == F.col("_entry")) & (F.col(RUN) < F.col("_last")), "left_anti")
+        return rows.drop(RUN)
+
+    def write_rows(self, run: str, name: str, rows: DataFrame) -> None:
+        """Write a run's rows of one table, in files of the size that adaptive execution aims at."""
+        rows.select(*self.schema(name).fieldNames()).hint("rebalance").write.parquet(f"{self.path(name)}/{RUN}={run}")
+
+    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace all rows of a table, created with the rows' schema if it is new; returns it as read back."""
+        self.create(name, rows.schema)
+        change = self.begin()
+        change.overwrite(name, rows)
+        change.commit()
+        return self.read(name)
+
+    def replace(self, name: str, entries: DataFrame, new_rows: DataFrame) -> None:
+        """Replace the entries' rows by `new_rows`; an entry without new rows ends with none."""
+        change = self.begin()
+        change.append(name, new_rows)
+        change.replace([name], entries)
+        change.commit()
+
+    def compact(self, runs: int = 20) -> list[str]:
+        """Merge the runs of every table that has more than `runs`; returns the tables' names."""
+        change = self.begin()
+        many = [n for n, t in self._state()[1]["tables"].items() if len(set(t["runs"] + t["replaced"])) > runs]
+        for name in many:
+            change.overwrite(name, self.read(name))
+        if many:
+            change.commit()
+        return many
+
+    def unused_runs(self) -> list[str]:
+        """Folders of rows and lists that no table needs: left by stopped runs, or merged or replaced since."""
+        tables = self._state()[1]["tables"]
+        used = {f"{n}/{RUN}={r}" for n, t in tables.items() for r in t["runs"]}
+        used |= {f"{REPLACED}/{RUN}={r}" for t in tables.values() for r in t["replaced"]}
+        filesystem, base = arrow_location(self.root)
+        found = []
+        for folder in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+            for inner in filesystem.get_file_info(pafs.FileSelector(folder.path)) if folder.type == pafs.FileType.Directory else []:
+                name = f"{folder.base_name}/{inner.base_name}"
+                if inner.base_name.startswith(f"{RUN}=") and name not in used:
+                    found.append(f"{self.root}/{name}")
+        return sorted(found)
 
     # ---- names in SQL ----------------------------------------------------------------------
-    def name_tables(self, database: str, plain: tuple[str, ...] = ()) -> None:
-        """Make all tables, and the given control tables, readable in SQL as `database`.`table`.
+    def name_tables(self, database: str) -> None:
+        """Make all tables readable in SQL as `database`.`table`, and keep them up to date after every commit.
 
-        They are external tables over this store's files, declared anew after every load. A table of
-        these names that owns its data is left alone and fails the call."""
-        self._load_meta()[DATABASE] = {"name": database, "plain": list(plain)}
-        self._save_meta()
-        self.refresh_names()
+        Each is a view over the store's files. A table of one of these names fails the call and is left alone."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
+        self._commit(lambda state: state.update(database=database))
 
     def refresh_names(self) -> None:
-        """Show the current columns and rows under the SQL names, if the store has any."""
-        named = self._load_meta().get(DATABASE)
-        if not named:
-            return
-        database, catalog = named["name"], self.spark.catalog
+        """Declare the views anew, as a new session must."""
+        state = self._state()[1]
+        database = state["database"]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
-        schemas = {name: self.schema(name) for name, m in self._load_meta().items() if isinstance(m, dict) and "schema_json" in m}
-        schemas |= {name: self.read_plain(name).schema for name in named["plain"]}
-        for name, schema in schemas.items():
-            table = f"`{database}`.`{name}`"
-            if catalog.tableExists(table):
-                if catalog.getTable(table).tableType != "EXTERNAL":
-                    raise ValueError(f"{table} exists and owns its data")
-                self.spark.sql(f"DROP TABLE {table}")
-            catalog.createTable(table, path=self.path(name), source="parquet", schema=schema, recursiveFileLookup="true")
-
-    # ---- unkeyed control tables (worklist, staging) ----------------------------------------
-    def write_plain(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite an unbucketed control table and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
-
-    def append_plain(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
-
-    def read_plain(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+
+        def rows_of(name: str, folder: str, schema: T.StructType, runs: list[str]) -> str:
+            """An external table over the runs, and the condition that picks the committed ones."""
+            rows = f"`{database}`.`{name}{ROWS}`"
+            if self.spark.catalog.tableExists(rows) and self.spark.catalog.getTable(rows).tableType != "EXTERNAL":
+                raise ValueError(f"{rows} exists and owns its data")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"DROP TABLE IF EXISTS {rows}")
+            self.spark.sql(f"CREATE TABLE {rows} ({columns}, `{RUN}` string) USING parquet PARTITIONED BY (`{RUN}`) LOCATION '{folder}'")
+            for run in runs:
+                self.spark.sql(f"ALTER TABLE {rows} ADD PARTITION (`{RUN}` = '{run}') LOCATION '{folder}/{RUN}={run}'")
+            return rows
+
+        lists = sorted({r for t in state["tables"].values() for r in t["replaced"]})
+        replaced = rows_of("replaced", f"{self.root}/{REPLACED}", T.StructType([T.StructField(ENTRY, T.StringType())]), lists)
+        for name, table in state["tables"].items():
+            schema = self.schema(name)
+            rows = rows_of(name, self.path(name), schema, table["runs"])
+            columns = ", ".join(f"r.`{c}`" for c in schema.fieldNames())
+            later = ", ".join(f"'{r}'" for r in table["replaced"])
+            live = f" WHERE NOT EXISTS (SELECT 1 FROM {replaced} x WHERE x.{ENTRY} = r.{ENTRY} AND x.{RUN} > r.{RUN} AND x.{RUN} IN ({later}))"
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM {rows} r{live if later else ''}")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cifload.plans.ingest import REGISTER, LoadError, run_load
-from cifload.sinks.store import Store
+from cifload.plans.ingest import LOG, REGISTER, LoadError, run_load
+from cifload.sinks.store import Store, StoreChanged
 from cifload.sources import tables
 from cifload.sources import worklist as wl
 from cifload.spec import Spec
@@ -26,6 +28,10 @@ T1, T2, T3 = dt.datetime(2027, 1, 1), dt.datetime(2027, 1, 2), dt.datetime(2027,
 BRONZE = ["bronze_entity", "bronze_pdbx_database_PDB_obs_spr", "bronze_entity_poly_seq", "bronze_chem_comp", "bronze_exptl"]
 
 
+class _Stop(RuntimeError):
+    pass
+
+
 def path(eid: str) -> str:
     low = eid.lower()
     return f"/archive/mmCIF/{low[1:3]}/{low}.cif.gz"
@@ -38,7 +44,7 @@ def spec(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"), default_buckets=4)
+    return Store(spark, str(tmp_path / "store"))
 
 
 def files(spark, docs: dict[str, str]):
@@ -125,31 +131,74 @@ def test_spec_growth_appends_columns(spark, store, spec):
     assert [r["method"] for r in rows] == [None]
 
 
-def test_restart_after_partial_publication(spark, store, spec, tmp_path):
+def _stop_at(store, table):
+    """Make the store's next runs stop when they come to write a table."""
+    write_rows = store.write_rows
+
+    def write(run, name, rows):
+        if name == table:
+            raise _Stop
+        write_rows(run, name, rows)
+
+    store.write_rows = write
+
+
+def test_a_stopped_run_leaves_no_trace(spark, store, spec, tmp_path):
     other = F2.replace("0AB1", "0CD2")
     f = files(spark, {"0AB1": F1, "0CD2": other})
     entries = worklist(spark, [("0AB1", True), ("0CD2", True)])
-    original, done = store.publish, []
-
-    def failing(name, staging, touched):
-        if len(done) == 2:
-            raise RuntimeError("stop")
-        original(name, staging, touched)
-        done.append(name)
-
-    store.publish = failing
-    with pytest.raises(RuntimeError):
-        run_load(store, spec, entries, f, T1)
-    store.publish = original
+    stopped = Store(spark, store.root)
+    _stop_at(stopped, REGISTER)
+    with pytest.raises(_Stop):
+        run_load(stopped, spec, entries, f, T1)
+    assert sum(counts(store).values()) == store.read(REGISTER).count() == 0 and store.unused_runs()
     run_load(store, spec, entries, f, T1)
-    clean = Store(spark, str(tmp_path / "clean"), default_buckets=4)
+    clean = Store(spark, str(tmp_path / "clean"))
     run_load(clean, spec, entries, f, T1)
+    for t in BRONZE + [REGISTER]:
+        assert sorted(map(tuple, store.read(t).collect())) == sorted(map(tuple, clean.read(t).collect())), t
+
+
+def test_stores_on_one_root_take_turns(spark, tmp_path, spec):
+    """Keys are never repeated, columns never lost, and a change that was overtaken fails as a whole."""
+    a, b = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "store"))
+    f = files(spark, {"0AB1": F1, "0CD2": F1.replace("0AB1", "0CD2")})
+    given = set()
+    for store, entry, when in ((a, "0AB1", T1), (b, "0CD2", T2), (a, "0AB1", T3)):
+        run_load(store, spec, worklist(spark, [(entry, True)]), f, when)
+        keys = {r.seq_id for r in b.read("bronze_entity").where(F.col("experiment_id") == entry).collect()}
+        assert len(keys) == 2 and not keys & given
+        given |= keys
+    a.evolve({"bronze_exptl": StructType.fromDDL("added_by_a int")})
+    b.evolve({"bronze_exptl": StructType.fromDDL("added_by_b int")})
+    assert a.schema("bronze_exptl").fieldNames()[-2:] == ["added_by_a", "added_by_b"]
+    late = a.begin()
+    b.replace("bronze_exptl", worklist(spark, [("0AB1", True)]), b.read("bronze_exptl").limit(0))
+    late.overwrite("bronze_exptl", a.read("bronze_exptl"))
+    with pytest.raises(StoreChanged):
+        late.commit()
+    assert [r.experiment_id for r in a.read("bronze_exptl").collect()] == ["0CD2"]
+
+
+def _parts(store, table):
+    return {p: p.stat().st_mtime_ns for p in Path(store.path(table)).rglob("*.parquet")}
+
+
+def test_replacing_entries_rewrites_no_other_file(spark, store, spec):
+    docs = {f"0AB{i}": F1.replace("0AB1", f"0AB{i}") for i in range(6)}
+    run_load(store, spec, worklist(spark, [(e, True) for e in docs]), files(spark, docs), T1)
+    before = {t: _parts(store, t) for t in BRONZE}
+    kept = sorted(store.read("bronze_entity").where("experiment_id != '0AB3'").collect())
+    run_load(store, spec, worklist(spark, [("0AB3", True)]), files(spark, {"0AB3": F2}), T2)
+    run_load(store, spec, worklist(spark, [("0AB4", True)]), files(spark, docs), T3)
     for t in BRONZE:
-        strip = lambda df: sorted(tuple(r) for r in df.drop("seq_id").collect())
-        assert strip(store.read(t)) == strip(clean.read(t)), t
-        ids = [r["seq_id"] for r in store.read(t).collect()]
-        assert len(ids) == len(set(ids))
-    assert sorted(map(tuple, store.read(REGISTER).collect())) == sorted(map(tuple, clean.read(REGISTER).collect()))
+        after = _parts(store, t)
+        assert {p: after.get(p) for p in before[t]} == before[t]
+    assert sorted(r for r in store.read("bronze_entity").collect() if r.experiment_id != "0AB4") == [r for r in kept if r.experiment_id != "0AB4"]
+    rows = {t: sorted(map(tuple, store.read(t).collect())) for t in BRONZE + [REGISTER]}
+    assert set(BRONZE) <= set(store.compact(runs=1))
+    assert {t: sorted(map(tuple, store.read(t).collect())) for t in BRONZE + [REGISTER]} == rows
+    assert store.compact(runs=1) == [] and any("bronze_entity" in p for p in store.unused_runs())
 
 
 def test_seq_ids_follow_entry_then_file_order(spark, store, spec):
@@ -179,14 +228,10 @@ def test_deploy_creates_empty_tables(spark, store, spec):
     assert len(names) == 8
     for t in BRONZE:
         assert store.read(t).count() == 0 and store.read(t).columns[:2] == ["seq_id", "experiment_id"]
-    assert store.read_plain("worklist").count() == 0 and store.read(REGISTER).count() == 0
+    assert store.read("worklist").count() == 0 and store.read(REGISTER).count() == 0
     assert deploy_tables(store, spec) == names
 
 
-class _Stop(RuntimeError):
-    pass
-
-
 def _tiny_load(store, spec, files, ids, when, **more):
     spark = store.spark
     entries = spark.createDataFrame([(i, True) for i in ids], "experiment_id string, is_forced boolean")
@@ -194,44 +239,36 @@ def _tiny_load(store, spec, files, ids, when, **more):
     return run_load(store, spec, entries, texts, when, **more)
 
 
-def test_interrupted_run_never_undoes_a_later_one(spark, tmp_path):
-    """A run stopped while publishing is finished by the next run; retrying it changes nothing more."""
+def test_a_stopped_run_started_again_keeps_what_a_newer_one_wrote(spark, tmp_path):
     spec = tables.spec(spark, data_dir("sf0.001"))
-    files = {i: f"data_{i}\n_exptl.entry_id {i}\n_exptl.method loop_region\n" for i in ("0AAAA1", "0AAAA2")}  # made-up entries
-    files["0AAAA3"] = "data_0AAAA3\nloop_\n_entity.id\n_entity.type\n1\n"  # a loop cut short
-    store = Store(spark, str(tmp_path / "store"), default_buckets=1)
-    publish = store.publish
-
-    def stop(name, staging, touched):
-        if name == REGISTER:
-            raise _Stop
-        publish(name, staging, touched)
-
-    store.publish = stop
+    old = {i: f"data_{i}\n_exptl.entry_id {i}\n_exptl.method loop_region\n" for i in ("0AAAA1", "0AAAA2")}  # made-up entries
+    new = {i: t.replace("region", "newer") for i, t in old.items()}
+    new["0AAAA3"] = old["0AAAA1"].replace("0AAAA1", "0AAAA3")
     first, later = dt.datetime(2027, 1, 1), dt.datetime(2027, 1, 2)
+    store = Store(spark, str(tmp_path / "store"))
+    _stop_at(store, REGISTER)
     with pytest.raises(_Stop):
-        _tiny_load(store, spec, files, ["0AAAA1", "0AAAA3"], first, quarantine_broken=True)
-    again = Store(spark, store.root)
-    _tiny_load(again, spec, files, ["0AAAA2"], later)
-    assert {(r.experiment_id, r.method) for r in again.read("bronze_exptl").collect()} == {("0AAAA1", "loop_region"), ("0AAAA2", "loop_region")}
-    _tiny_load(Store(spark, store.root), spec, files, ["0AAAA1", "0AAAA3"], first, quarantine_broken=True)
-    assert {r.experiment_id for r in again.read(REGISTER).collect()} == {"0AAAA1", "0AAAA2"}
-    assert again.read("bronze_exptl").count() == 2
+        _tiny_load(store, spec, old, ["0AAAA1", "0AAAA2"], first)
+    _tiny_load(Store(spark, store.root), spec, new, list(new), later)
+    _tiny_load(Store(spark, store.root), spec, new, ["0AAAA1", "0AAAA2"], first)
+    rows = Store(spark, store.root).read("bronze_exptl").collect()
+    assert {(r.experiment_id, r.method) for r in rows} == {("0AAAA1", "loop_newer"), ("0AAAA2", "loop_newer"), ("0AAAA3", "loop_region")}
+    assert len({r.seq_id for r in rows}) == len(rows) == 3
 
 
-def test_resumed_run_keeps_its_quarantine_and_time(spark, tmp_path, monkeypatch):
+def test_a_finished_keyed_run_is_not_repeated(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
     try:
         spec = tables.spec(spark, data_dir("sf0.001"))
         files = {"0AAAA1": "data_0AAAA1\n_exptl.method x\n", "0AAAA3": "data_a\ndata_b\n"}  # made-up entries, one broken
-        store = Store(spark, str(tmp_path / "store"), default_buckets=1)
-        store.publish = lambda *a: (_ for _ in ()).throw(_Stop())
-        with pytest.raises(_Stop):
-            _tiny_load(store, spec, files, list(files), dt.datetime(2027, 1, 1), quarantine_broken=True)
-        result = _tiny_load(Store(spark, store.root), spec, files, list(files), dt.datetime(2027, 1, 1), quarantine_broken=True)
-        assert [r.experiment_id for r in result.quarantine.collect()] == ["0AAAA3"]
-        assert [str(r[0]) for r in Store(spark, store.root).read(REGISTER).select(F.col("run_ts").cast("string")).collect()] == ["2027-01-01 00:00:00"]
+        store = Store(spark, str(tmp_path / "store"))
+        for _ in range(2):
+            result = _tiny_load(store, spec, files, list(files), dt.datetime(2027, 1, 1), quarantine_broken=True, key="batch 7")
+            assert [r.experiment_id for r in result.quarantine.collect()] == ["0AAAA3"]
+            assert [r.experiment_id for r in result.loaded.collect()] == ["0AAAA1"]
+            assert store.read(LOG).count() == 2 and store.high_water_mark("bronze_exptl") == 1
+        assert [str(r[0]) for r in store.read(REGISTER).select(F.col("run_ts").cast("string")).collect()] == ["2027-01-01 00:00:00"]
     finally:
         monkeypatch.undo()
         time.tzset()

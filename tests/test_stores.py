@@ -27,7 +27,7 @@ def spec(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"), default_buckets=2)
+    return Store(spark, str(tmp_path / "store"))
 
 
 def put(root, eid: str, raw: bytes) -> None:
