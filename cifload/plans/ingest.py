@@ -12,9 +12,11 @@ after a newer run. Bronze rows get seq_id values above the table's high-water ma
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,7 +69,7 @@ class RunResult:
     run_ts: datetime
     loaded: DataFrame          # experiment_id, is_forced, hash_sum, reason
     considered: DataFrame      # experiment_id, is_forced, state (every entry of the run)
-    quarantine: DataFrame | None
+    quarantine: DataFrame      # path, experiment_id, reason (broken files; empty unless they are set aside)
     seconds: dict[str, float] = field(default_factory=dict)
 
 
@@ -84,7 +86,7 @@ class _Clock:
     def store(self, change: Change, key: str, run_ts: datetime) -> None:
         """Keep the run's timings, one row per stage, for the means reported after it."""
         rows = [(key, run_ts, stage, seconds) for stage, seconds in self.seconds.items()]
-        change.append(TIMINGS, change.store.spark.createDataFrame(rows, TIMING_SCHEMA))
+        change.append(TIMINGS, change.store.spark.createDataFrame(rows, TIMING_SCHEMA).coalesce(1))
 
 
 def evolve_tables(store: Store, spec: Spec) -> dict[str, list[str]]:
@@ -94,11 +96,6 @@ def evolve_tables(store: Store, spec: Spec) -> dict[str, list[str]]:
     return {t.name: added[t.name] for t in spec.tables}
 
 
-def _result(store: Store, folder: str, run_ts: datetime, seconds: dict[str, float]) -> RunResult:
-    loaded, states, quarantine = (store.spark.read.parquet(f"{folder}/{part}") for part in ("loaded", "considered", "quarantine"))
-    return RunResult(run_ts, loaded, states, quarantine, seconds)
-
-
 def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run_ts: datetime | None = None,
              archive_root: str = DEFAULT_ARCHIVE_ROOT, quarantine_broken: bool = False,
              key: str | None = None, only_tables: list[str] | None = None) -> RunResult:
@@ -118,18 +115,16 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
     clock = _Clock()
     finished = key and store.finished_run(key)
     if finished:
-        return _result(store, finished, run_ts, {})
+        return RunResult(run_ts, *(spark.read.parquet(f"{finished}/{part}") for part in ("loaded", "considered", "quarantine")))
 
     written = spec if only_tables is None else Spec(tuple(t for t in spec.tables if t.name in only_tables))
     evolve_tables(store, written)
     change = store.begin()
-    folder = change.folder
     clock.lap("evolve_schema")
 
     keep = [c for c in ("experiment_id", "is_forced", "path") if c in entries.columns]
     found = changes.with_versions(entries.select(*keep), files, archive_root)
-    changes.register_state(found, store.read(REGISTER)).write.parquet(f"{folder}/considered")
-    states = spark.read.parquet(f"{folder}/considered")
+    states = change.keep("considered", changes.register_state(found, store.read(REGISTER)))
     # Only failing ids come back to the driver, and only to name them in the error.
     missing = [(r[0], changes.MISSING) for r in
                states.where(F.col("state") == changes.MISSING).select("experiment_id").orderBy("experiment_id").collect()]
@@ -139,55 +134,57 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
 
     loading = changes.to_load(states).select("experiment_id", "path", "is_forced", "hash_sum", "reason")
     if loading.isEmpty():
-        parsed = None
-        loading.select("path", "experiment_id", "reason").write.parquet(f"{folder}/quarantine")
-        loaded = loading
+        parsed, loaded = None, loading
+        quarantine = change.keep("quarantine", loading.select("path", "experiment_id", "reason"))
     else:
         # Texts are parsed where they are read; only their configured tags reach the join.
         texts = parse.parse_files(changes.listed_files(files, loading), spec).drop("content", "hash_sum")
-        texts.join(loading, "path").write.parquet(f"{folder}/parsed")
-        parsed = spark.read.parquet(f"{folder}/parsed")
+        parsed = change.keep("parsed", texts.join(loading, "path"))
         clock.lap("dict_read")
         broken = parsed.where(F.col("problem").isNotNull())
         if not quarantine_broken:
             bad = [(r[0], r[1]) for r in broken.select("experiment_id", "problem").orderBy("experiment_id").collect()]
             if bad:
                 raise LoadError(bad)
-        broken.select("path", "experiment_id", F.col("problem").alias("reason")).write.parquet(f"{folder}/quarantine")
+        quarantine = change.keep("quarantine", broken.select("path", "experiment_id", F.col("problem").alias("reason")))
         parsed = parsed.where(F.col("problem").isNull())
         loaded = parsed
         clock.lap("validate")
-    loaded.select("experiment_id", "is_forced", "hash_sum", "reason").write.parquet(f"{folder}/loaded")
-    loaded = spark.read.parquet(f"{folder}/loaded")
+    loaded = change.keep("loaded", loaded.select("experiment_id", "is_forced", "hash_sum", "reason"))
 
     if parsed is not None:
-        extract.entry_offsets(parsed, written).write.parquet(f"{folder}/offsets")
-        offsets = spark.read.parquet(f"{folder}/offsets")
+        offsets = change.keep("offsets", extract.entry_offsets(parsed, written))
         totals = offsets.agg(*[F.coalesce(F.sum(f"{t}__rows"), F.lit(0)).alias(t) for t in written.table_names]).first()
-        for table in written.table_names:
+
+        def add_rows(table: str) -> None:
             mark = store.high_water_mark(table)
             if totals[table]:
-                change.append(table, extract.keyed_rows(parsed, offsets, written, table, mark))
+                # Balanced, so that a small table is not written in as many files as the texts take tasks.
+                change.append(table, extract.keyed_rows(parsed, offsets, written, table, mark).hint("rebalance"))
             change.advance(table, mark + int(totals[table]))
+
+        # The tables are written side by side, so that small ones do not wait for each other's last task.
+        with ThreadPoolExecutor(len(written.table_names)) as pool:
+            list(pool.map(inheritable_thread_target(spark)(add_rows), written.table_names))
         clock.lap("adding_rows")
-    staged = changes.staged_rows(loaded, run_ts)
-    change.overwrite(STAGING, staged)
-    if parsed is not None:
+        staged = changes.staged_rows(loaded, run_ts)
+        change.overwrite(STAGING, staged)
         change.append(REGISTER, staged)
         clock.lap("insert_updated")
         change.replace(written.table_names + [REGISTER], loaded)
         clock.lap("inserting")
-    result = _result(store, folder, run_ts, clock.seconds)
+    else:
+        change.clear(STAGING)
     if key:
         outcome = F.when(F.col("broken").isNotNull(), QUARANTINED).when(F.col("taken").isNotNull(), LOADED).otherwise(SKIPPED)
         change.append(LOG, changes.with_paths(states, archive_root)
                       .join(loaded.select("experiment_id", F.col("reason").alias("taken")), "experiment_id", "left")
-                      .join(result.quarantine.select("experiment_id", F.col("reason").alias("broken")), "experiment_id", "left")
+                      .join(quarantine.select("experiment_id", F.col("reason").alias("broken")), "experiment_id", "left")
                       .select(F.lit(key).alias("run_key"), "path", "experiment_id", "hash_sum", outcome.alias("outcome"),
                               F.coalesce("broken", "taken").alias("reason")))
     clock.store(change, key or run_key(run_ts), run_ts)
     change.commit(key)
-    return result
+    return RunResult(run_ts, loaded, states, quarantine, clock.seconds)
 
 
 def key_new_rows(store: Store, spec: Spec, parsed: DataFrame, table: str) -> DataFrame:

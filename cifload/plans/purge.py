@@ -25,8 +25,7 @@ def purge_unlisted(store: Store, spec: Spec, worklist: DataFrame) -> DataFrame:
     listed = worklist.select(F.upper("experiment_id").alias("experiment_id")).distinct()
     removed = counts.join(listed, "experiment_id", "left_anti").groupBy("experiment_id").agg(
         *[F.coalesce(F.sum(F.when(F.col("table_name") == t, F.col("rows"))), F.lit(0)).alias(t) for t in spec.table_names])
-    removed.write.parquet(f"{change.folder}/removed")
-    removed = store.spark.read.schema(removed.schema).parquet(f"{change.folder}/removed")
+    removed = change.keep("removed", removed)
     if not removed.isEmpty():
         change.replace([*spec.table_names, REGISTER], removed)
         change.commit()

@@ -96,6 +96,15 @@ class Change:
         self.store.write_rows(self.run, name, rows)
         self._table_step(name, lambda table: table["runs"].append(self.run))
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write an intermediate table of this run and read it back."""
+        rows.write.parquet(f"{self.folder}/{name}")
+        return self.store.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
+
+    def clear(self, name: str) -> None:
+        """Leave the table without rows."""
+        self._table_step(name, lambda table: table.update(runs=[], replaced=[]))
+
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """All rows of the table, which `rows` may be read from."""
         self.store.write_rows(self.run, name, rows)
@@ -104,7 +113,7 @@ class Change:
     def replace(self, names: list[str], entries: DataFrame) -> None:
         """Drop what the named tables hold of the entries so far; rows written by this change stay."""
         ids = entries.select(ENTRY).distinct()
-        ids.hint("rebalance").write.parquet(f"{self.store.root}/{REPLACED}/{RUN}={self.run}")
+        ids.write.parquet(f"{self.store.root}/{REPLACED}/{RUN}={self.run}")
         for name in names:
             self._table_step(name, lambda table: table["replaced"].append(self.run))
 
@@ -243,8 +252,8 @@ class Store:
         return rows.drop(RUN)
 
     def write_rows(self, run: str, name: str, rows: DataFrame) -> None:
-        """Write a run's rows of one table, in files of the size that adaptive execution aims at."""
-        rows.select(*self.schema(name).fieldNames()).hint("rebalance").write.parquet(f"{self.path(name)}/{RUN}={run}")
+        """Write a run's rows of one table."""
+        rows.select(*self.schema(name).fieldNames()).write.parquet(f"{self.path(name)}/{RUN}={run}")
 
     def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of a table, created with the rows' schema if it is new; returns it as read back."""
@@ -266,7 +275,7 @@ class Store:
         change = self.begin()
         many = [n for n, t in self._state()[1]["tables"].items() if len(set(t["runs"] + t["replaced"])) > runs]
         for name in many:
-            change.overwrite(name, self.read(name))
+            change.overwrite(name, self.read(name).hint("rebalance"))
         if many:
             change.commit()
         return many
