@@ -43,7 +43,7 @@ def _tag_columns(stmt: Column) -> Column:
     return F.transform(_index_range(n), column)
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """Evaluate `value` once and pass it to `body` as a lambda variable (a `let` binding).
 
     The parser is one expression built from such bindings: if the optimizer copies it (into a
@@ -101,8 +101,8 @@ def parse_files(files: DataFrame, spec: Spec) -> DataFrame:
             first_ragged.alias("problem_table"),
             F.when(first_ragged.isNotNull(), F.lit(RAGGED)).when(n_blocks > 1, F.lit(SEVERAL_BLOCKS)).alias("problem"))
 
-    parsed = _let(stmts, lambda st: _let(F.flatten(F.transform(tokenised(st), _tag_columns)), lambda cols: _let(
-        last_declared(cols), lambda values: _let(counts_of(values), lambda counts: result(st, values, counts)))))
+    parsed = let(stmts, lambda st: let(F.flatten(F.transform(tokenised(st), _tag_columns)), lambda cols: let(
+        last_declared(cols), lambda values: let(counts_of(values), lambda counts: result(st, values, counts)))))
     out = files.select(*files.columns, content_hash(F.col("content")).alias("hash_sum"), parsed.alias("_p"))
     return out.select(*files.columns, "hash_sum", "_p.*")
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifload.operators import composition, sequences, supersession
-from cifload.plans.bronze import CHEM_COMP, ENTITY, EXPTL, OBS_SPR, POLY_SEQ, bronze_source
+from cifload.operators.proximity import close_pairs
+from cifload.plans.bronze import CHEM_COMP, ENTITY, EXPTL, OBS_SPR, POLY_SEQ, bronze_atom_site, bronze_source
 from cifload.sources import tables
 
 
@@ -49,6 +50,11 @@ def component_attribute_conflicts(spark: SparkSession, folder: str, source=None)
     return composition.component_attribute_conflicts(bronze_source(spark, folder, source).rows(CHEM_COMP))
 
 
+def atom_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of atoms of one worklist entry that lie closer together than one angstrom."""
+    return close_pairs(bronze_atom_site(spark, folder))
+
+
 def component_dictionary(spark: SparkSession, folder: str, source=None) -> DataFrame:
     """The component rows repeated in every entry, merged into one row per chemical component."""
     return composition.component_dictionary(bronze_source(spark, folder, source).rows(CHEM_COMP))

@@ -24,6 +24,7 @@ OBS_SPR = "bronze_pdbx_database_PDB_obs_spr"
 POLY_SEQ = "bronze_entity_poly_seq"
 CHEM_COMP = "bronze_chem_comp"
 EXPTL = "bronze_exptl"
+ATOM_SITE = "bronze_atom_site"
 
 
 class BronzeView:
@@ -92,9 +93,21 @@ class StoredBronze:
             .select("experiment_id", "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
-def load_all(spark: SparkSession, folder: str, label: str, only_tables: list[str] | None = None) -> Store:
+#: The atom coordinates, most of every file's text: tag behind `_atom_site.` and type.
+ATOM_COLUMNS = {"group_PDB": "STRING", "id": "BIGINT", "type_symbol": "STRING", "label_atom_id": "STRING", "label_comp_id": "STRING",
+                "label_asym_id": "STRING", "label_seq_id": "INT", "Cartn_x": "DOUBLE", "Cartn_y": "DOUBLE", "Cartn_z": "DOUBLE",
+                "occupancy": "DOUBLE", "B_iso_or_equiv": "DOUBLE"}
+
+
+def with_atoms(spec: Spec) -> Spec:
+    """The spec with a further table for the atom coordinates."""
+    rows = [(f"_atom_site.{name}", ATOM_SITE, kind, i) for i, (name, kind) in enumerate(ATOM_COLUMNS.items(), 1)]
+    return Spec(spec.tables + Spec.from_rows(rows, large=(ATOM_SITE,)).tables)
+
+
+def load_all(spark: SparkSession, folder: str, label: str, only_tables: list[str] | None = None, spec: Spec | None = None) -> Store:
     """Load every normalised worklist entry, forced, into a fresh store; returns the store."""
-    spec = tables.spec(spark, folder)
+    spec = spec or tables.spec(spark, folder)
     store = Store(spark, new_store_root(spark, label))
     entries = all_forced(wl.normalise(tables.worklist(spark, folder)))
     files = tables.read(spark, folder, tables.ENTRY_FILES).select("path", "content")
@@ -131,6 +144,12 @@ def bronze_exptl(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, folder, EXPTL)
 
 
+def bronze_atom_site(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per atom of every worklist entry, written to bronze_atom_site."""
+    spec = with_atoms(tables.spec(spark, folder))
+    return load_all(spark, folder, ATOM_SITE, [ATOM_SITE], spec).read(ATOM_SITE)
+
+
 def chem_comp_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The component table in id order (NULL ids first, ties by seq_id), numbered from 1."""
     table = load_all(spark, folder, "chem_comp_by_id", [CHEM_COMP]).read(CHEM_COMP)

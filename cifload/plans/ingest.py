@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cifload.functions.ids import DEFAULT_ARCHIVE_ROOT
-from cifload.operators import changes, extract, parse
+from cifload.operators import changes, extract, loops, parse
 from cifload.sinks.store import Change, Store, shared_folder
 from cifload.spec import Spec
 
@@ -138,8 +138,14 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
         quarantine = change.keep("quarantine", loading.select("path", "experiment_id", "reason"))
     else:
         # Texts are parsed where they are read; only their configured tags reach the join.
-        texts = parse.parse_files(changes.listed_files(files, loading), spec).drop("content", "hash_sum")
+        listed = changes.listed_files(files, loading)
+        texts = parse.parse_files(listed, Spec(tuple(t for t in spec.tables if not t.large))).drop("content", "hash_sum")
         parsed = change.keep("parsed", texts.join(loading, "path"))
+        pieces = {t.name: change.keep(f"pieces-{t.name}", loops.pieces(listed, t)) for t in spec.tables if t.large}
+        if pieces:
+            for name, cut in pieces.items():
+                parsed = loops.with_counts(parsed, cut, spec.table(name))
+            parsed = change.keep("counted", parsed)
         clock.lap("dict_read")
         broken = parsed.where(F.col("problem").isNotNull())
         if not quarantine_broken:
@@ -158,7 +164,10 @@ def run_load(store: Store, spec: Spec, entries: DataFrame, files: DataFrame, run
 
         def add_rows(table: str) -> None:
             mark = store.high_water_mark(table)
-            if totals[table]:
+            if table in pieces:
+                at = parsed.select("path", "experiment_id").join(offsets.select("experiment_id", F.col(f"{table}__offset").alias("offset")), "experiment_id")
+                change.append(table, loops.keyed_rows(pieces[table], at, spec.table(table), mark).hint("rebalance"))
+            elif totals[table]:
                 # Balanced, so that a small table is not written in as many files as the texts take tasks.
                 change.append(table, extract.keyed_rows(parsed, offsets, written, table, mark).hint("rebalance"))
             change.advance(table, mark + int(totals[table]))

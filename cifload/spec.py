@@ -71,6 +71,7 @@ class Column:
 class TableSpec:
     name: str
     columns: tuple[Column, ...]
+    large: bool = False  # its loops are split over several tasks
 
     @property
     def tags(self) -> list[str]:
@@ -100,8 +101,8 @@ class Spec:
         raise KeyError(name)
 
     @staticmethod
-    def from_rows(rows) -> "Spec":
-        """Build from (tag, table_name, type_name, ordinal) records."""
+    def from_rows(rows, large: tuple[str, ...] = ()) -> "Spec":
+        """Build from (tag, table_name, type_name, ordinal) records; `large` names tables with very large loops."""
         by_table: dict[str, list[Column]] = {}
         for r in rows:
             tag, table, type_name, ordinal = r[0], r[1], r[2], int(r[3])
@@ -114,7 +115,7 @@ class Spec:
             names = [c.name for c in cols]
             if len(set(names)) != len(names):
                 raise SpecError(f"table {name}: two tags give the same column")
-            tables.append(TableSpec(name, tuple(cols)))
+            tables.append(TableSpec(name, tuple(cols), name in large))
         return Spec(tuple(tables))
 
     @staticmethod
