@@ -43,7 +43,9 @@ def pieces(files: DataFrame, table: TableSpec, lines: int = 4000) -> DataFrame:
         i.alias("statement"), F.size(s["tags"]).alias("width"), slots(found["tags"], s["tags"], i).alias("slots"),
         F.regexp_extract_all(F.regexp_replace(s["statement"], lexer.LOOP_HEADER + r"|^_\S++", ""), F.lit(_piece_pattern(lines)), 0).alias("texts"))))
     cut = files.select("path", F.inline(values)).select("path", "statement", "width", "slots", F.posexplode("texts").alias("piece", "text"))
-    dealt = cut.where("text != ''").repartition("path", "statement", "piece")
+    # A number of tasks of its own: adaptive execution would join them again, by the size of compressed text.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = cut.where("text != ''").repartition(tasks, "path", "statement", "piece")
     return dealt.withColumn("n_values", lexer.token_count(F.col("text")).cast("long"))
 
 
