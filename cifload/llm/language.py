@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cifload.llm.text_arrays import freeing, slices, text_bytes
+from cifload.llm.text_arrays import free_memory, freeing, slices, text_bytes
 
 UNDETERMINED = "und"
 BUCKETS = 4096
@@ -125,6 +125,8 @@ def _fit_duel(table: pa.Table) -> pa.Table:
     x = np.frombuffer(text_bytes(table.column("profile").combine_chunks())[0], np.float16).reshape(-1, BUCKETS)
     sign = np.where(table.column("first").to_numpy(), 1, -1).astype(np.float32)
     weights = support_vector_machine(x.astype(np.float32), sign)
+    del x
+    free_memory()
     return pa.table({"duel": table.column("duel").slice(0, 1), "weights": pa.array([weights.tobytes()], pa.binary())})
 
 
