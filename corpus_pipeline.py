@@ -13,8 +13,19 @@ from cifload.llm import decontamination, exact_dedup, language, packing, similar
 from cifload.llm.staging import staged
 
 
+#: Text that travels to a Python task at once. Long documents fill Spark's usual 64 MB, which Spark, Arrow and the
+#: task then hold several times over in each core.
+BATCH_BYTES = str(8 << 20)
+
+
+def _lean(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches; stages are planned only when their result is written, so it stays set."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold language, labelled or not; texts that are null or hold no letters go."""
+    _lean(spark)
     model = language.fit(docs.where(~language.held_out(F.col("doc_id"))).select("text", "lang"))
     found = language.identify(docs, model)
     return found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)).select(docs.columns)
@@ -27,16 +38,19 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group linked by at least 80 percent common five-word shingles."""
+    _lean(spark)
     return similarity_join.drop_similar(docs, words=5, similar=80).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
+    _lean(spark)
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sequences of 4096 token ids, with the documents they come from."""
+    _lean(spark)
     return packing.pack(docs)
 
 
