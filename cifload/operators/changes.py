@@ -100,9 +100,3 @@ def staged_rows(loaded: DataFrame, run_ts) -> DataFrame:
     return out.select("experiment_id", "run_ts",
                       F.when(F.col("hash_sum").isNull(), F.raise_error(F.lit("staging row with NULL hash_sum")))
                       .otherwise(F.col("hash_sum")).alias("hash_sum"))
-
-
-def merge_register(register: DataFrame, staged: DataFrame) -> DataFrame:
-    """Register after the merge: rows of ids not staged, unchanged, plus every staged row."""
-    keep = register.join(staged.select("experiment_id").distinct(), "experiment_id", "left_anti")
-    return keep.select("experiment_id", "run_ts", "hash_sum").unionByName(staged.select("experiment_id", "run_ts", "hash_sum"))
