@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifload.llm.exact_dedup import text_digest
+from cifload.llm.staging import free_names
 from cifload.llm.text_arrays import PUNCTUATION, freeing, hash_words, mix, slices
 
 BLOCK_WORDS = 5_000_000
@@ -204,5 +205,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
     text, also where ids are null or repeated."""
     digest = text_digest(F.col(text_column))
     bad = _passages(docs, benchmark, window, BLOCK_WORDS, id_column, text_column, digest).where("contaminated")
-    bad = bad.select(F.col(id_column).alias("_id"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(bad, F.col(id_column).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
+    bad_id, bad_digest = free_names(docs, "bad_id", "bad_digest")
+    bad = bad.select(F.col(id_column).alias(bad_id), F.col("digest").alias(bad_digest)).distinct()
+    return docs.join(bad, F.col(id_column).eqNullSafe(F.col(bad_id)) & (digest == F.col(bad_digest)), "left_anti")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cifload.llm.staging import staged
+from cifload.llm.staging import free_names, staged
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,12 +52,13 @@ def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """The documents that stay, with all their columns."""
     marks = staged(mark_duplicates(docs, id_column, text_column), "duplicate-marks").where("not kept")
     same_id = F.col(id_column).eqNullSafe(F.col("keep_id"))
-    lost = marks.where(~same_id).select(F.col(id_column).alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
-    repeated = marks.where(same_id).select(F.col(id_column).alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
-    keyed = docs.withColumn("_text_digest", text_digest(F.col(text_column)))
-    match = F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_text_digest") == F.col("_digest"))
+    own, marked_id, marked = free_names(docs, "text_digest", "marked_id", "marked_digest")
+    lost = marks.where(~same_id).select(F.col(id_column).alias(marked_id), F.col("text_sha256").alias(marked)).distinct()
+    repeated = marks.where(same_id).select(F.col(id_column).alias(marked_id), F.col("text_sha256").alias(marked)).distinct()
+    keyed = docs.withColumn(own, text_digest(F.col(text_column)))
+    match = F.col(id_column).eqNullSafe(F.col(marked_id)) & (F.col(own) == F.col(marked))
     stay = keyed.join(lost, match, "left_anti")
     if not repeated.isEmpty():
-        once = stay.join(repeated, match, "left_semi").dropDuplicates([id_column, "_text_digest"])
+        once = stay.join(repeated, match, "left_semi").dropDuplicates([id_column, own])
         stay = stay.join(repeated, match, "left_anti").unionByName(once)
-    return stay.drop("_text_digest")
+    return stay.drop(own)

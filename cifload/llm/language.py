@@ -170,20 +170,22 @@ def fit(labelled: DataFrame, per_language: int = 800) -> LanguageModel:
     return LanguageModel(Choice.of(families, won[0]), {family: Choice.of(langs, won[1]) for family, langs in members.items()})
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to each document; other columns stay, the text if `keep_text`."""
+def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True,
+             label_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
+    """Add the language and its score (0 to 1) to each document, in place of columns of these names; other columns
+    stay, the text if `keep_text`."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = StructType([f for f in docs.schema if f.name not in ("lang_pred", "score") and (keep_text or f.name != text_column)])
+    kept = StructType([f for f in docs.schema if f.name.lower() not in (label_column.lower(), score_column.lower()) and (keep_text or f.name != text_column)])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text_column, rows=256):
                 names, scores = shared.value.predict(part.column(text_column))
-                columns = {n: part.column(n) for n in kept.names} | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)}
+                columns = {n: part.column(n) for n in kept.names} | {label_column: pa.array(names, pa.string()), score_column: pa.array(scores)}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    rest = docs.drop("lang_pred", "score")
-    return rest.mapInArrow(freeing(predict), StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    rest = docs.drop(label_column, score_column)
+    return rest.mapInArrow(freeing(predict), StructType([*kept, StructField(label_column, StringType()), StructField(score_column, DoubleType())]))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -3,7 +3,9 @@
 Hosts whose pages the rules allow are trusted seeds, hosts whose pages they block are distrusted ones.
 Trust flows along links (personalised PageRank from the trusted seeds); distrust flows against them, as a
 host that links to blocked ones is suspect. Links come from the pages' anchors; a host and the domain it
-belongs to also vouch for each other. A host is blocked if its distrust exceeds its trust.
+belongs to also vouch for each other. A host is blocked if its distrust clearly exceeds its trust. Each seed
+weighs the same however many there are, and the spread goes on until every host's scores have settled, so hosts
+that no links connect never change each other's verdicts.
 
 Defined cases: a null url, or one without `://`, has an empty host and path; hosts that neither trust nor
 distrust reaches are allowed; repeated pages count as often as they come, but only once per link.
@@ -34,6 +36,10 @@ RULES = (UrlRule("org", "/", "allow"), UrlRule("example.org", "/es/", "block"),
          UrlRule("com", "/fr/", "allow"), UrlRule("com", "/de/", "block"))
 
 
+#: Distrust must exceed trust by this factor, wider than what an unfinished spread or a sum's order can change.
+CLEARLY = 1.001
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -59,24 +65,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     return anchors.unionByName(both).distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20, close: float = 1e-3) -> DataFrame:
-    """(host, trust, distrust) from seeds (host, trust, distrust), each adding up to one. Stops when the
-    scores move by less than `close` in total."""
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, close: float = 1e-4, steps: int = 6) -> DataFrame:
+    """(host, trust, distrust) from seeds (host, trust, distrust). Ends when no host is newly reached and each
+    host's scores moved by less than `close` of themselves in the last `steps` steps, which run as one job."""
     ways = links.select(F.lit("trust").alias("way"), F.col("source").alias("host"), F.col("target").alias("to")).unionByName(
         links.select(F.lit("distrust").alias("way"), F.col("target").alias("host"), F.col("source").alias("to")))
     degree = ways.groupBy("way", "host").agg(F.count(F.lit(1)).alias("degree"))
     ways = staged(ways.join(degree, ["way", "host"]), "links")
     start = staged(seeds.unpivot("host", ["trust", "distrust"], "way", "score").where("score > 0").select("way", "host", "score"), "seeds")
     scores = start
-    for _ in range(rounds):
-        passed = scores.join(ways, ["way", "host"]).select("way", F.col("to").alias("host"), (damping * F.col("score") / F.col("degree")).alias("score"))
-        following = staged(passed.unionByName(start.withColumn("score", (1 - damping) * F.col("score")))
-                           .groupBy("way", "host").agg(F.sum("score").alias("score")), "scores")
-        change = (following.unionByName(scores.withColumn("score", -F.col("score"))).groupBy("way", "host")
-                  .agg(F.abs(F.sum("score")).alias("d")).agg(F.sum("d")).first()[0])
+    moving = True
+    while moving:
+        following = scores
+        for _ in range(steps):
+            passed = following.join(ways, ["way", "host"]).select("way", F.col("to").alias("host"), (damping * F.col("score") / F.col("degree")).alias("score"))
+            following = (passed.unionByName(start.withColumn("score", (1 - damping) * F.col("score")))
+                         .groupBy("way", "host").agg(F.sum("score").alias("score")))
+        following = staged(following, "scores")
+        before = scores.withColumnRenamed("score", "before")
+        moved = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))) > close * F.col("score")
+        moving = not following.join(before, ["way", "host"], "left").where(moved).isEmpty()
         scores = following
-        if (change or 0) < close:
-            break
     by = {way: F.sum(F.when(F.col("way") == way, F.col("score")).otherwise(0.0)).alias(way) for way in ("trust", "distrust")}
     return scores.groupBy("host").agg(*by.values())
 
@@ -93,9 +102,7 @@ def judge_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFra
     judged = staged(split.select("page_id", "host", "path", rule.alias("rule"), ruled.alias("ruled")), "ruled-pages")
     counts = judged.where("host != ''").groupBy("host").agg(F.count_if(F.col("ruled") == "allow").alias("allow"),
                                                             F.count_if(F.col("ruled") == "block").alias("block"), F.count(F.lit(1)).alias("pages"))
-    shares = counts.select("host", (F.col("allow") / F.col("pages")).alias("trust"), (F.col("block") / F.col("pages")).alias("distrust"))
-    total = shares.agg(F.sum("trust").alias("t"), F.sum("distrust").alias("d")).first()
-    seeds = shares.select("host", (F.col("trust") / (total["t"] or 1.0)).alias("trust"), (F.col("distrust") / (total["d"] or 1.0)).alias("distrust"))
+    seeds = counts.select("host", (F.col("allow") / F.col("pages")).alias("trust"), (F.col("block") / F.col("pages")).alias("distrust"))
     scores = spread(staged(host_links(split), "host-links"), seeds)
-    spread_verdict = F.when(F.coalesce("distrust", F.lit(0.0)) > F.coalesce("trust", F.lit(0.0)), "block").otherwise("allow")
+    spread_verdict = F.when(F.coalesce("distrust", F.lit(0.0)) > CLEARLY * F.coalesce("trust", F.lit(0.0)), "block").otherwise("allow")
     return judged.join(scores, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("ruled", spread_verdict).alias("verdict"), "trust", "distrust")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cifload.llm.staging import staged
+from cifload.llm.staging import free_names, staged
 
 
 def _prefix(bits: Column | str, depth: Column | int) -> Column:
@@ -62,7 +62,9 @@ def _dealt(docs: DataFrame, limit: int, id_column: str, text_column: str, whole:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = 256 << 20, id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Write all documents to `path`, one folder per shard; ids may be null or repeated."""
+    """Write all documents to `path`, one folder per shard; ids may be null or repeated. The folders are named by
+    the column `shard`, with underscores behind it if the documents have such a column."""
     dealt = _dealt(docs, limit, id_column, text_column, whole=True)
-    named = dealt.select("document.*", F.concat(F.lit("s"), "shard").alias("shard"))
-    named.repartition("shard").write.partitionBy("shard").parquet(path)
+    folder = free_names(docs, "shard")[0]
+    named = dealt.select("document.*", F.concat(F.lit("s"), "shard").alias(folder))
+    named.repartition(folder).write.partitionBy(folder).parquet(path)

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifload.llm.components import connected_components
-from cifload.llm.staging import staged
+from cifload.llm.staging import free_names, staged
 from cifload.llm.text_arrays import WHITE_SPACE, freeing, hash_words, mix, slices, text_bytes
 
 #: Largest set size of the first band and growth from band to band; spare segments per set.
@@ -399,12 +399,13 @@ def _grouped(docs: DataFrame, words: int, similar: int, id_column: str, text_col
 def drop_similar(docs: DataFrame, words: int = 5, similar: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The document with the smallest id of each group of similar ones, with all its columns; null ids come
     last, and of repeated rows with the same id and text one stays."""
+    marked_id, marked_hash = free_names(docs, "marked_id", "marked_hash")
     marks = staged(_grouped(docs, words, similar, id_column, text_column).where("n_shingles > 0")
-                   .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("first").eqNullSafe(_row_key()).alias("kept"))
-                   .groupBy("_id", "_hash", "kept").agg(F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1"), "lost")
-    match = F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (_text_hash(F.col(text_column)) == F.col("_hash"))
-    stay = docs.join(_short_list(marks.where("not kept")), match, "left_anti")
-    repeated = marks.where("kept")
+                   .select(F.col("doc_id").alias(marked_id), F.col("text_hash").alias(marked_hash), F.col("first").eqNullSafe(_row_key()).alias("kept"))
+                   .groupBy(marked_id, marked_hash, "kept").agg(F.count(F.lit(1)).alias("rows")).where("not kept or rows > 1"), "lost")
+    match = F.col(id_column).cast("long").eqNullSafe(F.col(marked_id)) & (_text_hash(F.col(text_column)) == F.col(marked_hash))
+    stay = docs.join(_short_list(marks.where("not kept").select(marked_id, marked_hash)), match, "left_anti")
+    repeated = marks.where("kept").select(marked_id, marked_hash)
     if not repeated.isEmpty():
         once = stay.join(_short_list(repeated), match, "left_semi").dropDuplicates([id_column, text_column])
         stay = stay.join(_short_list(repeated), match, "left_anti").unionByName(once)

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, which survive the loss of executors."""
+"""Intermediate tables in the cluster's shared folder, which survive the loss of executors, and their column names."""
 
 from __future__ import annotations
 
@@ -12,3 +12,15 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_store_root(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_names(df: DataFrame, *wanted: str) -> list[str]:
+    """The wanted column names, each with as many underscores behind it as make it differ from the table's own
+    columns, whose names Spark compares without case."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
