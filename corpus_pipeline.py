@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifload.llm import decontamination, exact_dedup, language, packing, similarity_join
-from cifload.llm.staging import staged
+from cifload.llm.staging import free_names, staged
 
 
 #: Text that travels to a Python task at once. Long documents fill Spark's usual 64 MB, which Spark, Arrow and the
@@ -27,8 +27,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Documents that hold language, labelled or not; texts that are null or hold no letters go."""
     _lean(spark)
     model = language.fit(docs.where(~language.held_out(F.col("doc_id"))).select("text", "lang"))
-    found = language.identify(docs, model)
-    return found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)).select(docs.columns)
+    label, score = free_names(docs, "lang_pred", "score")
+    found = language.identify(docs, model, label_column=label, score_column=score)
+    return found.where(~F.col(label).eqNullSafe(language.UNDETERMINED)).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
