@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cifload.operators import changes, parse
-from cifload.plans.ingest import REGISTER, LoadError, RunResult, run_load
+from cifload.plans.ingest import REGISTER, LoadError, RunResult, evolve_tables, run_load
 from cifload.sinks.store import Store, new_store_root
-from cifload.sources import archive, tables
+from cifload.sources import archive, manifest, tables
 from cifload.sources import worklist as wl
 from cifload.spec import Spec
 
@@ -34,6 +34,19 @@ def load_archive(store: Store, spec: Spec, entries: DataFrame, root: str, run_ts
     return run_load(store, spec, entries, texts, run_ts)
 
 
+def load_rescanned(store: Store, spec: Spec, entries: DataFrame, root: str, run_ts: datetime | None = None) -> RunResult:
+    """Load `entries` as `load_archive` does, but find their versions by the store's manifest of the archive: files
+    that were not written since the last rescan are opened only if their entry is to be loaded.
+
+    The result covers the entries to load; the others are as registered."""
+    evolve_tables(store, spec)
+    versions = manifest.rescan(store, root).select("path", "hash_sum")
+    states = changes.register_state(changes.with_paths(entries).join(versions, "path", "left"), store.read(REGISTER))
+    # Entries whose file is missing or unreadable go along, as the load names them in its error.
+    due = states.where((F.col("state") != changes.UNCHANGED) | F.col("is_forced"))
+    return load_archive(store, spec, due.select("experiment_id", "is_forced"), root, run_ts)
+
+
 def rows_held(store: Store, spec: Spec, entries: DataFrame) -> DataFrame:
     """How many rows each registered entry of `entries` holds in each bronze table, with its version:
     experiment_id, table_name, hash_sum, row_count."""

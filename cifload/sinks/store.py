@@ -46,9 +46,14 @@ class StoreChanged(RuntimeError):
     """Another change was committed since this one began; nothing of this one is visible."""
 
 
+def arrow_uri(uri: str) -> str:
+    """A location as Arrow names it: Spark's `s3a://` is Arrow's `s3://`."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def arrow_location(uri: str) -> tuple[pafs.FileSystem, str]:
-    """Arrow's file system and path for a location as Spark names it (`s3a://` is Arrow's `s3://`)."""
-    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+    """Arrow's file system and path for a location as Spark names it."""
+    return pafs.FileSystem.from_uri(arrow_uri(uri))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cifload.functions.ids import relative_shard_path
+from cifload.sinks.store import arrow_uri
 
 SCAN_SCHEMA = "experiment_id string, path string, compressed_bytes bigint, found boolean"
-READ_SCHEMA = "experiment_id string, content string, n_bytes bigint, problem string"
+TEXT_SCHEMA = "content string, n_bytes bigint, problem string"
 
 
 class ArchiveError(RuntimeError):
@@ -37,6 +38,8 @@ def _listed(entries: DataFrame) -> DataFrame:
 
 def scan(entries: DataFrame, root: str) -> DataFrame:
     """Per entry: its path relative to the root, the compressed size and whether the file exists."""
+    root = arrow_uri(root)
+
     def stat(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pandas as pd
         from pyarrow import fs
@@ -53,6 +56,14 @@ def scan(entries: DataFrame, root: str) -> DataFrame:
 
 def read(entries: DataFrame, root: str) -> DataFrame:
     """Per entry: the decompressed UTF-8 text, its byte length, and a problem if it cannot be read."""
+    return texts(_listed(entries), root, "experiment_id")
+
+
+def texts(files: DataFrame, root: str, key: str) -> DataFrame:
+    """The text of each file, given by its `path` relative to the root: `key`, a text column of the files, content,
+    n_bytes and problem."""
+    root = arrow_uri(root)
+
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import gzip
         import pandas as pd
@@ -60,7 +71,7 @@ def read(entries: DataFrame, root: str) -> DataFrame:
         filesystem, base = fs.FileSystem.from_uri(root)
         base = base.rstrip("/")
         for b in batches:
-            for eid, rel in zip(b["experiment_id"], b["path"]):
+            for name, rel in zip(b[key], b["path"]):
                 text, size, problem = None, None, None
                 try:
                     with filesystem.open_input_stream(f"{base}/{rel}", compression=None) as f:
@@ -72,9 +83,9 @@ def read(entries: DataFrame, root: str) -> DataFrame:
                     problem = "unreadable_file"
                 except UnicodeDecodeError:
                     problem = "not_utf8"
-                yield pd.DataFrame({"experiment_id": [eid], "content": [text], "n_bytes": [size],
+                yield pd.DataFrame({key: [name], "content": [text], "n_bytes": [size],
                                     "problem": [problem]})
-    return _listed(entries).mapInPandas(load, READ_SCHEMA)
+    return files.mapInPandas(load, f"`{key}` string, {TEXT_SCHEMA}")
 
 
 def require_all(rows: DataFrame, ok_column: str, problem: Column | None = None) -> None:
@@ -101,8 +112,7 @@ def land(entries: DataFrame, root: str, landing: str) -> DataFrame:
     """Decompress the listed entries' files into a Parquet landing table (experiment_id, content,
     n_bytes) and return it as read back; fails naming every missing or undecodable file."""
     spark = entries.sparkSession
-    texts = read(entries.select("experiment_id"), root)
-    texts.write.mode("overwrite").parquet(landing)
+    read(entries.select("experiment_id"), root).write.mode("overwrite").parquet(landing)
     landed = spark.read.parquet(landing)
     require_all(landed.withColumn("ok", F.col("problem").isNull()), "ok", F.col("problem"))
     return landed.select("experiment_id", "content", "n_bytes")
