@@ -25,8 +25,13 @@ from pyspark.sql import functions as F
 from cifload.llm.exact_dedup import text_digest
 from cifload.llm.staging import free_names
 from cifload.llm.text_arrays import PUNCTUATION, freeing, hash_words, mix, slices
+from cifload.llm.word_runs import WordRuns
 
 BLOCK_WORDS = 5_000_000
+#: Places in a text and in the items that are compared at once.
+PAIRS = 1_000_000
+#: Stands for the word before a window where there is none in the text, or one that no item holds.
+_STRANGE = (1 << 32) - 1
 SPANS = "array<struct<begin: long, end: long>>"
 _FOUND = (f"doc_id long, row long, digest string, n_words long, spans {SPANS}, items array<string>, "
           "longest struct<length: long, begin: long, item_id: string>")
@@ -41,21 +46,24 @@ class TestSuffixes:
         self.vocabulary = np.unique(np.concatenate(words))
         self.first = _bitmap(self.vocabulary)
         self.pairs = _bitmap(np.concatenate([_pair(w) for w in words]))
-        places: dict[int, list] = {}
-        at = 0  # items lie one after another with a gap, so that matches never run into the next one
-        for i, w in enumerate(words):
-            length = min(window, len(w))
-            places.setdefault(length, []).append((i, at, w))
-            at += len(w) + window
+        sizes = np.array([len(w) for w in words])
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        whole = np.concatenate(words)
+        self.runs = WordRuns(whole, bounds)
+        rank = np.searchsorted(self.vocabulary, whole)
         self.by_length = {}
-        for length, found in places.items():
-            rank = [np.searchsorted(self.vocabulary, w) for _, _, w in found]
-            keys = np.concatenate([_keys(r, np.arange(len(r) - length + 1), length) for r in rank])
-            item = np.concatenate([np.full(len(r) - length + 1, i) for r, (i, _, _) in zip(rank, found)])
-            place = np.concatenate([p + np.arange(len(r) - length + 1) for r, (_, p, _) in zip(rank, found)])
-            order = np.argsort(keys, kind="stable")
-            unique, start = np.unique(keys[order], return_index=True)
-            self.by_length[length] = unique, np.append(start, len(order)), item[order], place[order]
+        for length in np.unique(np.minimum(sizes, window)).tolist():
+            chosen = np.flatnonzero(np.minimum(sizes, window) == length)
+            many = sizes[chosen] - length + 1
+            item = np.repeat(chosen, many)
+            place = np.arange(many.sum()) + np.repeat(bounds[chosen] - np.cumsum(many) + many, many)
+            unique, key = np.unique(_keys(rank, place, length), return_inverse=True)
+            # Places of one window are ordered by the word before them, 0 at an item's start.
+            before = np.where(place > bounds[item], rank[place - 1] + 1, 0)
+            lead = key.astype(np.int64) << 32 | before
+            order = np.argsort(lead, kind="stable")
+            start = np.searchsorted(key[order], np.arange(len(unique) + 1))
+            self.by_length[length] = unique, start, item[order], place[order], lead[order]
 
 
 def _bitmap(hashes: np.ndarray) -> np.ndarray:
@@ -77,19 +85,22 @@ def _keys(rank: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _look_up(tests: TestSuffixes, words: np.ndarray, bounds: np.ndarray):
-    """Occurrences of all windows in a shard: (start, length, item, place in the items) arrays."""
+    """Where windows occur in a shard: for each window length the places and the windows' numbers."""
     known = tests.first[words >> np.uint64(42)]
     follows = np.zeros(len(words), dtype=bool)
     follows[:-1] = tests.pairs[_pair(words) >> np.uint64(42)]
     follows[bounds[1:][bounds[1:] > 0] - 1] = False  # a text's last word has no follower
     breaks = np.flatnonzero(~follows)
     run = breaks[np.searchsorted(breaks, np.arange(len(words)))] - np.arange(len(words)) if len(words) else follows
-    out = []
-    for length, (keys, start, item, place) in tests.by_length.items():
+    out = {}
+    for length, (keys, *_) in tests.by_length.items():
         suffixes = np.flatnonzero(known & (run >= length - 1))
         if not len(suffixes):
             continue
-        near = np.unique((suffixes[:, None] + np.arange(length)).ravel())
+        used = np.zeros(len(words), dtype=bool)
+        for k in range(length):
+            used[suffixes + k] = True
+        near = np.flatnonzero(used)
         rank = np.searchsorted(tests.vocabulary, words[near]).clip(max=len(tests.vocabulary) - 1)
         real = tests.vocabulary[rank] == words[near]
         keyed = _keys(np.where(real, rank, len(tests.vocabulary)), np.searchsorted(near, suffixes), length)
@@ -100,40 +111,77 @@ def _look_up(tests: TestSuffixes, words: np.ndarray, bounds: np.ndarray):
         many = high[hit] - low[hit]
         which = np.repeat(hit, many)
         at = suffixes[np.repeat(low[hit] - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())]
-        copies = start[which + 1] - start[which]
-        source = np.repeat(start[which] - np.concatenate([[0], np.cumsum(copies)[:-1]]), copies) + np.arange(copies.sum())
-        out.append((np.repeat(at, copies), np.full(len(source), length), item[source], place[source]))
-    return [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
+        out[length] = at, which
+    return out
+
+
+def _expand(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges start to stop, one range after another."""
+    many = stop - start
+    return np.arange(many.sum()) + np.repeat(start - np.cumsum(many) + many, many)
+
+
+def _longest(tests: TestSuffixes, found: dict, words: np.ndarray, bounds: np.ndarray) -> dict[int, tuple[int, int, int]]:
+    """Per text the longest match: (length, minus its place, item). A match is measured once, from its first word: a
+    place in an item with the same word before it as in the text belongs to a match that began earlier."""
+    runs, best = WordRuns(words, bounds), {}
+    for length, (at, key) in found.items():
+        _, start, item, place, lead = tests.by_length[length]
+        before = words[at - 1]
+        rank = np.searchsorted(tests.vocabulary, before).clip(max=len(tests.vocabulary) - 1)
+        first = np.isin(at, bounds)
+        before = np.where(~first & (tests.vocabulary[rank] == before), rank + 1, _STRANGE)
+        same = key.astype(np.int64) << 32 | before
+        # The places before and behind those with the same word.
+        starts = np.concatenate([start[key], np.searchsorted(lead, same, "right")])
+        stops = np.concatenate([np.searchsorted(lead, same, "left"), start[key + 1]])
+        ats = np.concatenate([at, at])
+        filled = stops > starts
+        starts, stops, ats = starts[filled], stops[filled], ats[filled]
+        if not len(ats):
+            continue
+        # Blocks of about PAIRS comparisons, however often a window occurs.
+        block = np.cumsum(stops - starts) // PAIRS
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(block)]])
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            pairs = _expand(starts[i:j], stops[i:j])
+            here = np.repeat(ats[i:j], stops[i:j] - starts[i:j])
+            total = runs.common(here, tests.runs, place[pairs], length)
+            doc = np.searchsorted(bounds, here, side="right") - 1
+            order = np.lexsort((-here, total, doc))
+            last = order[np.flatnonzero(np.diff(doc[order], append=-1))]
+            for d, *match in zip(doc[last].tolist(), total[last].tolist(), (-here[last]).tolist(), item[pairs[last]].tolist()):
+                best[d] = max(best.get(d, (0, 0, 0)), tuple(match))
+    return best
 
 
 def _matches(tests: TestSuffixes, texts: pa.Array) -> list[dict]:
     """For each text: its words, the spans of hit words, the items found and the longest match."""
     words, bounds = hash_words(texts, PUNCTUATION)
     out = [{"n_words": int(n), "spans": [], "items": [], "longest": None} for n in np.diff(bounds)]
-    at, length, item, place = _look_up(tests, words, bounds)
-    if not len(at):
+    found = _look_up(tests, words, bounds)
+    if not any(len(at) for at, _ in found.values()):
         return out
-    doc = np.searchsorted(bounds, at, side="right") - 1
     edge = np.zeros(len(words) + 1, dtype=np.int64)
-    np.add.at(edge, at, 1)
-    np.add.at(edge, at + length, -1)
+    for length, (at, _) in found.items():
+        edge[at] += 1  # a window length occurs at a place once at most
+        edge[at + length] -= 1
     hit = np.cumsum(edge[:-1]) > 0
     owner = np.repeat(np.arange(len(out)), np.diff(bounds))
     opens = np.flatnonzero(hit & ~(np.concatenate([[False], hit[:-1]]) & (np.concatenate([[-1], owner[:-1]]) == owner)))
     closes = np.flatnonzero(hit & ~(np.concatenate([hit[1:], [False]]) & (np.concatenate([owner[1:], [-1]]) == owner))) + 1
     for a, b in zip(opens.tolist(), closes.tolist()):
         out[owner[a]]["spans"].append({"begin": a - int(bounds[owner[a]]), "end": b - int(bounds[owner[a]])})
-    for d, i in np.unique(np.stack([doc, item], axis=1), axis=0).tolist():
-        out[d]["items"].append(tests.names[i])
-    # Windows that follow each other both in the text and in the item form one longer match.
-    order = np.lexsort((at, at - place))
-    at, doc, item, length, shift = at[order], doc[order], item[order], length[order], (at - place)[order]
-    fresh = np.concatenate([[True], (shift[1:] != shift[:-1]) | (at[1:] != at[:-1] + 1) | (doc[1:] != doc[:-1])])
-    first = np.flatnonzero(fresh)
-    total = np.diff(np.append(first, len(at))) - 1 + length[first]
-    for k in np.lexsort((-at[first], total)).tolist():
-        j = first[k]
-        out[doc[j]]["longest"] = {"length": int(total[k]), "begin": int(at[j] - bounds[doc[j]]), "item_id": tests.names[item[j]]}
+    items: dict[int, list[np.ndarray]] = {}
+    for length, (at, key) in found.items():
+        _, start, item, *_ = tests.by_length[length]
+        doc = np.searchsorted(bounds, at, side="right") - 1
+        for d, k in np.unique(np.stack([doc, key], axis=1), axis=0).tolist():
+            items.setdefault(d, []).append(item[start[k]:start[k + 1]])
+    for d, several in items.items():
+        out[d]["items"] = tests.names[np.unique(np.concatenate(several))].tolist()
+    for d, (length, at, item) in _longest(tests, found, words, bounds).items():
+        out[d]["longest"] = {"length": length, "begin": -at - int(bounds[d]), "item_id": tests.names[item]}
     return out
 
 
