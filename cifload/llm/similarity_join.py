@@ -10,8 +10,9 @@ of them, so similar sets agree wholly on some segment. The method has four parts
 - One-deletion neighbourhoods. A double-width segment tolerates one difference: it is indexed as it
   is and with each single shingle left out. `allocate` weighs how many keys that costs against the
   chance that small segments of unrelated sets agree.
-- Slack. One more segment than needed is used, so similar sets share two segments (votes). A set with
-  at most one nearly empty segment can then leave that one out, and only the rare others index theirs.
+- Spare segments. There are more segments than differences, and a set leaves out as many of its emptiest as
+  the spare ones allow. Segments with no or one shingle say little: unrelated sets agree on them, ever
+  more as documents are added. All sets rank segments alike, so the best one that two similar sets share stays.
 
 Keys shared by few sets give candidate pairs, keys shared by many give blocks of sets. Sketches of about a
 bit a shingle rule out most of them: they bound the difference from below, so no link is lost. What is left
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,8 @@ from cifload.llm.components import connected_components
 from cifload.llm.staging import free_names, staged
 from cifload.llm.text_arrays import WHITE_SPACE, freeing, hash_words, mix, slices, text_bytes
 
-#: Largest set size of the first band and growth from band to band; spare segments per set.
-FIRST_BAND, GROWTH, SLACK = 8, 1.4, 1
-#: A segment with at most this many shingles says little about a set.
-NEARLY_EMPTY = 1
+#: Largest set size of the first band and growth from band to band.
+FIRST_BAND, GROWTH = 8, 1.4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,9 +80,23 @@ def band_limits(largest: int) -> list[int]:
     return limits
 
 
+@cache
+def segment_votes(largest: int, similar: int) -> tuple[int, bool]:
+    """Into how many parts a band cuts the universe, and whether its sets can then leave out their empty segments. If
+    twice the possible differences allow it, they can leave out those with one shingle, too."""
+    differences = largest * (100 - similar) // similar
+    for votes in range(differences + 2, 2 * differences + 3):
+        mean = largest / votes
+        empty, spare = votes * math.exp(-mean), votes - differences - 1
+        if spare >= empty * (1 + mean):
+            break
+    return votes, spare >= empty
+
+
 def allocate(smallest: int, votes: int, documents: int) -> int:
-    """How many double-width segments a band gets: the number with the least expected cost, counted in
-    keys per set. Two unrelated sets agree on a segment mostly when both have hardly any shingles there."""
+    """How many double-width segments a band gets: the number with the least expected cost, counted in keys per set.
+    Two unrelated sets agree on a segment mostly when both have hardly any shingles there; `documents` counts
+    those that index such segments."""
     def small(mean: float) -> float:
         return math.exp(-mean) * (1 + mean + mean * mean / 2)
 
@@ -91,20 +105,21 @@ def allocate(smallest: int, votes: int, documents: int) -> int:
         single = votes - 2 * wide
         return single + wide * (1 + 2 * mean) + 1e-5 * documents * (single * small(mean) + wide * small(2 * mean))
 
-    return min((0, votes // 2), key=cost)
+    return min((0, votes // 2), key=cost) if documents else 0
 
 
 def _index(grams: np.ndarray, starts: np.ndarray, docs: np.ndarray, band: int, limits: list[int], similar: int,
            documents: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the given documents in one band: (document, key) arrays."""
-    none = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    differences = limits[band] * (100 - similar) // similar
-    if differences == 0 or not len(docs):
-        return none  # only equal sets are similar
-    votes = differences + 1 + SLACK
-    wide = allocate(limits[band - 1] + 1 if band else 1, votes, documents)
-    segments = votes - wide
     size = starts[docs + 1] - starts[docs]
+    # Similar sets differ in no more shingles than this, whichever of them is looked at.
+    differences = np.minimum(size, limits[band]) * (100 - similar) // similar
+    docs, size, differences = (x[differences > 0] for x in (docs, size, differences))
+    if not len(docs):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)  # only equal sets are similar
+    votes, spared = segment_votes(limits[band], similar)
+    wide = allocate(limits[band - 1] + 1 if band else 1, votes, 0 if spared else documents)
+    segments = votes - wide
     at = np.repeat(starts[docs] - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
     own, x = np.repeat(np.arange(len(docs)), size), grams[at]
     vote = (((x >> np.uint64(32)) * np.uint64(votes)) >> np.uint64(32)).astype(np.int64)
@@ -112,21 +127,24 @@ def _index(grams: np.ndarray, starts: np.ndarray, docs: np.ndarray, band: int, l
     cell = own * segments + segment  # ascending, as shingles are sorted by hash
     value = mix(x * _ODD)
     first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-    sums, filled = np.add.reduceat(value, first), cell[first]
-    held = np.diff(np.concatenate([first, [len(cell)]]))
-    total, count = np.zeros(len(docs) * segments, np.uint64), np.zeros(len(docs) * segments, np.int64)
-    total[filled], count[filled] = sums, held
-    place = np.arange(len(total)) % segments
-    salt = mix(_constant(band * 1_000_003 + 1) + place.astype(np.uint64))
-    weak = (count <= NEARLY_EMPTY) & (place >= wide)
-    many = np.add.reduceat(weak.astype(np.int64), np.arange(0, len(weak), segments)) > SLACK
-    keep = ~weak | np.repeat(many, segments)
-    rows, keys = np.flatnonzero(keep) // segments, mix(total[keep] + salt[keep])
+    total, count = np.zeros(len(docs) * segments, np.uint64), np.zeros(len(docs) * segments, np.uint64)
+    total[cell[first]] = np.add.reduceat(value, first)
+    count[cell[first]] = np.diff(np.concatenate([first, [len(cell)]]))
+    salt = mix(_constant(band * 1_000_003 + 1) + np.arange(segments, dtype=np.uint64))
+    total = total.reshape(-1, segments) + salt
+    found = mix(total)
+    # Of the single segments at least votes - differences agree if no double one does, so as many but one can go:
+    # those with the fewest shingles, ranked by what they hold, which is the same for all sets that agree.
+    rank = np.minimum(count, np.uint64(255)).reshape(-1, segments) << np.uint64(56) | found >> np.uint64(8)
+    rank[:, :wide] = np.iinfo(np.uint64).max
+    stay = wide + np.maximum(differences + 1 - 2 * wide, 0)
+    least = np.sort(rank, axis=1)[np.arange(len(docs)), segments - stay]
+    rows, places = np.nonzero(rank >= least[:, None])
+    keys = found[rows, places]
     if wide:
         double = segment < wide
-        left = cell[double]
         rows = np.concatenate([rows, own[double]])
-        keys = np.concatenate([keys, mix(total[left] - value[double] + salt[left])])
+        keys = np.concatenate([keys, mix(total.ravel()[cell[double]] - value[double])])
     return docs[rows], keys
 
 
