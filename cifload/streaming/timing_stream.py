@@ -1,6 +1,7 @@
 """Timing reports kept up to date while the timing log streams in.
 
-The log is read with the Parquet file source, one file per trigger, and every sink writes through
+The log is read with the Parquet file source, all files that have arrived at once, up to a limit: each micro-batch
+passes over the state kept so far, which many small ones would do again and again. Every sink writes through
 `foreachBatch` into tables keyed by the micro-batch id, so a micro-batch that is run again after a
 failure rewrites its own output instead of adding to it. Progress and state live under the
 checkpoint location, so a restart neither loses nor double-counts rows.
@@ -21,9 +22,9 @@ from cifload.sources import tables
 TIMING_COLUMNS = ("timing_id", "run_id", "stage", "experiment_id", "table_name", "seconds", "started_at", "logged_at")
 
 
-def timing_stream(spark: SparkSession, source_dir: str, schema, file_glob: str = "*.parquet") -> DataFrame:
-    """The timing log as a stream: Parquet files of `source_dir` matching `file_glob`, one per trigger."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("pathGlobFilter", file_glob)
+def timing_stream(spark: SparkSession, source_dir: str, schema, file_glob: str = "*.parquet", files_per_trigger: int = 1000) -> DataFrame:
+    """The timing log as a stream: Parquet files of `source_dir` matching `file_glob`."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir).select(*TIMING_COLUMNS)
 
 
