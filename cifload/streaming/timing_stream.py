@@ -75,7 +75,8 @@ def flag_late(batch: DataFrame, seen: DataFrame | None, carried_max, tolerance:
     """
     first = batch.dropDuplicates(["timing_id"])
     if seen is not None:
-        first = first.join(seen, "timing_id", "left_anti")
+        # Joined by shuffle: all ids seen so far would otherwise pass through the driver in every micro-batch.
+        first = first.join(seen.hint("shuffle_hash"), "timing_id", "left_anti")
     ordered = prefix_max(first, [F.col("logged_at"), F.col("timing_id")], "started_at", "_before")
     before = F.col("_before") if carried_max is None else F.greatest(F.col("_before"), F.lit(carried_max))
     mark = before - F.make_interval(secs=F.lit(tolerance.total_seconds()))
