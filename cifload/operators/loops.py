@@ -73,19 +73,32 @@ def keyed_rows(cut: DataFrame, entries: DataFrame, table: TableSpec, high_water_
     before = Window.partitionBy(*_KEY).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     places = cut.select(*_KEY, "piece", "n_values", F.coalesce(F.sum("n_values").over(before), F.lit(0)).alias("first"))
     several = cut.groupBy("path").agg((F.max("statement") > 0).alias("several"))
-    placed = (cut.drop("n_values").join(places, [*_KEY, "piece"]).join(several, "path").join(entries, "path").where("n_values > 0")
-              .withColumn("tokens", lexer.tokens(F.col("text"))).drop("text"))
-    end, width = F.col("first") + F.col("n_values"), F.col("width")
-
-    def row(i: Column) -> Column:
-        at = (i * width - F.col("first")).cast("int")
-        values = [lexer.strip_delimiters(F.get("tokens", at + F.get("slots", F.lit(k)))).alias(c.name) for k, c in enumerate(table.columns)]
-        return F.struct(i.alias("row_idx"), ((at >= 0) & ((i + 1) * width <= end) & ~F.col("several")).alias("whole"), *values)
-
-    numbers = F.sequence(F.floor(F.col("first") / width), F.floor((end - 1) / width))
-    rows = placed.select("experiment_id", "offset", F.inline(F.transform(numbers, row)))
+    placed = cut.drop("n_values").join(places, [*_KEY, "piece"]).join(several, "path").join(entries, "path").where("n_values > 0")
+    width, end = F.col("width"), F.col("first") + F.col("n_values")
     names = [c.name for c in table.columns]
-    parts = (rows.where("not whole").groupBy("experiment_id", "offset", "row_idx").agg(*[F.max(F.col(f"`{n}`")).alias(n) for n in names]))
+
+    def rows(some: DataFrame, first: Column, last: Column) -> DataFrame:
+        """Rows `first` to `last` of each piece's statement, with those of their values that lie in the piece."""
+        numbers = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+        dealt = some.select("experiment_id", "offset", "slots", "width", "first", lexer.values(F.col("text")).alias("tokens"), numbers.alias("numbers"))
+        start = F.greatest(F.lit(0), F.col("first") - F.col("i") * width)  # the slot of the first value held here
+        held = F.transform("numbers", lambda i: F.struct(i.alias("i"), F.slice(
+            "tokens", F.greatest(F.lit(0), i * width - F.col("first")).cast("int") + 1, width).alias("values")))
+        values = [F.get("values", (F.get("slots", F.lit(k)) - start).cast("int")).alias(n) for k, n in enumerate(names)]
+        return (dealt.select("experiment_id", "offset", "slots", "width", "first", F.inline(held))
+                .select("experiment_id", "offset", F.col("i").alias("row_idx"), *values))
+
+    begun, done = F.ceil(F.col("first") / width), F.floor(end / width) - 1  # the complete rows of a piece
+    whole = rows(placed.where("not several"), begun, done)
+    # Few pieces end within a row, so few are tokenised again for the rows that they share with others.
+    shared = placed.where(F.col("several") | (F.col("first") % width != 0) | (end % width != 0))
+    firsts, lasts = F.floor(F.col("first") / width), F.floor((end - 1) / width)
+    edges = shared.withColumn("edges", F.when(F.col("several"), F.array(F.struct(firsts.alias("a"), lasts.alias("b")))).otherwise(F.array(
+        F.struct(firsts.alias("a"), F.least(begun - 1, lasts).alias("b")),
+        F.struct(F.greatest(done + 1, begun).alias("a"), lasts.alias("b")))))
+    edges = edges.withColumn("edge", F.explode("edges")).where("edge.a <= edge.b")
+    parts = (rows(edges, F.col("edge.a"), F.col("edge.b")).groupBy("experiment_id", "offset", "row_idx")
+             .agg(*[F.max(F.col(f"`{n}`")).alias(n) for n in names]))
     seq_id = (F.lit(high_water_mark) + F.col("offset") + F.col("row_idx") + 1).cast("long")
-    return rows.where("whole").drop("whole").unionByName(parts).select(
+    return whole.unionByName(parts).select(
         seq_id.alias("seq_id"), "experiment_id", *[typed(F.col(f"`{c.name}`"), c.type_name).alias(c.name) for c in table.columns])
