@@ -1,170 +1,192 @@
 """A range coder for token ids that predicts each id from the ids before it.
 
-Three predictors guess the next id: order 2 from the last two ids, order 1 from the last one, order 0 from
-none. Each slot holds an id and how often that guess held lately; the confidences set how the probability
-is shared among the guesses and a fixed prior in which low ids, the frequent ones, weigh more. Encoder and
-decoder learn alike, so nothing but the code is stored.
+Three predictors share the code space of a block. Order 2 guesses the id that last followed the two ids before,
+order 1 the one that last followed the single id before; order 0 gives every id a probability by how often the
+block has ids near it. How often each of them is right is counted per block and stored, in one byte each, ahead of
+its code. Guesses are learned alike by encoder and decoder, so they are not stored.
 
-Each block starts afresh. Many blocks run in step as the lanes of numpy arrays, the longest first, so that
-a block costs a few array operations per id.
+Each block stands alone. Many blocks run in step as the lanes of numpy arrays, the longest first, and the range
+coder takes `WAYS` neighbouring ids of a block at once, each by a code of its own, so that an id costs few passes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Bits of the probability scale and of the prior's scale; the coder's window has 48 bits.
-SCALE, PRIOR = 20, 17
-_WINDOW, _WORD, _LEAST = np.uint64(48), np.uint64(16), np.uint64(1 << 32)
-_MASK = np.uint64((1 << 48) - 1)
+#: Separate codes of a block, and bits of the scale of probabilities.
+WAYS, SCALE = 4, 12
+_FULL, _LEAST = np.uint64(2**64 - 1), np.uint64(1 << 32)
+_WORD, _SCALE = np.uint64(32), np.uint64(SCALE)
 _ORDER1, _ORDER2 = 11, 12  # bits of a lane's table sizes
+_LANE = (1 << _ORDER1) + (1 << _ORDER2)
+_STRIDE = 64  # steps whose contexts the encoder works out together
+_SPLIT = 3  # bits of an id below its highest that tell ranges apart
 
 
-def _shares() -> np.ndarray:
-    """Share of the order-2, order-1 and order-0 guess for each pair of order-2 and order-1 confidences;
-    an eighth at least is left to the prior."""
-    trust = np.array([0, .25, .45, .6, .7, .78, .82, .84])
-    second = np.repeat(trust, 8)
-    first = np.tile(trust, 8) * (0.86 - second) * 0.9
-    return (np.stack([second, first]) * (1 << SCALE)).astype(np.uint64)
+def _ranges(vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges of ids that order 0 counts, after the symbols 0 and 1 for guesses that held: each id's range, and
+    each symbol's first id and bits that tell the range's ids apart."""
+    if vocabulary > 1 << 17:
+        raise ValueError(f"ids must be below {1 << 17}")
+    ids = np.arange(vocabulary)
+    bits = np.maximum(np.frexp(ids)[1] - 1 - _SPLIT, 0)
+    first, named = np.unique(ids >> bits << bits, return_inverse=True)
+    return (named + 2).astype(np.uint8), np.concatenate([[0, 0], first]).astype(np.uint32), np.concatenate([[0, 0], bits[first]]).astype(np.uint64)
 
 
-_SECOND, _FIRST = _shares()
-_ZEROTH = (np.array([0, .002, .004, .006, .01, .01, .01, .01]) * (1 << SCALE)).astype(np.uint64)
+def _bounds(shares: np.ndarray) -> np.ndarray:
+    """Where each symbol's part of the scale starts in every block, with the end last, from its stored shares."""
+    shares = shares.astype(np.int64)
+    used = shares > 0
+    parts = used + shares * ((1 << SCALE) - used.sum(1, keepdims=True)) // np.maximum(shares.sum(1, keepdims=True), 1)
+    parts[np.arange(len(parts)), shares.argmax(1)] += (1 << SCALE) - parts.sum(1)
+    return np.concatenate([np.zeros((len(parts), 1), np.int64), np.cumsum(parts, axis=1)], axis=1).astype(np.uint64)
 
 
-def _prior(vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cumulative prior over ids, and the id at each step of it."""
-    if vocabulary >= 1 << PRIOR:
-        raise ValueError(f"ids must be below {(1 << PRIOR) - 1}")
-    weight = 1 / (np.arange(vocabulary) + 200.0)
-    size = 1 + np.floor(weight / weight.sum() * ((1 << PRIOR) - vocabulary)).astype(np.int64)
-    size[0] += (1 << PRIOR) - size.sum()
-    return np.concatenate([[0], np.cumsum(size)]).astype(np.uint64), np.repeat(np.arange(vocabulary, dtype=np.uint32), size)
+class _Followers:
+    """The id that last followed each context, in every block."""
 
+    def __init__(self, lanes: int, vocabulary: int):
+        self.ids = np.zeros(lanes * _LANE, np.uint16 if vocabulary <= 1 << 16 else np.uint32)  # small, for the sake of caches
+        self.base = np.arange(lanes) * _LANE + np.array([[0], [1 << _ORDER1]])
 
-class _Lanes:
-    """The predictors of all blocks; the first `n` lanes are still running."""
-
-    def __init__(self, lanes: int):
-        self.slots = np.zeros(lanes, np.uint32), np.zeros(lanes << _ORDER1, np.uint32), np.zeros(lanes << _ORDER2, np.uint32)
-        self.base = np.arange(lanes), np.arange(lanes) << _ORDER1, np.arange(lanes) << _ORDER2
-        self.last = self.older = np.zeros(lanes, np.uint32)
-
-    def guess(self, n: int):
-        """Guessed ids and the upper ends of their shares, from order 2 down to order 0."""
-        last, older = self.last[:n], self.older[:n]
+    def places(self, last: np.ndarray, older: np.ndarray) -> np.ndarray:
+        """Where the followers of order 1 and 2 lie after the ids `last` and, before them, `older`."""
         one = last * np.uint32(2654435761)
         two = (one ^ (older * np.uint32(2246822519))) * np.uint32(3266489917)
-        self.at = self.base[0][:n], self.base[1][:n] + (one >> np.uint32(32 - _ORDER1)), self.base[2][:n] + (two >> np.uint32(32 - _ORDER2))
-        self.seen = s0, s1, s2 = [slot[i] for slot, i in zip(self.slots, self.at)]
-        ids = [s >> np.uint32(3) for s in (s2, s1, s0)]
-        both = ((s2 & np.uint32(7)) << np.uint32(3)) | (s1 & np.uint32(7))
-        end2 = _SECOND[both]
-        end1 = end2 + _FIRST[both]
-        end2 = np.where(ids[0] == ids[1], end1, end2)  # guesses that agree add up
-        end0 = end1 + _ZEROTH[s0 & np.uint32(7)]
-        return ids, (end2, end1, end0)
-
-    def learn(self, ids: np.ndarray) -> None:
-        """A guess that held gains confidence; one that failed loses it and finally its slot."""
-        new = (ids << np.uint32(3)) | np.uint32(1)
-        for slot, at, seen in zip(self.slots, self.at, self.seen):
-            sure = seen & np.uint32(7)
-            held = (seen >> np.uint32(3)) == ids
-            slot[at] = np.where(held & (sure > 0), seen + (sure < 7), np.where(sure > 1, seen - np.uint32(1), new))
-        self.older, self.last = self.last[:len(ids)], ids
+        at = np.empty((2, *last.shape), np.int64)
+        np.add(one >> np.uint32(32 - _ORDER1), self.base[0, :last.shape[-1]], out=at[0])
+        np.add(two >> np.uint32(32 - _ORDER2), self.base[1, :last.shape[-1]], out=at[1])
+        return at
 
 
 def _order(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes from the longest block to the shortest, and how many run at each step."""
+    """Lanes from the longest block to the shortest, and how many run at each step, for whole groups of steps."""
     order = np.argsort(-lengths, kind="stable")
-    running = np.searchsorted(-lengths[order], -np.arange(int(lengths.max(initial=0))), side="left")
-    return order, running
+    steps = -(-int(lengths.max(initial=0)) // WAYS) * WAYS
+    return order, np.searchsorted(-lengths[order], -np.arange(steps), side="left")
+
+
+def _symbols(steps: np.ndarray, running: np.ndarray, range_of: np.ndarray) -> np.ndarray:
+    """For each id the predictor that held, order 2 before order 1, or else its range."""
+    followers = _Followers(steps.shape[1], len(range_of))
+    symbols = np.zeros((len(running), steps.shape[1]), np.uint8)
+    for first in range(0, len(running), _STRIDE):
+        some = running[first:first + _STRIDE].tolist()
+        last, most = first + len(some), some[0]
+        ids = steps[first + 2:last + 2, :most]
+        places = followers.places(steps[first + 1:last + 1, :most], steps[first:last, :most])
+        guesses = np.zeros(places.shape, followers.ids.dtype)
+        for t, n in enumerate(some):
+            here = places[:, t, :n]
+            guesses[:, t, :n] = followers.ids.take(here, mode="clip")
+            followers.ids[here] = ids[t, :n]
+        found = range_of.take(ids)
+        found[guesses[0] == ids] = 1
+        found[guesses[1] == ids] = 0
+        symbols[first:last, :most] = found
+    return symbols
 
 
 def encode(blocks: list[np.ndarray], vocabulary: int) -> list[bytes]:
     """The code of each block of ids."""
-    lengths = np.array([len(b) for b in blocks], dtype=np.int64)
+    lengths, lanes = np.array([len(b) for b in blocks], dtype=np.int64), len(blocks)
     order, running = _order(lengths)
-    steps = np.zeros((len(running), len(blocks)), dtype=np.uint32)
+    if not len(running):
+        return [b""] * lanes
+    steps = np.zeros((len(running) + 2, lanes), dtype=np.uint32)  # after two rows of zeros
     for lane, block in enumerate(order.tolist()):
-        steps[:lengths[block], lane] = blocks[block]
-    prior, _ = _prior(vocabulary)
-    lanes = _Lanes(len(blocks))
-    low, width = np.zeros(len(blocks), np.uint64), np.full(len(blocks), _MASK, np.uint64)
-    out = np.zeros((len(blocks), 2 * len(running) + 6), dtype=np.uint32)
-    flat, at = out.reshape(-1), np.arange(len(blocks)) * out.shape[1] + 1
-    scale, prior_bits = np.uint64(SCALE), np.uint64(PRIOR)
-    for t, n in enumerate(running.tolist()):
-        ids = steps[t, :n]
-        (g2, g1, g0), (e2, e1, e0) = lanes.guess(n)
-        rest = np.uint64(1 << SCALE) - e0
-        start = e0 + (rest * prior[ids] >> prior_bits)
-        end = e0 + (rest * prior[ids + np.uint32(1)] >> prior_bits)
-        for guess, a, b in ((g0, e1, e0), (g1, e2, e1), (g2, np.uint64(0), e2)):
-            hit = (guess == ids) & (b > a)
-            start, end = np.where(hit, a, start), np.where(hit, b, end)
-        step = width[:n] >> scale
-        now, size = low[:n] + step * start, step * (end - start)
-        over = now >> _WINDOW
-        if over.any():
-            flat[at[:n] - 1] += over.astype(np.uint32)
-            now &= _MASK
-        while (small := np.flatnonzero(size < _LEAST)).size:
-            flat[at[small]] = now[small] >> np.uint64(32)
-            at[small] += 1
-            now[small] = (now[small] << _WORD) & _MASK
-            size[small] <<= _WORD
-        low[:n], width[:n] = now, size
-        lanes.learn(ids)
-    for shift in (32, 16, 0):
-        flat[at] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
-        at += 1
-    while (over := np.flatnonzero(flat > 0xFFFF)).size:  # carries run on to the words before
-        flat[over] -= 0x10000
-        flat[over - 1] += 1
-    ends, codes = at - np.arange(len(blocks)) * out.shape[1], [b""] * len(blocks)
+        steps[2:lengths[block] + 2, lane] = blocks[block]
+    range_of, first, bits = _ranges(vocabulary)
+    symbols = _symbols(steps, running, range_of)
+    size = len(first)
+    inside = np.arange(len(running))[:, None] < lengths[order]
+    counts = np.bincount((symbols + np.arange(lanes) * size).reshape(-1), minlength=lanes * size).reshape(lanes, size)
+    counts[:, 0] -= len(running) - lengths[order]  # steps behind a block's end
+    shares = -(-counts * 255 // np.maximum(counts.max(1, keepdims=True), 1))
+    bounds = _bounds(shares)
+    flat, base = bounds.reshape(-1), np.arange(lanes) * (size + 1)
+    low, width = np.zeros((WAYS, lanes), np.uint64), np.full((WAYS, lanes), _FULL)
+    words = np.zeros((len(running) + 2 * WAYS, lanes), np.uint32)
+    sent, carried = np.zeros(words.shape, bool), np.zeros(words.shape, bool)
+    for t in range(0, len(running), WAYS):
+        n, rows = running[t], slice(t, t + WAYS)
+        symbol, real = symbols[rows, :n], inside[rows, :n]
+        at = symbol + base[:n]
+        start, more = flat.take(at, mode="clip"), bits.take(symbol, mode="clip")
+        step = width[:, :n] >> _SCALE
+        span = step * (flat.take(at + 1, mode="clip") - start) >> more
+        rest = np.where(symbol > 1, steps[t + 2:t + 2 + WAYS, :n] - first.take(symbol, mode="clip"), np.uint32(0))
+        add = step * start + span * rest
+        if not real.all():  # behind a block's end nothing changes
+            add, span = np.where(real, add, np.uint64(0)), np.where(real, span, width[:, :n])
+        now = low[:, :n] + add
+        carried[rows, :n] = now < add
+        words[rows, :n] = now >> _WORD
+        sent[rows, :n] = small = span < _LEAST
+        shift = small * _WORD
+        low[:, :n], width[:, :n] = now << shift, span << shift
+    words[-2 * WAYS:-WAYS], words[-WAYS:], sent[-2 * WAYS:] = low >> _WORD, low & (_LEAST - np.uint64(1)), True
+    # From steps to codes: lane by lane, and within it way by way.
+    words, sent, carried = (a.reshape(-1, WAYS, lanes).transpose(2, 1, 0).reshape(lanes * WAYS, -1) for a in (words, sent, carried))
+    sizes = sent.sum(1)
+    code, late = words[sent].astype(np.int64), np.flatnonzero(carried)
+    np.add.at(code, np.cumsum(sent, dtype=np.int32)[late] - sent.reshape(-1)[late] - 1, 1)
+    while (over := np.flatnonzero(code >> 32)).size:  # carries run on to the words before
+        code[over] -= 1 << 32
+        code[over - 1] += 1
+    code, ends = code.astype("<u4"), np.cumsum(sizes.reshape(lanes, WAYS).sum(1)).tolist()
+    sizes, shares, codes = sizes.astype("<u2").reshape(lanes, WAYS), shares.astype(np.uint8), [b""] * lanes
     for lane, block in enumerate(order.tolist()):
-        codes[block] = out[lane, 1:ends[lane]].astype("<u2").tobytes()
+        if lengths[block]:
+            codes[block] = shares[lane].tobytes() + sizes[lane].tobytes() + code[ends[lane - 1] if lane else 0:ends[lane]].tobytes()
     return codes
 
 
 def decode(codes: list[bytes], lengths: np.ndarray, vocabulary: int) -> list[np.ndarray]:
     """The ids of each block, given how many it has."""
     order, running = _order(lengths)
-    words = np.zeros((len(codes), max((len(c) for c in codes), default=0) // 2 + 4), dtype=np.uint64)
-    for lane, block in enumerate(order.tolist()):
-        code = np.frombuffer(codes[block], dtype="<u2")
-        words[lane, :len(code)] = code
-    prior, named = _prior(vocabulary)
-    lanes = _Lanes(len(codes))
-    flat, at = words.reshape(-1), np.arange(len(codes)) * words.shape[1] + 3
-    value = (words[:, 0] << np.uint64(32)) | (words[:, 1] << _WORD) | words[:, 2]  # the code less the encoder's low end
-    width = np.full(len(codes), _MASK, np.uint64)
-    steps = np.zeros((len(running), len(codes)), dtype=np.uint32)
-    scale, prior_bits, top, one = np.uint64(SCALE), np.uint64(PRIOR), np.uint64((1 << SCALE) - 1), np.uint64(1)
+    order = order[:running[0] if len(running) else 0]  # without empty blocks
+    lanes, ids = len(order), [np.zeros(0, np.uint32)] * len(codes)
+    if not lanes:
+        return ids
+    _, first, bits = _ranges(vocabulary)
+    size = len(first)
+    head = size + 2 * WAYS
+    bounds = _bounds(np.stack([np.frombuffer(codes[b], np.uint8, size) for b in order.tolist()]))
+    sizes = np.stack([np.frombuffer(codes[b], "<u2", WAYS, size) for b in order.tolist()]).astype(np.int64)
+    words = np.frombuffer(b"".join([codes[b][head:] for b in order.tolist()]) + bytes(8), "<u4")
+    at = (np.cumsum(sizes) - sizes.reshape(-1)).reshape(lanes, WAYS).T + 2
+    value = (words.take(at - 2).astype(np.uint64) << _WORD) | words.take(at - 1)  # the code less the encoder's low end
+    width = np.full((WAYS, lanes), _FULL)
+    named = np.repeat(np.tile(np.arange(size, dtype=np.uint8), lanes), np.diff(bounds.astype(np.int64)).reshape(-1))
+    flat, base, scale = bounds.reshape(-1), np.arange(lanes) * (size + 1), np.arange(lanes) << SCALE
+    top = np.uint64((1 << SCALE) - 1)
+    symbols, steps = np.zeros((len(running), lanes), np.uint8), np.zeros((len(running) + 2, lanes), np.uint32)
+    for t in range(0, len(running), WAYS):
+        n = running[t]
+        step, now = width[:, :n] >> _SCALE, value[:, :n]
+        symbol = named.take(np.minimum(now // step, top).astype(np.int64) + scale[:n])
+        place = symbol + base[:n]
+        start = flat.take(place, mode="clip")
+        span = step * (flat.take(place + 1, mode="clip") - start) >> bits.take(symbol, mode="clip")
+        now = now - step * start
+        rest = now // span
+        now -= span * rest
+        symbols[t:t + WAYS, :n] = symbol
+        steps[t + 2:t + 2 + WAYS, :n] = first.take(symbol, mode="clip") + rest.astype(np.uint32)
+        small = span < _LEAST
+        shift = small * _WORD
+        value[:, :n] = (now << shift) | (words.take(at[:, :n], mode="clip") * small)
+        width[:, :n] = span << shift
+        at[:, :n] += small
+    followers = _Followers(lanes, vocabulary)
     for t, n in enumerate(running.tolist()):
-        (g2, g1, g0), (e2, e1, e0) = lanes.guess(n)
-        step = width[:n] >> scale
-        place = np.minimum(value[:n] // step, top)
-        rest = np.uint64(1 << SCALE) - e0
-        literal = np.where(place >= e0, place - e0, np.uint64(0))
-        ids = named[(((literal + one) << prior_bits) - one) // rest]
-        start = e0 + (rest * prior[ids] >> prior_bits)
-        end = e0 + (rest * prior[ids + np.uint32(1)] >> prior_bits)
-        for guess, a, b in ((g0, e1, e0), (g1, e2, e1), (g2, np.uint64(0), e2)):
-            hit = (place >= a) & (place < b)
-            ids, start, end = np.where(hit, guess, ids), np.where(hit, a, start), np.where(hit, b, end)
-        steps[t, :n] = ids
-        now, size = value[:n] - step * start, step * (end - start)
-        while (small := np.flatnonzero(size < _LEAST)).size:
-            now[small] = (now[small] << _WORD) | flat[at[small]]
-            at[small] += 1
-            size[small] <<= _WORD
-        value[:n], width[:n] = now, size
-        lanes.learn(ids)
-    ids = [np.zeros(0, np.uint32)] * len(codes)
+        here, found, symbol = followers.places(steps[t + 1, :n], steps[t, :n]), steps[t + 2, :n], symbols[t, :n]
+        guesses = followers.ids.take(here, mode="clip")
+        np.copyto(found, guesses[0], where=symbol == 1)
+        np.copyto(found, guesses[1], where=symbol == 0)
+        followers.ids[here] = found
     for lane, block in enumerate(order.tolist()):
-        ids[block] = steps[:lengths[block], lane].copy()
+        ids[block] = steps[2:lengths[block] + 2, lane].copy()
     return ids

@@ -59,7 +59,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str | None = None, en
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from cifload.llm import tokens
 
-        encoder, part, before = tokens.encoder(vocabulary_file), TaskContext.get().partitionId(), 0
+        encoder, part, before = tokens.encoder(vocabulary_file, remember=1_000_000), TaskContext.get().partitionId(), 0
         vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         for batch in batches:
             for rows in slices(batch, "text", 12 << 20, rows=1 << 20):

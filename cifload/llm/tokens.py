@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ _ODD_SPACE = (r"[ \n][ \n]|\A[ \n]|[\x00\t\x0b\f\r\x{85}\x{a0}\x{1680}\x{2000}-\
               r"\x{202f}\x{205f}\x{3000}]")
 
 #: Latin-1 letters between an optional blank and optional marks: at most three units for the model.
-_PLAIN_WORD = re.compile(r"([ \n]?)([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN_WORD = r"\A(?P<feed>\n?)(?P<letters> ?[A-Za-zªµºÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)\z"
 
 _READY: dict[str, "WordEncoder"] = {}
 
@@ -39,6 +38,12 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def _pick(pool: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of the pool in a row, and where each of them starts, with the end last."""
+    ends = np.concatenate([[0], np.cumsum(size)])
+    return pool[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])], ends
+
+
 class WordEncoder:
     """Encodes Arrow text columns; remembers at most `remember` distinct words, by 96 bits of hash each."""
 
@@ -53,7 +58,8 @@ class WordEncoder:
         self.lowers = all(x in normalised for x in ('"NFC"', '"Lowercase"', '"Replace"'))
         self.by_word = self.lowers or (spec["normalizer"] is None and splitter.get("type") == "ByteLevel"
                                        and splitter.get("use_regex") and not splitter.get("add_prefix_space"))
-        self.characters = byte_characters()
+        characters = byte_characters()
+        self.characters = {i: "".join(characters[b] for b in chr(i).encode()) for i in range(1, 256)}
         self.remember = remember
         self._forget()
 
@@ -61,7 +67,6 @@ class WordEncoder:
         self.known = np.zeros(0, dtype=np.uint64)  # in ascending order
         self.checks = np.zeros(0, dtype=np.uint32)
         self.places = np.zeros(0, dtype=np.int32)
-        self.units: dict[str, bytes] = {}
         self.pool = np.zeros(1 << 20, dtype=np.uint32)
         self.starts = np.zeros(1 << 16, dtype=np.int64)
         self.used = 0
@@ -69,40 +74,33 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _unit(self, text: str) -> bytes:
-        """The ids of a run of letters or marks, as 32-bit numbers; those met lately are remembered."""
-        ids = self.units.get(text)
-        if ids is None:
-            chars = "".join(map(self.characters.__getitem__, (text.lower() if self.lowers else text).encode()))
-            if len(self.units) > self.remember // 8:
-                self.units.clear()
-            ids = self.units[text] = array("I", [t.id for t in self.tokenizer.model.tokenize(chars)]).tobytes()
-        return ids
-
-    def _learn(self, words: list[str]) -> None:
-        """Append the ids of new words to the pool. Plain words go unit by unit to the tokenizer's model,
-        and each run of letters only once; all others go through the whole tokenizer."""
-        found, odd = [b""] * len(words), []
-        for i, word in enumerate(words):
-            plain = _PLAIN_WORD.fullmatch(word)
-            if plain:
-                blank, letters, marks = plain.groups()
-                ids = self._unit(" " + letters if blank == " " else letters)
-                if blank == "\n":
-                    ids = self._unit(blank) + ids
-                found[i] = ids + self._unit(marks) if marks else ids
-            else:
-                odd.append(i)
-        for i, ids in zip(odd, self._whole([words[i] for i in odd])):
-            found[i] = array("I", ids).tobytes()
-        new, n = np.frombuffer(b"".join(found), dtype=np.uint32), len(self.known)
+    def _units(self, units: pa.Array) -> list[list[int]]:
+        """The ids of distinct runs of letters or marks."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(units)], units), "\0")[0].as_py()
+        text = (text.lower() if self.lowers else text).translate(self.characters)
+        tokenize = self.tokenizer.model.tokenize
+        return [[t.id for t in tokenize(unit)] if unit else [] for unit in text.split("\0")]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Append the ids of new words to the pool. Plain words go unit by unit to the tokenizer's model, and each
+        distinct unit only once; all others go through the whole tokenizer."""
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        units = pa.concat_arrays([pc.fill_null(pc.struct_field(parts, i), "") for i in range(3)]).dictionary_encode()
+        odd = np.flatnonzero(parts.is_null().to_numpy(zero_copy_only=False))
+        found = self._units(units.dictionary) + self._whole(words.take(pa.array(odd)).to_pylist()) + [[]]
+        of_word = units.indices.to_numpy().reshape(3, -1).T.copy()
+        of_word[odd] = len(found) - 1
+        of_word[odd, 0] = len(units.dictionary) + np.arange(len(odd))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        new, ends = _pick(ids, (np.cumsum(sizes) - sizes)[of_word.reshape(-1)], sizes[of_word.reshape(-1)])
+        n = len(self.known)
         while self.used + len(new) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        while n + len(found) + 1 > len(self.starts):
+        while n + len(words) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         self.pool[self.used:self.used + len(new)] = new
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        self.starts[n + 1:n + 1 + len(found)] = self.used + np.cumsum(sizes)
+        self.starts[n + 1:n + 1 + len(words)] = self.used + ends[3::3]
         self.used += len(new)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
@@ -123,7 +121,7 @@ class WordEncoder:
         places[order[old]] = self.places[at[old]]
         if not old.all():
             new = ~old
-            self._learn(names.take(pa.array(order[new])).to_pylist())
+            self._learn(names.take(pa.array(order[new])))
             given = np.arange(n, n + new.sum())
             places[order[new]] = given
             self.known, self.checks, self.places = (
@@ -149,9 +147,7 @@ class WordEncoder:
         apart = apart.to_numpy(zero_copy_only=False)
         bounds = words.offsets.to_numpy().astype(np.int64)
         places = self._numbers(words.flatten())
-        first, size = self.starts[places], self.starts[places + 1] - self.starts[places]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self.pool[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
+        ids, ends = _pick(self.pool, self.starts[places], self.starts[places + 1] - self.starts[places])
         starts = ends[bounds - bounds[0]]
         if apart.any():
             rows = np.flatnonzero(apart)
@@ -162,10 +158,10 @@ class WordEncoder:
         return ids, starts
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remember: int = 300_000) -> WordEncoder:
     """This worker's encoder for a vocabulary file."""
     if path not in _READY:
-        _READY[path] = WordEncoder(path)
+        _READY[path] = WordEncoder(path, remember)
     return _READY[path]
 
 
