@@ -72,6 +72,21 @@ def test_similar_pairs_match_all_pairs(spark):
         assert abs(v - want[k]) < 1e-12
 
 
+def test_similar_pairs_read_the_sequences_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    made = spark.range(900).selectExpr("string(id div 30) AS experiment_id", "'1' AS entity_id", "int(id % 30) AS num",
+                                       "string(id % 30 * (1 + id div 30 % 3)) AS mon_id", "int(id % 30) AS row_idx")
+    pairs = sequences.similar_pairs(sequences.polymer_sequences(made.mapInArrow(counted, made.schema)))
+    assert pairs.count() == 3 * 45
+    assert read.value == 900
+
+
 def test_supersession_closure_follows_latest_and_stops_on_cycles(spark):
     # Invented replacement chains: A->B->C, D->E and D->F (F later), and a cycle X->Y->X.
     rows = [("B", "A", "2020-01-01"), ("C", "B", "2021-01-01"), ("E", "D", "2019-01-01"), ("F", "D", "2022-01-01"),
