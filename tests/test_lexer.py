@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,3 +32,35 @@ def test_plain_text_is_split_at_white_space(spark):
     texts = [("ATOM 1 \"O5'\" A\n#\n", False), ("A 'x y'", True), ("A\n;b\n;", True)]
     found = spark.createDataFrame(texts, "text string, spaced boolean").where(F.col("text").rlike(lexer.SPACED) != F.col("spaced"))
     assert found.count() == 0
+
+
+#: Loops and what follows them, made up for the test.
+LOOPS = [
+    ("loop_\n_a.b\n_a.c\nLEU 1.5\nDA loop \n", "#\n_a.d 5"),
+    ("loop_ _a.b\n x  data loopy O5' a;b c#d e_f", "loop_\n_a.c\n1 2"),
+    ("loop_ _a.b\n 1 2 3\n;text\n loop_ _a.x 5\n; 'data_x y' 4", "DATA_next\n_a.c 1"),
+    ("loop_\n_a.b\n1 2 # 3 _a.x\n4 dat a", "_a.c 'x y'"),
+]
+
+
+@pytest.mark.parametrize("loop, rest", LOOPS)
+def test_a_loop_ends_before_the_next_tag_loop_or_block(spark, loop, rest):
+    found = spark.createDataFrame([(f"{loop}\n{rest}",)], "text string").select(lexer.statements(F.col("text"))).first()[0]
+    first = loop + "\n#" if rest.startswith("#") else loop
+    assert found[0] == first.rstrip() and found[1].startswith(rest.removeprefix("#\n").split()[0])
+
+
+def test_plain_loops_are_passed_faster_than_value_by_value(spark):
+    # Made-up coordinates of 1.6 million values.
+    text = spark.range(1).select(F.concat(F.lit("loop_\n_a.b\n"), F.repeat(F.lit("ATOM 1 CA LEU A 1 -16.679 18.541\n"), F.lit(200000))).alias("text")).cache()
+    text.count()
+
+    def seconds(pattern):
+        best = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert text.select(F.size(F.regexp_extract_all("text", F.lit(pattern), 0))).first()[0] == 1
+            best.append(time.perf_counter() - start)
+        return min(best)
+
+    assert 2 * seconds(lexer.STATEMENT) < seconds(lexer.STATEMENT.replace(lexer.PLAIN + "|", ""))
